@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def newest_per_key(df: DataFrame, key: str, order: list[str], cols: list[str] | None = None,
+def newest_per_key(df: DataFrame, key, order: list[str], cols: list[str] | None = None,
                    name: str = "_newest") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` (a unique tie-break last).
+    """One row per ``key`` (a column or list of columns): the row with the greatest ``order``.
 
-    Implemented as ``max_by(struct(row), struct(order))`` so partial aggregation
-    collapses each key before the exchange.
+    The order must end in a unique tie-break. Implemented as
+    ``max_by(struct(row), struct(order))`` so partial aggregation collapses each
+    key before the exchange.
     """
-    cols = cols or [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = cols or [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
         .alias(name))
-    return picked.select(key, *[F.col(f"{name}.{c}").alias(c) for c in cols])
+    return picked.select(*keys, *[F.col(f"{name}.{c}").alias(c) for c in cols])
 
 
 def newest_prediction(predictions: DataFrame, cols: list[str] | None = None) -> DataFrame:

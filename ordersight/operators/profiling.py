@@ -553,7 +553,7 @@ COLD_START_EXPOSURE_SQL = "\nUNION ALL\n".join(
     f"AS share, avg({f}) AS mean FROM {HISTORY_ONCE}" for f in K.RATE_FEATURES)
 
 SKEWNESS_PROFILE_SQL = "SELECT * FROM (" + _union_per_feature(
-    "SELECT '{f}' AS feature, count(DISTINCT {f}) AS "distinct", skewness({f}) AS skewness, "
+    "SELECT '{f}' AS feature, count(DISTINCT {f}) AS \"distinct\", skewness({f}) AS skewness, "
     "CASE WHEN abs(skewness({f})) >= 1.5 THEN 'high' WHEN abs(skewness({f})) >= 1.0 "
     "THEN 'moderate' ELSE 'none' END AS flag FROM " + HISTORY_ONCE,
     K.STORED_FEATURES) + ") WHERE \"distinct\" > 3"

@@ -63,7 +63,7 @@ def prefix_at_probes(events: DataFrame, probes: DataFrame, keys: list[str],
     so a hot key is spread over its time buckets.
     """
     ev_side, pr_side = (0, 1) if events_first else (1, 0)
-    value_cols = [v for _, v, _ in aggs]
+    value_cols = list(dict.fromkeys(v for _, v, _ in aggs))
     payload = [c for c in probes.columns if c not in keys and c not in order]
     ev = events.select(*keys, *order, *value_cols).withColumn(_SIDE, F.lit(ev_side))
     pr = probes.withColumn(_SIDE, F.lit(pr_side))

@@ -155,12 +155,15 @@ def machine_history(machines: DataFrame, logs: DataFrame, as_of, days: int = 7,
                     max_logs: int = 100, recent: int = 20) -> DataFrame:
     """Per machine: summary of its newest logs (at most ``max_logs``) since as_of - days.
 
+    Repeated log rows (same id) count once; they are removed after the time
+    filter so the filter reaches the Parquet scan.
+
     ``row_number() <= k`` over the machine plans as a window group limit, which
     keeps only the top rows of each machine in every task before the shuffle.
     """
     cutoff = F.lit(as_of).cast("timestamp") - F.make_interval(days=F.lit(days))
     w = Window.partitionBy("machine_id").orderBy(F.col("snapshot_at").desc(), F.col("id").desc())
-    top = (logs.filter(F.col("snapshot_at") >= cutoff)
+    top = (logs.filter(F.col("snapshot_at") >= cutoff).dropDuplicates(["id"])
            .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_logs))
     summary = top.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("log_count"),
@@ -189,7 +192,7 @@ def bottlenecks(events: DataFrame, machines: DataFrame) -> DataFrame:
     sev = (F.when(F.col("severity") == "critical", 4).when(F.col("severity") == "high", 3)
            .when(F.col("severity") == "medium", 2).otherwise(1))
     open_ = (events.filter((F.col("kind") == "bottleneck") & F.col("resolved_at").isNull())
-             .withColumn("_sev", sev))
+             .dropDuplicates(["event_id"]).withColumn("_sev", sev))
     m = machines.select(F.col("id").alias("_mid"), "machine_code", "machine_type")
     joined = open_.join(m, open_["machine_id"] == m["_mid"], "left") \
         .withColumn("_b0", -F.col("_sev")) \

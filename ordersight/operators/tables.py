@@ -208,7 +208,7 @@ def recommendation_intake(recommendations: DataFrame, title_limit: int = 200) ->
 def split_changes(changes: DataFrame, targets: DataFrame, entity: str,
                   valid: list[str]) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected with reason) changes for one entity kind."""
-    rows = changes.filter(F.col("entity") == entity)
+    rows = changes.filter(F.col("entity") == entity).dropDuplicates(["change_id"])
     ids = targets.select(F.col("id").alias("entity_id")).withColumn("_known", F.lit(True))
     j = rows.join(ids, "entity_id", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))

@@ -102,17 +102,17 @@ def queue_flag(spark, tables_dir):
 
 def trailing_downtime(spark, tables_dir):
     t = Tables(spark, tables_dir)
-    return MW.trailing_downtime(t.raw("production_orders"), t.once("machine_events"))
+    return MW.trailing_downtime(t.raw("production_orders"), t.raw("machine_events"))
 
 
 def trailing_utilization(spark, tables_dir):
     t = Tables(spark, tables_dir)
-    return MW.trailing_utilization(t.raw("production_orders"), t.once("machine_events"))
+    return MW.trailing_utilization(t.raw("production_orders"), t.raw("machine_events"))
 
 
 def maintenance_features(spark, tables_dir):
     t = Tables(spark, tables_dir)
-    return MW.maintenance_features(t.raw("production_orders"), t.once("machine_events"))
+    return MW.maintenance_features(t.raw("production_orders"), t.raw("machine_events"))
 
 
 def serving_features(spark, tables_dir):

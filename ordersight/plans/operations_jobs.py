@@ -64,13 +64,13 @@ def latest_machine_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def machine_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    logs = t.once("machine_utilization_logs")
+    logs = t.raw("machine_utilization_logs")
     return Q.machine_history(t.raw("machines"), logs, params.latest_time(logs, "snapshot_at"))
 
 
 def bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return Q.bottlenecks(t.once("machine_events"), t.raw("machines"))
+    return Q.bottlenecks(t.raw("machine_events"), t.raw("machines"))
 
 
 def operator_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:

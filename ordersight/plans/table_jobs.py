@@ -144,7 +144,7 @@ def recommendation_intake(spark, tables_dir):
 
 def order_status_merge(spark, tables_dir):
     t = Tables(spark, tables_dir)
-    merged, rejected = S.order_status_merge(t.raw("production_orders"), t.once("status_changes"))
+    merged, rejected = S.order_status_merge(t.raw("production_orders"), t.raw("status_changes"))
     out = run_folder(spark, "order_status_merge")
     write_parquet(merged, os.path.join(out, "orders"))
     write_parquet(rejected, os.path.join(out, "rejected"))
@@ -154,7 +154,7 @@ def order_status_merge(spark, tables_dir):
 def recommendation_status_merge(spark, tables_dir):
     t = Tables(spark, tables_dir)
     merged, rejected = S.recommendation_status_merge(t.raw("recommendations"),
-                                                     t.once("status_changes"))
+                                                     t.raw("status_changes"))
     out = run_folder(spark, "recommendation_status_merge")
     write_parquet(merged, os.path.join(out, "recommendations"))
     write_parquet(rejected, os.path.join(out, "rejected"))

@@ -14,7 +14,7 @@ def _same(a, b):
 
 def test_order_status_stream_equals_batch_and_restarts(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
-    batch, _ = S.order_status_merge(t.raw("production_orders"), t.once("status_changes"))
+    batch, _ = S.order_status_merge(t.raw("production_orders"), t.raw("status_changes"))
     out = str(tmp_path / "merge")
     first = merges.stream_order_status_merge(spark, sf001, out)
     assert _same(first, batch)

@@ -177,3 +177,104 @@ def task_frames(history: DataFrame) -> DataFrame:
 def serving_month_end(d: Column) -> Column:
     """The serving rule for month end: day of month 28 or later."""
     return (F.dayofmonth(d) >= 28).cast("long")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_ISO = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$'"
+PARSED_CTE = f"""
+H AS (SELECT *,
+        CASE WHEN regexp_matches(planned_start, {_ISO}) THEN try_cast(planned_start AS TIMESTAMP) END AS ps,
+        CASE WHEN regexp_matches(planned_end, {_ISO}) THEN try_cast(planned_end AS TIMESTAMP) END AS pe,
+        CASE WHEN regexp_matches(actual_end, {_ISO}) THEN try_cast(actual_end AS TIMESTAMP) END AS ae
+      FROM (SELECT DISTINCT * FROM order_history))
+"""
+
+SHIFT_FEATURES_SQL = f"""
+WITH {PARSED_CTE}
+SELECT order_id, hour(ps) AS hour, isodow(ps) - 1 AS weekday,
+       CASE WHEN hour(ps) >= 6 AND hour(ps) < 14 THEN 'morning'
+            WHEN hour(ps) >= 14 AND hour(ps) < 22 THEN 'afternoon' ELSE 'night' END AS clock_shift,
+       CASE shift_type WHEN 'morning' THEN least(CAST(((hour(ps) - 6) % 24 + 24) % 24 AS DOUBLE), 7.5)
+                       WHEN 'afternoon' THEN least(CAST(((hour(ps) - 14) % 24 + 24) % 24 AS DOUBLE), 7.5)
+                       WHEN 'night' THEN least(CAST(((hour(ps) - 22) % 24 + 24) % 24 AS DOUBLE), 7.5)
+       END AS hours_into_shift
+FROM H WHERE ps IS NOT NULL
+"""
+
+PERIOD_END_FLAGS_SQL = f"""
+WITH {PARSED_CTE},
+D AS (SELECT order_id, CAST(ps AS DATE) AS d FROM H WHERE ps IS NOT NULL),
+W AS (SELECT order_id, d, (SELECT count(*) FROM range(d, last_day(d) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)
+                           WHERE isodow(x) <= 5) AS left_days FROM D)
+SELECT order_id, CASE WHEN left_days <= 4 THEN 1 ELSE 0 END AS is_month_end,
+       CASE WHEN left_days <= 4 AND month(d) IN (3, 6, 9, 12) THEN 1 ELSE 0 END AS is_quarter_end
+FROM W
+"""
+
+DELAY_LABELS_SQL = f"""
+WITH {PARSED_CTE},
+M AS (SELECT order_id, ae > pe AS late,
+             CASE WHEN epoch_us(ae) - epoch_us(pe) > 0
+                  THEN CAST(floor((epoch_us(ae) - epoch_us(pe)) / 60000000) AS BIGINT) ELSE 0 END AS m
+      FROM H WHERE pe IS NOT NULL AND ae IS NOT NULL)
+SELECT order_id, CAST(late AS BIGINT) AS is_delayed, m AS delay_minutes,
+       CASE WHEN m <= 0 THEN 'on_time' WHEN m <= 60 THEN 'minor_delay' WHEN m <= 480 THEN 'moderate_delay'
+            WHEN m <= 1440 THEN 'major_delay' ELSE 'critical_delay' END AS delay_category
+FROM M
+"""
+
+ROOT_CAUSE_LABELS_SQL = """
+WITH H AS (SELECT DISTINCT * FROM order_history),
+F AS (SELECT order_id, is_delayed,
+             list_filter([CASE WHEN material_availability_at_release = 0 THEN 'material_unavailability' END,
+                          CASE WHEN had_breakdown THEN 'machine_breakdown' END,
+                          CASE WHEN work_center_queue_depth_at_release > 0
+                                    AND machine_utilization_at_release > 0.70
+                               THEN 'planning_schedule_conflict' END,
+                          CASE WHEN setup_ratio > 1.70 THEN 'setup_overrun' END,
+                          CASE WHEN NOT first_pass_pass THEN 'quality_failure_rework' END],
+                         lambda x: x IS NOT NULL) AS flags
+      FROM H)
+SELECT order_id, flags,
+       CASE WHEN is_delayed = 0 OR len(flags) = 0 THEN 'none' WHEN len(flags) = 1 THEN flags[1]
+            ELSE 'multiple_causes' END AS root_cause
+FROM F
+"""
+
+CONSOLIDATE_CLASSES_SQL = """
+SELECT order_id, CASE WHEN delay_root_cause IN ('machine_breakdown', 'quality_failure_rework')
+                      THEN 'equipment_process_failure' ELSE delay_root_cause END AS root_cause6
+FROM (SELECT DISTINCT * FROM order_history)
+"""
+
+ENCODE_CATEGORIES_SQL = """
+SELECT order_id,
+       CASE priority WHEN 'low' THEN 0 WHEN 'normal' THEN 1 WHEN 'high' THEN 2 WHEN 'critical' THEN 3 END
+         AS priority_code,
+       CASE shift_type WHEN 'morning' THEN 0 WHEN 'afternoon' THEN 1 WHEN 'night' THEN 2 END AS shift_code,
+       CASE delay_category WHEN 'on_time' THEN 0 WHEN 'minor_delay' THEN 1 WHEN 'moderate_delay' THEN 2
+                           WHEN 'major_delay' THEN 3 WHEN 'critical_delay' THEN 4 END AS severity_code,
+       CASE delay_root_cause WHEN 'machine_breakdown' THEN 0 WHEN 'material_unavailability' THEN 1
+                             WHEN 'multiple_causes' THEN 2 WHEN 'none' THEN 3
+                             WHEN 'planning_schedule_conflict' THEN 4 WHEN 'quality_failure_rework' THEN 5
+                             WHEN 'setup_overrun' THEN 6 END AS cause_code
+FROM (SELECT DISTINCT * FROM order_history)
+"""
+
+PLANNING_FEATURES_SQL = """
+WITH b AS (SELECT *, estimated_total_hours * CASE priority WHEN 'critical' THEN 1.15 WHEN 'high' THEN 1.5
+                                              WHEN 'normal' THEN 1.8 WHEN 'low' THEN 2.5 ELSE 1.8 END AS w
+           FROM production_orders)
+SELECT id, w AS window_hours, (epoch_us(planned_end) - epoch_us(created_at)) / 3600000000.0 AS lead_time_hours,
+       CASE WHEN w = 0 THEN NULL ELSE least(greatest(estimated_total_hours / w, 0.18), 1.02) END AS tightness
+FROM b
+"""
+
+TASK_FRAMES_SQL = """
+WITH H AS (SELECT DISTINCT * FROM order_history)
+SELECT 'is_delayed' AS task, order_id, CAST(is_delayed AS DOUBLE) AS label_num, NULL::VARCHAR AS label_text FROM H
+UNION ALL SELECT 'delay_category', order_id, NULL::DOUBLE, delay_category FROM H
+UNION ALL SELECT 'delay_minutes', order_id, ln(1 + delay_minutes), NULL::VARCHAR FROM H WHERE is_delayed = 1
+UNION ALL SELECT 'delay_root_cause', order_id, NULL::DOUBLE, delay_root_cause FROM H WHERE is_delayed = 1
+"""

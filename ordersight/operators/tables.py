@@ -285,3 +285,136 @@ def upsert_sessions(sessions: DataFrame | None, messages: DataFrame) -> DataFram
 def purge_sessions(messages: DataFrame, tokens: DataFrame) -> DataFrame:
     """Messages of sessions not listed in ``tokens`` (one column: session_token)."""
     return messages.join(tokens.select("session_token").distinct(), "session_token", "left_anti")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+HISTORY_PARSED_CTE = r"""
+H AS (SELECT *,
+        CASE WHEN regexp_matches(planned_start, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+             THEN try_cast(planned_start AS TIMESTAMP) END AS ps,
+        CASE WHEN regexp_matches(actual_end, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+             THEN try_cast(actual_end AS TIMESTAMP) END AS ae
+      FROM (SELECT DISTINCT * FROM order_history))
+"""
+
+EXTRACT_PRODUCTS_SQL = f"""
+WITH {HISTORY_PARSED_CTE},
+f AS (SELECT product_id, arg_min(product_complexity_score, order_id) AS complexity_score,
+             arg_min(operation_count, order_id) AS operation_count,
+             arg_min(material_bom_complexity, order_id) AS material_bom_complexity,
+             round(quantile_cont(estimated_total_hours, 0.5), 4) AS standard_hours
+      FROM H WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT *, CASE complexity_score WHEN 0.25 THEN 'Bracket' WHEN 0.55 THEN 'Housing'
+                                WHEN 0.85 THEN 'Gearbox' ELSE 'General' END AS product_family
+FROM f
+"""
+
+EXTRACT_MACHINES_SQL = f"""
+WITH {HISTORY_PARSED_CTE}
+SELECT h.machine_id, round(avg(h.machine_oee_30d), 4) AS oee_target,
+       coalesce(any_value(m.machine_type), 'GENERAL') AS machine_type,
+       coalesce(any_value(m.machine_type), 'GENERAL') AS work_center,
+       count(DISTINCT h.order_id) AS order_count
+FROM H h LEFT JOIN machines m ON m.machine_code = h.machine_id
+WHERE h.machine_id IS NOT NULL GROUP BY h.machine_id
+"""
+
+EXTRACT_OPERATORS_SQL = f"""
+WITH {HISTORY_PARSED_CTE}
+SELECT operator_id, CAST(round(arg_min(operator_skill_tier_encoded, order_id)) AS BIGINT) AS skill_tier,
+       arg_min(operator_experience_months, order_id) AS experience_months,
+       arg_min(shift_type, order_id) AS shift_type,
+       'Operator ' || CASE WHEN contains(operator_id, '-') THEN split_part(operator_id, '-', 2)
+                           ELSE operator_id END AS name
+FROM H WHERE operator_id IS NOT NULL GROUP BY operator_id
+"""
+
+BUILD_ORDER_FACTS_SQL = f"""
+WITH {HISTORY_PARSED_CTE},
+J AS (SELECT h.*, p.id AS pid, m.id AS mid, o.id AS oid,
+             make_timestamp(epoch_us(h.ps) + CAST(floor(h.estimated_total_hours *
+               CASE h.priority WHEN 'critical' THEN 1.15 WHEN 'high' THEN 1.5 WHEN 'normal' THEN 1.8
+                               WHEN 'low' THEN 2.5 ELSE 1.8 END * 3600000000) AS BIGINT)) AS pe
+      FROM H h LEFT JOIN products p ON p.sku = h.product_id
+      LEFT JOIN machines m ON m.machine_code = h.machine_id
+      LEFT JOIN operators o ON o.employee_id = h.operator_id
+      WHERE h.ps IS NOT NULL)
+SELECT order_id AS order_number, pid AS product_id, mid AS machine_id, oid AS operator_id,
+       ps AS planned_start, pe AS planned_end,
+       CASE WHEN ae IS NULL THEN NULL ELSE ps END AS actual_start,
+       CASE WHEN ae IS NULL THEN 'pending' WHEN ae <= pe THEN 'completed' ELSE 'delayed' END AS status
+FROM J
+"""
+
+ORDER_INTAKE_SQL = """
+SELECT order_number,
+       len(list_filter([CASE WHEN order_number IS NULL OR length(order_number) > 50 THEN 'order_number' END,
+                        CASE WHEN coalesce(quantity <= 0, true) THEN 'quantity' END,
+                        CASE WHEN coalesce(estimated_total_hours <= 0, true) THEN 'estimated_total_hours' END,
+                        CASE WHEN coalesce(planned_lead_time_hours <= 0, true) THEN 'planned_lead_time_hours' END,
+                        CASE WHEN coalesce(priority NOT IN ('normal', 'high', 'critical'), true) THEN 'priority' END],
+                       lambda x: x IS NOT NULL)) = 0 AS accepted,
+       list_filter([CASE WHEN order_number IS NULL OR length(order_number) > 50 THEN 'order_number' END,
+                    CASE WHEN coalesce(quantity <= 0, true) THEN 'quantity' END,
+                    CASE WHEN coalesce(estimated_total_hours <= 0, true) THEN 'estimated_total_hours' END,
+                    CASE WHEN coalesce(planned_lead_time_hours <= 0, true) THEN 'planned_lead_time_hours' END,
+                    CASE WHEN coalesce(priority NOT IN ('normal', 'high', 'critical'), true) THEN 'priority' END],
+                   lambda x: x IS NOT NULL) AS reasons,
+       CASE WHEN order_number IS NOT NULL AND length(order_number) <= 50 AND quantity > 0
+                 AND estimated_total_hours > 0 AND planned_lead_time_hours > 0
+                 AND priority IN ('normal', 'high', 'critical') THEN 'pending' END AS status
+FROM production_orders
+"""
+
+RECOMMENDATION_INTAKE_SQL = r"""
+WITH r AS (SELECT *, coalesce(category IN ('schedule_change', 'resource_reallocation', 'maintenance',
+                                           'escalation', 'other'), false)
+                     AND (order_id IS NULL OR regexp_matches(order_id,
+                       '^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$'))
+                     AS ok
+           FROM recommendations)
+SELECT id, ok AS accepted, CASE WHEN ok THEN substring(title, 1, 200) END AS title,
+       CASE WHEN ok THEN CASE WHEN urgency IN ('low', 'medium', 'high', 'critical') THEN urgency
+                              ELSE 'medium' END END AS urgency,
+       CASE WHEN ok THEN 'open' END AS status
+FROM r
+"""
+
+ORDER_STATUS_MERGE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM status_changes WHERE entity = 'order'),
+a AS (SELECT c.* FROM c JOIN production_orders o ON o.id = c.entity_id
+      WHERE c.new_status IN ('pending', 'in_progress', 'completed', 'delayed')),
+f AS (SELECT entity_id, arg_max(new_status, seq) AS st,
+             arg_max(notes, seq) FILTER (WHERE notes IS NOT NULL) AS nt,
+             max(requested_at) AS rq FROM a GROUP BY 1)
+SELECT o.id, coalesce(f.st, o.status) AS status, coalesce(f.nt, o.notes) AS notes,
+       CASE WHEN f.rq IS NOT NULL AND f.rq > o.updated_at THEN f.rq ELSE o.updated_at END AS updated_at
+FROM production_orders o LEFT JOIN f ON f.entity_id = o.id
+"""
+
+RECOMMENDATION_STATUS_MERGE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM status_changes WHERE entity = 'recommendation'),
+a AS (SELECT c.* FROM c JOIN recommendations r ON r.id = c.entity_id
+      WHERE c.new_status IN ('acknowledged', 'actioned', 'dismissed')),
+f AS (SELECT entity_id, arg_max(new_status, seq) AS st,
+             arg_max(actioned_by, seq) FILTER (WHERE actioned_by IS NOT NULL AND trim(actioned_by) <> '') AS ab,
+             arg_max(requested_at, seq) FILTER (WHERE new_status = 'actioned') AS aa,
+             max(requested_at) AS rq FROM a GROUP BY 1)
+SELECT r.id, coalesce(f.st, r.status) AS status, coalesce(f.ab, r.actioned_by) AS actioned_by,
+       coalesce(f.aa, r.actioned_at) AS actioned_at,
+       CASE WHEN f.rq IS NOT NULL AND f.rq > r.updated_at THEN f.rq ELSE r.updated_at END AS updated_at
+FROM recommendations r LEFT JOIN f ON f.entity_id = r.id
+"""
+
+SESSION_PURGE_SQL = """
+WITH t AS (SELECT session_token FROM chat_messages GROUP BY 1 ORDER BY count(*) DESC, session_token LIMIT 1)
+SELECT id, session_token, role, created_at FROM chat_messages
+WHERE session_token NOT IN (SELECT session_token FROM t)
+"""
+
+CHAT_MESSAGE_APPEND_SQL = """
+SELECT session_token, count(DISTINCT id) AS message_count, min(created_at) AS created_at,
+       max(created_at) AS updated_at
+FROM chat_messages GROUP BY 1
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.functions import constants as K
+from ordersight.operators.ordering import exact_percentiles
 
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 Q_NAMES = ["p25", "p50", "p75", "p90", "p95", "p99"]
@@ -46,8 +47,8 @@ def describe_features(history: DataFrame, approximate: bool = False,
             F.percentile_approx("value", 0.5, accuracy).alias("approx_median"))
         out = moments.join(med, "feature")
         return out.select("feature", "count", "mean", "std", "min", "max", "approx_median")
-    freq = lf.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    med = freq.groupBy("feature").agg(F.percentile("value", 0.5, F.col("n")).alias("median"))
+    med = exact_percentiles(lf, ["feature"], "value", [0.5]).select(
+        "feature", F.col("percentile").alias("median"))
     return moments.join(med, "feature").select("feature", "count", "mean", "std", "min",
                                                "median", "max")
 
@@ -150,12 +151,11 @@ def delay_quantiles(history: DataFrame) -> DataFrame:
     moments = rows.agg(F.count(F.lit(1)).alias("count"), F.avg("m").alias("mean"),
                        F.stddev_samp("m").alias("std"), F.min("m").alias("min"),
                        F.max("m").alias("max"))
-    freq = rows.groupBy("m").agg(F.count(F.lit(1)).alias("n"))
-    pct = freq.agg(F.percentile("m", F.array(*[F.lit(q) for q in QUANTILES]), F.col("n"))
-                   .alias("q"))
+    pct = exact_percentiles(rows, [], "m", QUANTILES).agg(
+        *[F.max(F.when(F.col("q") == q, F.col("percentile"))).alias(n)
+          for q, n in zip(QUANTILES, Q_NAMES)])
     out = moments.crossJoin(F.broadcast(pct))
-    return out.select("count", "mean", "std", "min", "max",
-                      *[F.col("q")[i].alias(n) for i, n in enumerate(Q_NAMES)])
+    return out.select("count", "mean", "std", "min", "max", *Q_NAMES)
 
 
 def approx_delay_quantiles(history: DataFrame, rank_error: float = 0.01) -> DataFrame:
@@ -244,9 +244,9 @@ def rate_by_quantile(history: DataFrame, column: str = "schedule_tightness_ratio
     """Delay rate per quartile of a column with right-closed value edges."""
     rows = history.filter(F.col(column).isNotNull()).select(
         F.col(column).cast("double").alias("x"), "is_delayed")
-    freq = rows.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-    edges = freq.agg(F.percentile("x", F.array(*[F.lit(q) for q in (0.0, 0.25, 0.5, 0.75, 1.0)]),
-                                  F.col("n")).alias("e"))
+    qs = (0.0, 0.25, 0.5, 0.75, 1.0)
+    edges = exact_percentiles(rows, [], "x", list(qs)).agg(
+        F.array(*[F.max(F.when(F.col("q") == q, F.col("percentile"))) for q in qs]).alias("e"))
     distinct_edges = F.size(F.array_distinct("e")) == 5
     checked = edges.select(F.when(distinct_edges, F.col("e")).otherwise(
         F.raise_error(F.lit("quartile edges are not distinct")).cast("array<double>")).alias("e"))
@@ -420,10 +420,8 @@ def cold_start_timeline(dated: DataFrame, days: int = 10) -> DataFrame:
         "bin", F.floor((F.unix_micros("planned_start_ts") - F.col("_t0"))
                        / F.lit(days * 86400 * 1_000_000)).cast("long"))
     lf = long_features(binned, K.RATE_FEATURES, extra=["bin"])
-    freq = lf.filter(F.col("value").isNotNull()).groupBy("bin", "feature", "value") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    med = freq.groupBy("bin", "feature").agg(
-        F.percentile("value", 0.5, F.col("n")).alias("median"), F.sum("n").alias("values"))
+    med = exact_percentiles(lf, ["bin", "feature"], "value", [0.5]).select(
+        "bin", "feature", F.col("percentile").alias("median"), F.col("n").alias("values"))
     keys = lf.select("bin", "feature").distinct()
     return keys.join(med, ["bin", "feature"], "left").select(
         "bin", "feature", "median", F.coalesce("values", F.lit(0)).cast("long").alias("values"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions import constants as K
 from ordersight.functions.columns import add_hours, priority_buffer, unique_uuid_pattern
+from ordersight.operators.ordering import exact_percentiles
 
 TODAY_SUFFIX = "-TODAY"
 
@@ -50,9 +51,8 @@ def extract_products(history: DataFrame) -> DataFrame:
     first = rows.groupBy("product_id").agg(
         _first_by_order(["product_complexity_score", "operation_count",
                          "material_bom_complexity"]).alias("f"))
-    freq = rows.groupBy("product_id", "estimated_total_hours").agg(F.count(F.lit(1)).alias("n"))
-    med = freq.groupBy("product_id").agg(
-        F.percentile("estimated_total_hours", 0.5, F.col("n")).alias("_m"))
+    med = exact_percentiles(rows, ["product_id"], "estimated_total_hours", [0.5]) \
+        .select("product_id", F.col("percentile").alias("_m"))
     family = F.coalesce(*[F.when(F.col("f.product_complexity_score") == v, F.lit(name))
                           for v, name in K.FAMILY_BY_COMPLEXITY.items()], F.lit("General"))
     return first.join(med, "product_id").select(

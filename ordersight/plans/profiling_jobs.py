@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordersight.functions import constants as K
 from ordersight.operators import history_windows as W
 from ordersight.operators import profiling as D
+from ordersight.operators.ordering import exact_percentiles
 from ordersight.session import run_folder
 from ordersight.sources.tables import Tables, dated_history
 
@@ -112,8 +113,6 @@ def dataset_report_frame(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("rows"),
         F.avg("is_delayed").alias("delay_rate"),
         F.avg(delayed).alias("minutes_mean"),
-        F.percentile(delayed, 0.5).alias("minutes_median"),
-        F.percentile(delayed, 0.95).alias("minutes_p95"),
         *[F.try_divide(F.count_if(F.col("delay_root_cause") == c), F.count(F.lit(1)))
           .alias(f"cause_share:{c}") for c in K.ROOT_CAUSES])
     verdict = D.plausibility_checks(history).filter(F.col("check") == "overall") \
@@ -121,7 +120,10 @@ def dataset_report_frame(history: DataFrame) -> DataFrame:
     sizes = W.temporal_split(dated_history(history)).groupBy().agg(
         *[F.count_if(F.col("split") == s).cast("double").alias(f"{s}_rows")
           for s in ("train", "validation", "test")])
-    wide = base.crossJoin(verdict).crossJoin(sizes)
+    pct = exact_percentiles(history.select(delayed.alias("m")), [], "m", [0.5, 0.95]).agg(
+        F.max(F.when(F.col("q") == 0.5, F.col("percentile"))).alias("minutes_median"),
+        F.max(F.when(F.col("q") == 0.95, F.col("percentile"))).alias("minutes_p95"))
+    wide = base.crossJoin(pct).crossJoin(verdict).crossJoin(sizes)
     metrics = [c for c in wide.columns]
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(f"`{m}`").cast("double").alias("value"))

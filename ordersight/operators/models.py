@@ -26,7 +26,7 @@ from ordersight.operators.metrics import class_report, roc_auc
 from ordersight.operators.preprocess import DelayPreprocessor
 
 TASKS = ("is_delayed", "delay_minutes", "delay_category", "delay_root_cause")
-DEFAULT_FOREST = {"numTrees": 40, "maxDepth": 8, "subsamplingRate": 0.8,
+DEFAULT_FOREST = {"numTrees": 30, "maxDepth": 8, "subsamplingRate": 0.8,
                   "minInstancesPerNode": 5, "featureSubsetStrategy": "sqrt"}
 
 

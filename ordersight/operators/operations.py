@@ -42,6 +42,13 @@ def _usable(p: Column) -> Column:
     return p.isNotNull() & ~F.isnan(p)
 
 
+def _score_bucket(p: Column, buckets: int = 1024) -> Column:
+    """Bucket consistent with ordering by p descending (NaN first, nulls last)."""
+    clipped = F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
+    return (F.when(p.isNull(), F.lit(buckets + 1)).when(F.isnan(p), F.lit(-buckets - 1))
+            .otherwise(-F.floor(clipped * buckets))).cast("long")
+
+
 # ---------------------------------------------------------------- lookups
 
 def order_lookup(orders: DataFrame, products: DataFrame, machines: DataFrame,
@@ -306,7 +313,7 @@ def risk_board(orders: DataFrame, predictions: DataFrame, day) -> DataFrame:
                 .otherwise(F.format_string("%dh %dm", hours, mins)))
     tier = (F.when(~_usable(p), F.lit(None)).when(p >= K.RISK_HIGH, "High Risk")
             .when(p >= K.RISK_MEDIUM, "Medium Risk").otherwise("Low Risk"))
-    rows = rows.withColumn("_b", F.lit(0))
+    rows = rows.withColumn("_b", _score_bucket(p))
     ranked = global_row_number(rows, ["_b"], [p.desc_nulls_last(), F.col("order_number").asc()])
     return ranked.select("order_number", p.alias("probability"), tier.alias("tier"),
                          duration.alias("duration"),
@@ -343,8 +350,8 @@ def morning_risk_sweep(orders: DataFrame, predictions: DataFrame, day) -> DataFr
         F.when(~ok, F.lit("n/a")).when(p >= K.CONFIDENCE_HIGH, "high")
         .when(p >= K.CONFIDENCE_MEDIUM, "medium").otherwise("low").alias("tier"),
         F.when(ok, F.coalesce(first_label, F.lit("n/a"))).otherwise(F.lit("n/a"))
-        .alias("top_factor"),
-        F.lit(0).alias("_b"))
+        .alias("top_factor"))
+    swept = swept.withColumn("_b", _score_bucket(F.col("delay_probability")))
     ranked = global_row_number(swept, ["_b"], [F.col("delay_probability").desc(),
                                                F.col("order_number").asc()])
     return ranked.drop("_b")
@@ -555,3 +562,47 @@ SELECT m.machine_code, coalesce(s.log_count, 0) AS log_count,
        coalesce(r.recent, []) AS recent
 FROM machines m LEFT JOIN s ON s.machine_id = m.id LEFT JOIN r ON r.machine_id = m.id
 """
+
+RISK_BOARD_SQL = f"""
+WITH p AS ({BUSIEST_DAY_SQL}),
+d AS (SELECT o.* FROM production_orders o, p
+      WHERE CAST(timezone('UTC', o.planned_start) AS DATE) = p.d),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY production_order_id
+                                                  ORDER BY created_at DESC, id DESC) rn
+                     FROM delay_predictions) WHERE rn = 1),
+j AS (SELECT d.order_number, d.status, n.delay_probability AS probability, n.root_cause,
+             CAST(trunc(n.delay_minutes_estimate) AS BIGINT) AS m, n.delay_minutes_estimate AS e
+      FROM d LEFT JOIN n ON n.production_order_id = d.id)
+SELECT order_number, probability,
+       CASE WHEN probability IS NULL OR NOT isfinite(probability) THEN NULL
+            WHEN probability >= 0.65 THEN 'High Risk' WHEN probability >= 0.40 THEN 'Medium Risk'
+            ELSE 'Low Risk' END AS tier,
+       CASE WHEN e IS NULL THEN NULL WHEN m < 60 THEN m || 'm'
+            WHEN m % 60 = 0 THEN (m // 60) || 'h' ELSE (m // 60) || 'h ' || (m % 60) || 'm' END AS duration,
+       array_to_string(list_transform(string_split(replace(status, '_', ' '), ' '),
+                       lambda w: upper(w[1]) || lower(w[2:])), ' ') AS status_display,
+       array_to_string(list_transform(string_split(replace(root_cause, '_', ' '), ' '),
+                       lambda w: upper(w[1]) || lower(w[2:])), ' ') AS cause_display,
+       row_number() OVER (ORDER BY probability DESC NULLS LAST, order_number) AS rank
+FROM j
+"""
+
+MORNING_RISK_SWEEP_SQL = f"""
+WITH p AS ({BUSIEST_DAY_SQL}),
+d AS (SELECT o.* FROM production_orders o, p
+      WHERE CAST(timezone('UTC', o.planned_start) AS DATE) = p.d),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY production_order_id
+                                                  ORDER BY created_at DESC, id DESC) rn
+                     FROM delay_predictions) WHERE rn = 1),
+j AS (SELECT d.order_number, n.delay_probability AS pr, n.root_cause, n.top_risk_factors,
+             n.delay_probability IS NOT NULL AND isfinite(n.delay_probability) AS ok
+      FROM d LEFT JOIN n ON n.production_order_id = d.id),
+s AS (SELECT order_number, CASE WHEN ok THEN pr ELSE 0.0 END AS delay_probability,
+             CASE WHEN ok THEN coalesce(root_cause, 'unknown') ELSE 'scoring_failed' END AS root_cause,
+             CASE WHEN NOT ok THEN 'n/a' WHEN pr >= 0.65 THEN 'high' WHEN pr >= 0.35 THEN 'medium'
+                  ELSE 'low' END AS tier,
+             CASE WHEN ok THEN coalesce(top_risk_factors[1].human_label, 'n/a') ELSE 'n/a' END
+               AS top_factor
+      FROM j)
+SELECT *, row_number() OVER (ORDER BY delay_probability DESC, order_number) AS rank FROM s
+"""

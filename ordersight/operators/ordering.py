@@ -49,6 +49,21 @@ def global_row_number(df: DataFrame, bucket_cols: list[str], order_cols: list[Co
             .drop("_offset"))
 
 
+def row_number_per_key(df: DataFrame, keys: list[str], order: list[str], name: str = "position",
+                       bucket_width: int = MICROS_PER_DAY) -> DataFrame:
+    """1-based position of each row within its key by ``order`` (a unique order).
+
+    ``order[0]`` is a long; the position is one plus the rows of the key that
+    come strictly earlier, counted with bucketed prefix sums, so a hot key is
+    numbered by many tasks.
+    """
+    marked = df.withColumn("_one", F.lit(1))
+    res = prefix_at_probes(marked.select(*keys, *order, "_one"), df, keys, order,
+                           [("_before", "_one", "sum")], events_first=False,
+                           bucket_width=bucket_width)
+    return res.withColumn(name, (F.col("_before") + 1).cast("long")).drop("_before")
+
+
 def prefix_at_probes(events: DataFrame, probes: DataFrame, keys: list[str],
                      order: list[str], aggs: list[tuple[str, str, str]],
                      events_first: bool, bucket_width: int = MICROS_PER_DAY) -> DataFrame:

@@ -178,8 +178,11 @@ def tune_model(spark, tables_dir, task: str = "is_delayed", seed: int = 42, tria
                                  "trial bigint, params string, score double, best boolean")
 
 
-def train_all(frame: DataFrame) -> dict:
-    return {task: M.fit_task(_train(frame), task) for task in M.TASKS}
+SCORING_TASKS = ("is_delayed", "delay_minutes", "delay_root_cause")
+
+
+def train_all(frame: DataFrame, tasks=M.TASKS) -> dict:
+    return {task: M.fit_task(_train(frame), task) for task in tasks}
 
 
 GATES = {"is_delayed": ("auc", 0.75), "delay_minutes": ("log_r2", 0.0),
@@ -292,11 +295,11 @@ def batch_order_scoring(spark, tables_dir, model_paths: dict | None = None):
     t = Tables(spark, tables_dir)
     frame = model_frame(spark, tables_dir)
     if model_paths is None:
-        fitted = train_all(frame)
+        fitted = train_all(frame, SCORING_TASKS)
         model_paths = {task: _save(m, spark, f"model_{task}") for task, (m, _) in fitted.items()}
         labels = {task: lab for task, (_, lab) in fitted.items()}
     else:
-        labels = {task: None for task in M.TASKS}
+        labels = {task: None for task in SCORING_TASKS}
     models = {task: (PipelineModel.load(path), labels.get(task)) for task, path in model_paths.items()}
     if models["delay_root_cause"][1] is None:
         models["delay_root_cause"] = (models["delay_root_cause"][0],

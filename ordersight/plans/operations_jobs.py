@@ -7,12 +7,15 @@ boards and the newest timestamp for thirty-day and seven-day windows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.operators import latest as L
 from ordersight.operators import operations as Q
 from ordersight.plans import params
+from ordersight.session import run_folder
 from ordersight.sources.tables import Tables
 from ordersight.streaming.alerts import alert_audit_rows
 
@@ -121,3 +124,22 @@ def risk_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = t.raw("production_orders")
     first, last = params.day_span(orders)
     return Q.risk_digest(orders, t.raw("delay_predictions"), first, last)
+
+
+def morning_risk_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day's orders ranked by newest score; also writes the digest row and a run record."""
+    t = Tables(spark, tables_dir)
+    orders, preds = t.raw("production_orders"), t.raw("delay_predictions")
+    day = params.busiest_day(orders)
+    out = run_folder(spark, "morning_risk_sweep")
+    sweep_path = os.path.join(out, "sweep")
+    Q.morning_risk_sweep(orders, preds, day).write.mode("errorifexists").parquet(sweep_path)
+    sweep = spark.read.parquet(sweep_path)
+    Q.risk_digest(orders, preds, day, day).write.mode("errorifexists").parquet(
+        os.path.join(out, "digest"))
+    sweep.agg(F.lit("morning_risk_sweep").alias("workflow_name"), F.lit("cron").alias("trigger_type"),
+              F.lit("success").alias("status"), F.lit(str(day)).alias("day"),
+              F.count(F.lit(1)).alias("scanned"),
+              F.count_if(F.col("root_cause") == "scoring_failed").alias("failed")) \
+        .write.mode("errorifexists").json(os.path.join(out, "run_record"))
+    return sweep

@@ -129,12 +129,13 @@ def test_trailing_downtime_window_edges(spark):
         [("o1", "m1", BASE + dt.timedelta(days=30))], "id string, machine_id string, "
         "planned_start timestamp")
     events = spark.createDataFrame([
-        ("m1", "downtime", BASE, 2.0),                                  # exactly t - 30 d: in
-        ("m1", "downtime", BASE + dt.timedelta(days=30), 5.0),          # exactly t: out
-        ("m1", "downtime", BASE + dt.timedelta(days=31), 7.0),          # after t: out
-        ("m1", "downtime", BASE + dt.timedelta(days=10), None),         # null hours count 0
-        ("m1", "busy", BASE + dt.timedelta(days=10), 3.0),
-    ], "machine_id string, kind string, started_at timestamp, hours double")
+        (1, "m1", "downtime", BASE, 2.0),                               # exactly t - 30 d: in
+        (1, "m1", "downtime", BASE, 2.0),                               # repeated row: once
+        (2, "m1", "downtime", BASE + dt.timedelta(days=30), 5.0),       # exactly t: out
+        (3, "m1", "downtime", BASE + dt.timedelta(days=31), 7.0),       # after t: out
+        (4, "m1", "downtime", BASE + dt.timedelta(days=10), None),      # null hours count 0
+        (5, "m1", "busy", BASE + dt.timedelta(days=10), 3.0),
+    ], "event_id long, machine_id string, kind string, started_at timestamp, hours double")
     from ordersight.operators.machine_windows import trailing_downtime
     assert trailing_downtime(orders, events).collect()[0]["downtime_hours_30d"] == 2.0
 

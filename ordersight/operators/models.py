@@ -26,7 +26,7 @@ from ordersight.operators.metrics import class_report, roc_auc
 from ordersight.operators.preprocess import DelayPreprocessor
 
 TASKS = ("is_delayed", "delay_minutes", "delay_category", "delay_root_cause")
-DEFAULT_FOREST = {"numTrees": 30, "maxDepth": 8, "subsamplingRate": 0.8,
+DEFAULT_FOREST = {"numTrees": 30, "maxDepth": 6, "subsamplingRate": 0.8,
                   "minInstancesPerNode": 5, "featureSubsetStrategy": "sqrt"}
 
 
@@ -77,7 +77,7 @@ def build_pipeline(task: str, labels: list[str] | None = None,
     prep = DelayPreprocessor(outputCol="features")
     if task == "is_delayed":
         est = LogisticRegression(featuresCol="features", labelCol="label_value",
-                                 weightCol="weight", maxIter=60, regParam=1e-3,
+                                 weightCol="weight", maxIter=30, tol=1e-5, regParam=1e-3,
                                  elasticNetParam=0.0, standardization=True)
         return Pipeline(stages=[prep, est])
     if task == "delay_minutes":

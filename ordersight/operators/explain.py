@@ -152,3 +152,31 @@ def factor_structs(factors: Column) -> Column:
         F.element_at(labels, f["feature_name"]).alias("human_label"),
         f["value"].alias("value"), f["contribution"].alias("shap_contribution"),
         f["direction"].alias("direction"), f["magnitude"].alias("magnitude")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+TOP_FACTORS_SQL = """
+WITH e AS (SELECT id, unnest(map_entries(CAST(json(shap_values) AS MAP(VARCHAR, DOUBLE)))) AS kv
+           FROM delay_predictions WHERE shap_values IS NOT NULL),
+f AS (SELECT id, kv.key AS feature_name, kv.value AS contribution,
+             max(abs(kv.value)) OVER (PARTITION BY id) AS peak FROM e),
+r AS (SELECT *, CASE WHEN contribution > 0 THEN 'risk' WHEN contribution < 0 THEN 'mitigating' END AS kind
+      FROM f),
+k AS (SELECT *, row_number() OVER (PARTITION BY id, kind ORDER BY abs(contribution) DESC,
+                                   feature_name) AS position
+      FROM r WHERE kind IS NOT NULL)
+SELECT id AS prediction_id, kind, position, feature_name, contribution,
+       CASE WHEN kind = 'risk' THEN 'increases_risk' ELSE 'decreases_risk' END AS direction,
+       CASE WHEN abs(contribution) / peak >= 0.5 THEN 'high' WHEN abs(contribution) / peak >= 0.2
+            THEN 'medium' ELSE 'low' END AS magnitude
+FROM k WHERE position <= 3
+"""
+
+GLOBAL_IMPORTANCE_SQL = """
+WITH e AS (SELECT unnest(map_entries(CAST(json(shap_values) AS MAP(VARCHAR, DOUBLE)))) AS kv
+           FROM delay_predictions WHERE shap_values IS NOT NULL),
+g AS (SELECT kv.key AS feature, avg(abs(kv.value)) AS mean_abs, count(kv.value) AS predictions
+      FROM e GROUP BY 1)
+SELECT *, row_number() OVER (ORDER BY mean_abs DESC, feature) AS rank FROM g
+"""

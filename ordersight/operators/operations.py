@@ -606,3 +606,50 @@ s AS (SELECT order_number, CASE WHEN ok THEN pr ELSE 0.0 END AS delay_probabilit
       FROM j)
 SELECT *, row_number() OVER (ORDER BY delay_probability DESC, order_number) AS rank FROM s
 """
+
+ORDER_LOOKUP_SQL = """
+SELECT o.order_number, o.status, o.priority, o.quantity, o.planned_start, o.planned_end,
+       o.actual_start, o.actual_end, o.estimated_total_hours, o.is_expedited, o.notes,
+       p.sku, m.machine_code, op.name AS operator_name
+FROM production_orders o LEFT JOIN products p ON p.id = o.product_id
+LEFT JOIN machines m ON m.id = o.machine_id LEFT JOIN operators op ON op.id = o.operator_id
+"""
+
+ORDER_EXPLANATION_SQL = """
+WITH n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY production_order_id
+                                                       ORDER BY created_at DESC, id DESC) rn
+                          FROM delay_predictions) WHERE rn = 1),
+j AS (SELECT o.order_number, n.top_risk_factors AS r, n.mitigating_factors AS m
+      FROM n JOIN production_orders o ON o.id = n.production_order_id),
+f AS (SELECT order_number, 'risk' AS kind, unnest(range(1, len(r) + 1)) AS position,
+             unnest(r) AS x FROM j WHERE r IS NOT NULL AND len(r) > 0
+      UNION ALL
+      SELECT order_number, 'mitigating', unnest(range(1, len(m) + 1)), unnest(m)
+      FROM j WHERE m IS NOT NULL AND len(m) > 0)
+SELECT order_number, kind, position, x.feature_name, x.human_label, x.value, x.shap_contribution,
+       x.direction, x.magnitude
+FROM f
+"""
+
+RISK_DIGEST_SQL = """
+WITH span AS (SELECT min(CAST(timezone('UTC', planned_start) AS DATE)) AS a,
+                     max(CAST(timezone('UTC', planned_start) AS DATE)) AS b FROM production_orders),
+days AS (SELECT CAST(unnest(range(a, b + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY production_order_id
+                                                  ORDER BY created_at DESC, id DESC) rn
+                     FROM delay_predictions) WHERE rn = 1),
+j AS (SELECT CAST(timezone('UTC', o.planned_start) AS DATE) AS day, o.order_number,
+             n.delay_probability AS p,
+             n.delay_probability IS NOT NULL AND isfinite(n.delay_probability) AS ok
+      FROM production_orders o LEFT JOIN n ON n.production_order_id = o.id),
+g AS (SELECT day, count(*) AS scanned, count(*) FILTER (WHERE NOT ok) AS failed,
+             count(*) FILTER (WHERE ok AND p >= 0.7) AS high_risk,
+             list(order_number ORDER BY p DESC, order_number) FILTER (WHERE ok AND p >= 0.7) AS hits
+      FROM j GROUP BY day)
+SELECT days.day, coalesce(scanned, 0) AS scanned, coalesce(failed, 0) AS failed,
+       coalesce(high_risk, 0) AS high_risk, coalesce(hits, []) AS high_risk_orders,
+       CASE WHEN coalesce(len(hits), 0) = 0 THEN 'No high-risk orders.'
+            ELSE array_to_string(list_transform(hits, lambda x, i: i || '. ' || x), chr(10)) END
+         AS digest_text
+FROM days LEFT JOIN g ON g.day = days.day
+"""

@@ -571,3 +571,89 @@ COLLINEAR_PAIRS_SQL = "WITH c AS (" + "\nUNION ALL\n".join(
 SELECT feature_a, feature_b, r, CASE WHEN abs(r) >= 0.9 THEN 'high' ELSE 'moderate' END AS risk
 FROM c WHERE isfinite(r) AND abs(r) >= 0.8
 """
+
+VALUE_DISTRIBUTION_SQL = """
+WITH h AS (SELECT DISTINCT * FROM order_history),
+s AS (SELECT 'all' AS scope, * FROM h UNION ALL SELECT 'delayed', * FROM h WHERE is_delayed = 1),
+l AS (SELECT scope, 'is_delayed' AS "column", CAST(is_delayed AS VARCHAR) AS value FROM s
+      UNION ALL SELECT scope, 'delay_category', delay_category FROM s
+      UNION ALL SELECT scope, 'delay_root_cause', delay_root_cause FROM s
+      UNION ALL SELECT scope, 'priority', priority FROM s
+      UNION ALL SELECT scope, 'shift_type', shift_type FROM s),
+known AS (SELECT sc AS scope, c AS "column", v AS value FROM (VALUES ('all'), ('delayed')) a(sc),
+          (VALUES ('is_delayed', '0'), ('is_delayed', '1'),
+                  ('delay_category', 'on_time'), ('delay_category', 'minor_delay'),
+                  ('delay_category', 'moderate_delay'), ('delay_category', 'major_delay'),
+                  ('delay_category', 'critical_delay'),
+                  ('delay_root_cause', 'machine_breakdown'), ('delay_root_cause', 'material_unavailability'),
+                  ('delay_root_cause', 'multiple_causes'), ('delay_root_cause', 'none'),
+                  ('delay_root_cause', 'planning_schedule_conflict'),
+                  ('delay_root_cause', 'quality_failure_rework'), ('delay_root_cause', 'setup_overrun'),
+                  ('priority', 'low'), ('priority', 'normal'), ('priority', 'high'), ('priority', 'critical'),
+                  ('shift_type', 'morning'), ('shift_type', 'afternoon'), ('shift_type', 'night')) b(c, v)),
+c AS (SELECT scope, "column", value, count(*) AS cnt FROM l GROUP BY ALL),
+keys AS (SELECT scope, "column", value FROM known UNION SELECT scope, "column", value FROM c),
+n AS (SELECT scope, count(*) AS n FROM s GROUP BY scope)
+SELECT k.scope, k."column", k.value, coalesce(c.cnt, 0) AS count,
+       coalesce(coalesce(c.cnt, 0) / n.n, 0.0) AS share
+FROM keys k LEFT JOIN c ON c.scope = k.scope AND c."column" = k."column"
+  AND c.value IS NOT DISTINCT FROM k.value
+LEFT JOIN n ON n.scope = k.scope
+"""
+
+DELAY_HISTOGRAM_SQL = """
+WITH d AS (SELECT CAST(delay_minutes AS DOUBLE) AS m FROM (SELECT DISTINCT * FROM order_history)
+           WHERE is_delayed = 1),
+k AS (SELECT 'raw' AS kind, m AS x, 60 AS b FROM d UNION ALL SELECT 'log', ln(1 + m), 50 FROM d),
+st AS (SELECT kind, min(x) AS lo, max(x) AS hi, any_value(b) AS b, count(*) AS total FROM k GROUP BY kind),
+bn AS (SELECT k.kind, CASE WHEN (st.hi - st.lo) = 0 THEN 1
+                           ELSE least(CAST(floor((k.x - st.lo) / ((st.hi - st.lo) / st.b)) AS BIGINT) + 1, st.b)
+                      END AS bin
+       FROM k JOIN st ON st.kind = k.kind),
+cnt AS (SELECT kind, bin, count(*) AS c FROM bn GROUP BY ALL),
+sp AS (SELECT kind, lo, hi, b, total, unnest(range(1, b + 1)) AS bin FROM st)
+SELECT sp.kind, sp.bin, sp.lo + (sp.bin - 1) * ((sp.hi - sp.lo) / sp.b) AS lower,
+       sp.lo + sp.bin * ((sp.hi - sp.lo) / sp.b) AS upper, coalesce(cnt.c, 0) AS count,
+       sum(coalesce(cnt.c, 0)) OVER (PARTITION BY sp.kind ORDER BY sp.bin) / sp.total AS cumulative_share
+FROM sp LEFT JOIN cnt ON cnt.kind = sp.kind AND cnt.bin = sp.bin
+"""
+
+_PS_PARSED = r"""CASE WHEN regexp_matches(planned_start, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+                      THEN try_cast(planned_start AS TIMESTAMP) END"""
+
+WEEKLY_DELAY_TREND_SQL = f"""
+WITH h AS (SELECT *, {_PS_PARSED} AS ps FROM (SELECT DISTINCT * FROM order_history)),
+d AS (SELECT * FROM h WHERE ps IS NOT NULL),
+t AS (SELECT min(epoch_us(ps)) AS t0 FROM d),
+b AS (SELECT CAST(floor((epoch_us(ps) - t0) / 604800000000) AS BIGINT) AS block, t0, is_delayed FROM d, t),
+g AS (SELECT block, any_value(t0) AS t0, count(*) AS rows, avg(is_delayed) AS delay_rate FROM b GROUP BY block)
+SELECT block, make_timestamp(t0 + block * 604800000000) AS block_start, rows, delay_rate,
+       CASE WHEN count(delay_rate) OVER w >= 2 THEN avg(delay_rate) OVER w END AS centred_rate
+FROM g WINDOW w AS (ORDER BY block ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING)
+"""
+
+PLAUSIBILITY_CHECKS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM order_history),
+v AS (SELECT avg(is_delayed) AS delay_rate,
+             avg(is_delayed) FILTER (WHERE machine_utilization_at_release > 0.7)
+               - avg(is_delayed) FILTER (WHERE machine_utilization_at_release <= 0.7) AS high_utilization,
+             avg(is_delayed) FILTER (WHERE material_availability_at_release = 0)
+               - avg(is_delayed) FILTER (WHERE material_availability_at_release = 1) AS material_short,
+             avg(is_delayed) FILTER (WHERE operator_skill_tier_encoded = 2)
+               - avg(is_delayed) FILTER (WHERE operator_skill_tier_encoded = 0) AS skill
+      FROM h),
+c AS (SELECT 'delay_rate' AS "check", delay_rate AS value,
+             coalesce(delay_rate >= 0.22 AND delay_rate <= 0.40, false) AS passed FROM v
+      UNION ALL SELECT 'high_utilization', high_utilization, coalesce(high_utilization > 0, false) FROM v
+      UNION ALL SELECT 'material_short', material_short, coalesce(material_short > 0, false) FROM v
+      UNION ALL SELECT 'skill', skill, coalesce(skill <= 0, false) FROM v)
+SELECT * FROM c
+UNION ALL SELECT 'no_missing_features', CAST(sum(__NULLS__) AS DOUBLE), coalesce(sum(__NULLS__), 0) = 0 FROM h
+"""
+PLAUSIBILITY_CHECKS_SQL = PLAUSIBILITY_CHECKS_SQL.replace(
+    "__NULLS__", " + ".join(f"CAST({f} IS NULL AS INTEGER)" for f in K.STORED_FEATURES))
+PLAUSIBILITY_CHECKS_SQL = f"""
+WITH p AS ({PLAUSIBILITY_CHECKS_SQL})
+SELECT * FROM p
+UNION ALL SELECT 'overall', NULL::DOUBLE, bool_and(passed) FROM p
+"""

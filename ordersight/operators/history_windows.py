@@ -41,28 +41,25 @@ def trailing_counts(history: DataFrame, kinds: list[tuple[str, list[str], int]],
                     bucket_width: int = MICROS_PER_DAY) -> DataFrame:
     """Per (order_id, kind): rows, delayed, passed and overrun counts over [t - d, t).
 
-    The window is two prefix lookups per probe: events strictly before t minus
-    events strictly before t - d.
+    One projection lists every row under each of its keys; the window is then
+    two prefix lookups per probe: events strictly before t minus events
+    strictly before t - d.
     """
-    x = F.unix_micros(TS)
-    events, probes = None, None
-    for kind, cols, days in kinds:
-        base = history.select(F.lit(kind).alias("kind"), _key(cols).alias("key"),
-                              x.alias("x"), "order_id", "is_delayed", "first_pass_pass",
-                              "setup_ratio").filter(F.col("key").isNotNull())
-        ev = base.select("kind", "key", "x", F.lit(1).alias("one"),
-                         F.col("is_delayed").cast("long").alias("delayed"),
-                         F.col("first_pass_pass").cast("long").alias("passed"),
-                         (F.col("setup_ratio") > 1.50).cast("long").alias("overrun"))
-        pr = base.select("kind", "key", "order_id",
-                         F.explode(F.array(
-                             F.struct(F.col("x").alias("x"), F.lit(1).alias("sign")),
-                             F.struct((F.col("x") - F.lit(days * MICROS_PER_DAY)).alias("x"),
-                                      F.lit(-1).alias("sign")))).alias("p"))
-        pr = pr.select("kind", "key", "order_id", F.col("p.x").alias("x"),
-                       F.col("p.sign").alias("sign"))
-        events = ev if events is None else events.unionByName(ev)
-        probes = pr if probes is None else probes.unionByName(pr)
+    base = history.select(
+        F.unix_micros(TS).alias("x"), "order_id",
+        F.col("is_delayed").cast("long").alias("delayed"),
+        F.col("first_pass_pass").cast("long").alias("passed"),
+        (F.col("setup_ratio") > 1.50).cast("long").alias("overrun"),
+        F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), _key(cols).alias("key"),
+                                     F.lit(days * MICROS_PER_DAY).alias("span"))
+                            for kind, cols, days in kinds])).alias("k")) \
+        .select("x", "order_id", "delayed", "passed", "overrun", "k.*") \
+        .filter(F.col("key").isNotNull())
+    events = base.select("kind", "key", "x", F.lit(1).alias("one"), "delayed", "passed", "overrun")
+    probes = base.select("kind", "key", "order_id", F.explode(F.array(
+        F.struct(F.col("x").alias("x"), F.lit(1).alias("sign")),
+        F.struct((F.col("x") - F.col("span")).alias("x"), F.lit(-1).alias("sign")))).alias("p")) \
+        .select("kind", "key", "order_id", F.col("p.x").alias("x"), F.col("p.sign").alias("sign"))
     res = prefix_at_probes(events, probes, ["kind", "key"], ["x"],
                            [("n", "one", "sum"), ("d", "delayed", "sum"),
                             ("p", "passed", "sum"), ("o", "overrun", "sum")],

@@ -226,6 +226,23 @@ def operator_concurrency(orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- dashboards
 
+def _per_order_predictions(predictions: DataFrame) -> DataFrame:
+    """Per order: sum and count of minute estimates and the count of high-risk scores.
+
+    Every prediction counts (not only the newest). Aggregating before the join
+    collapses a heavily rescored order map-side instead of joining its rows.
+    """
+    p = F.col("delay_probability")
+    return predictions.groupBy("production_order_id").agg(
+        F.sum("delay_minutes_estimate").alias("_sum"), F.count("delay_minutes_estimate").alias("_n"),
+        F.count_if(_usable(p) & (p >= K.RISK_HIGH)).alias("_high"))
+
+
+def _mean_estimate(per_order: DataFrame, ids: DataFrame) -> DataFrame:
+    return per_order.join(ids, "production_order_id", "left_semi").agg(
+        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("_m"))
+
+
 def shift_summary(orders: DataFrame, predictions: DataFrame, day) -> DataFrame:
     """One UTC day: counts by status, on-time rate and mean predicted minutes of delayed orders.
 
@@ -238,8 +255,7 @@ def shift_summary(orders: DataFrame, predictions: DataFrame, day) -> DataFrame:
         *[F.count_if(F.col("status") == s).alias(s) for s in K.ORDER_STATUSES])
     delayed_ids = day_orders.filter(F.col("status") == "delayed").select(
         F.col("id").alias("production_order_id"))
-    mean = predictions.join(delayed_ids, "production_order_id", "left_semi") \
-        .agg(F.avg("delay_minutes_estimate").alias("_m"))
+    mean = _mean_estimate(_per_order_predictions(predictions), delayed_ids)
     return counts.crossJoin(F.broadcast(mean)).select(
         "total", *K.ORDER_STATUSES,
         F.round(zero_div(F.col("completed"), F.col("total")), 3).alias("on_time_rate"),
@@ -256,13 +272,11 @@ def kpi_dashboard(orders: DataFrame, predictions: DataFrame, as_of) -> DataFrame
                         F.count_if(F.col("status") == "delayed").alias("delayed"))
     delayed_ids = recent.filter(F.col("status") == "delayed").select(
         F.col("id").alias("production_order_id"))
-    mean = predictions.join(delayed_ids, "production_order_id", "left_semi") \
-        .agg(F.avg("delay_minutes_estimate").alias("_m"))
+    per_order = _per_order_predictions(predictions)
+    mean = _mean_estimate(per_order, delayed_ids)
     active_ids = orders.filter(_active()).select(F.col("id").alias("production_order_id"))
-    p = F.col("delay_probability")
-    high = predictions.filter(_usable(p) & (p >= K.RISK_HIGH)) \
-        .join(active_ids, "production_order_id", "left_semi") \
-        .agg(F.count(F.lit(1)).alias("high_risk_predictions"))
+    high = per_order.join(active_ids, "production_order_id", "left_semi") \
+        .agg(F.coalesce(F.sum("_high"), F.lit(0)).cast("long").alias("high_risk_predictions"))
     return counts.crossJoin(F.broadcast(mean)).crossJoin(F.broadcast(high)).select(
         "total_orders", "completed", "delayed",
         F.round(zero_div(F.col("completed"), F.col("total_orders")), 3).alias("on_time_rate"),

@@ -56,8 +56,11 @@ def _held_out(frame: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- preprocessing
 
 def enforce_contract(spark, tables_dir):
-    frame = model_frame(spark, tables_dir, persist=False)
-    return PP.enforce_contract(frame.select(*K.FEATURES))
+    """Contract check of every history row (unparseable start times included)."""
+    h = Tables(spark, tables_dir).history()
+    emd = W.expanding_machine_delay(dated_history(h)) \
+        .withColumnRenamed("machine_avg_delay", K.DERIVED_FEATURE)
+    return PP.enforce_contract(h.join(emd, "order_id", "left").select(*K.FEATURES))
 
 
 def impute_cold_start(spark, tables_dir):

@@ -123,7 +123,16 @@ def risk_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     orders = t.raw("production_orders")
     first, last = params.day_span(orders)
-    return Q.risk_digest(orders, t.raw("delay_predictions"), first, last)
+    out = run_folder(spark, "risk_digest")
+    digest_path = os.path.join(out, "digest")
+    Q.risk_digest(orders, t.raw("delay_predictions"), first, last) \
+        .write.mode("errorifexists").parquet(digest_path)
+    digest = spark.read.parquet(digest_path)
+    digest.select(F.lit("morning_risk_digest").alias("workflow_name"),
+                  F.lit("cron").alias("trigger_type"), F.lit("success").alias("status"),
+                  "day", "scanned", "failed", "high_risk") \
+        .write.mode("errorifexists").json(os.path.join(out, "audit"))
+    return digest
 
 
 def morning_risk_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -461,8 +461,8 @@ def delay_rate_swing(trend: DataFrame, span: int = 13, min_periods: int = 5,
                                           F.max("delay_rate").over(w) - F.min("delay_rate").over(w))
                           .alias("swing"))
     agg = swings.agg(F.max("swing").alias("worst_swing"),
-                     F.min_by("block", F.struct((-F.col("swing")).alias("k"), F.col("block")))
-                     .alias("worst_block"),
+                     F.min_by("block", F.when(F.col("swing").isNotNull(), F.struct(
+                         (-F.col("swing")).alias("k"), F.col("block")))).alias("worst_block"),
                      F.avg("swing").alias("mean_swing"), F.stddev_samp("swing").alias("std_swing"))
     return agg.select("worst_swing", F.col("worst_block").cast("long").alias("worst_block"),
                       "mean_swing", "std_swing",
@@ -657,3 +657,70 @@ WITH p AS ({PLAUSIBILITY_CHECKS_SQL})
 SELECT * FROM p
 UNION ALL SELECT 'overall', NULL::DOUBLE, bool_and(passed) FROM p
 """
+
+DELAY_RATE_SWING_SQL = f"""
+WITH t AS ({WEEKLY_DELAY_TREND_SQL}),
+s AS (SELECT block, CASE WHEN count(delay_rate) OVER w >= 5
+                         THEN max(delay_rate) OVER w - min(delay_rate) OVER w END AS swing
+      FROM t WINDOW w AS (ORDER BY block ROWS BETWEEN 12 PRECEDING AND CURRENT ROW))
+SELECT max(swing) AS worst_swing, arg_min(block, -swing) FILTER (WHERE swing IS NOT NULL) AS worst_block,
+       avg(swing) AS mean_swing, stddev_samp(swing) AS std_swing,
+       CASE WHEN max(swing) IS NULL THEN NULL ELSE max(swing) <= 0.15 END AS passed
+FROM s
+"""
+
+RATE_BY_QUANTILE_SQL = """
+WITH h AS (SELECT DISTINCT * FROM order_history),
+x AS (SELECT schedule_tightness_ratio AS x, is_delayed FROM h WHERE schedule_tightness_ratio IS NOT NULL),
+e AS (SELECT quantile_cont(x, [0.0, 0.25, 0.5, 0.75, 1.0]) AS e FROM x),
+q AS (SELECT CASE WHEN x <= e[2] THEN 1 WHEN x <= e[3] THEN 2 WHEN x <= e[4] THEN 3 ELSE 4 END AS quartile,
+             is_delayed FROM x, e),
+g AS (SELECT quartile, count(*) AS rows, avg(is_delayed) AS delay_rate FROM q GROUP BY 1),
+sp AS (SELECT i AS quartile, e[i] AS lower, e[i + 1] AS upper FROM e, range(1, 5) r(i)),
+o AS (SELECT sp.quartile, lower, upper, coalesce(rows, 0) AS rows, delay_rate
+      FROM sp LEFT JOIN g ON g.quartile = sp.quartile),
+r AS (SELECT coalesce(bool_and(delay_rate > prev), false) AND count(*) = 3 AS rises
+      FROM (SELECT delay_rate, lag(delay_rate) OVER (ORDER BY quartile) AS prev FROM o)
+      WHERE prev IS NOT NULL AND delay_rate IS NOT NULL)
+SELECT o.*, r.rises FROM o, r
+"""
+
+COLD_START_TIMELINE_SQL = f"""
+WITH h AS (SELECT *, {_PS_PARSED} AS ps FROM (SELECT DISTINCT * FROM order_history)),
+d AS (SELECT * FROM h WHERE ps IS NOT NULL),
+t AS (SELECT min(epoch_us(ps)) AS t0 FROM d),
+b AS (SELECT CAST(floor((epoch_us(ps) - t0) / 864000000000) AS BIGINT) AS bin, d.* FROM d, t),
+l AS (UNPIVOT (SELECT bin, {", ".join(K.RATE_FEATURES)} FROM b)
+      ON {", ".join(K.RATE_FEATURES)} INTO NAME feature VALUE v),
+k AS (SELECT DISTINCT bin, f AS feature FROM b, (VALUES {", ".join(f"('{f}')" for f in K.RATE_FEATURES)}) x(f))
+SELECT k.bin, k.feature, quantile_cont(l.v, 0.5) AS median, count(l.v) AS "values"
+FROM k LEFT JOIN l ON l.bin = k.bin AND l.feature = k.feature GROUP BY k.bin, k.feature
+"""
+
+LOG_TRANSFORM_CHECK_SQL = "WITH h AS (SELECT DISTINCT * FROM order_history),\nc AS (" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{f}' AS feature, skewness({f}) AS before, "
+        f"skewness(CASE WHEN {f} > -1 THEN ln(1 + {f}) END) AS after FROM h"
+        for f in LOG_CHECK_FEATURES) + """)
+SELECT feature, before, after, abs(after) < abs(before) AND after > -1.5 AS passed FROM c
+"""
+
+SPLIT_AUDIT_SQL = f"""
+WITH h AS (SELECT *, {_PS_PARSED} AS ps FROM (SELECT DISTINCT * FROM order_history)),
+d AS (SELECT * FROM h WHERE ps IS NOT NULL),
+p AS (SELECT *, row_number() OVER (ORDER BY ps, order_id) AS position, count(*) OVER () AS n FROM d),
+c AS (SELECT *, (71 * n) // 100 + CASE WHEN (71 * n) % 100 > 50 OR ((71 * n) % 100 = 50
+                  AND ((71 * n) // 100) % 2 = 1) THEN 1 ELSE 0 END AS c1,
+               (18 * n) // 100 + CASE WHEN (18 * n) % 100 > 50 OR ((18 * n) % 100 = 50
+                  AND ((18 * n) // 100) % 2 = 1) THEN 1 ELSE 0 END AS c2 FROM p),
+s AS (SELECT *, CASE WHEN position <= c1 THEN 'train' WHEN position <= c1 + c2 THEN 'validation'
+                     ELSE 'test' END AS split FROM c),
+g AS (SELECT split, count(*) AS rows, min(ps) AS first_start, max(ps) AS last_start,
+             avg(is_delayed) AS delay_rate,
+             CASE split WHEN 'train' THEN 1 WHEN 'validation' THEN 2 ELSE 3 END AS o FROM s GROUP BY split),
+r AS (SELECT count(*) AS repeated_ids FROM (SELECT order_id FROM order_history GROUP BY 1 HAVING count(*) > 1))
+SELECT split, rows, rows / sum(rows) OVER () AS share, first_start, last_start, delay_rate,
+       coalesce(first_start < lag(last_start) OVER (ORDER BY o), false) AS overlaps_previous,
+       repeated_ids
+FROM g, r
+"""

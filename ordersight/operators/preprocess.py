@@ -243,3 +243,39 @@ class DelayPreprocessorModel(Model, _PreprocessParams, DefaultParamsReadable,
 def model_matrix_long(scored: DataFrame, key: str = "order_id") -> DataFrame:
     """(key, feature, value) rows of the 44 model columns."""
     return scored.select(key, *K.MODEL_MATRIX).unpivot([key], K.MODEL_MATRIX, "feature", "value")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INTERACTION_FEATURES_SQL = """
+SELECT order_id,
+       CASE WHEN release_lag_hours IS NULL OR planned_lead_time_hours IS NULL THEN NULL
+            ELSE least(release_lag_hours / greatest(planned_lead_time_hours, 0.1), 10.0) END
+         AS lag_as_pct_of_window,
+       schedule_tightness_ratio * work_center_queue_depth_at_release AS tightness_x_queue,
+       ln(1 + operator_experience_months) * operator_concurrent_order_count AS log_experience_x_concurrent,
+       CASE WHEN machine_oee_30d IS NULL OR days_since_last_planned_maintenance IS NULL THEN NULL
+            ELSE machine_oee_30d / greatest(days_since_last_planned_maintenance / 30.0, 1.0) END
+         AS oee_x_maintenance_ratio,
+       machine_utilization_at_release * work_center_queue_depth_at_release AS util_x_queue,
+       machine_utilization_at_release * schedule_tightness_ratio AS util_x_tight
+FROM (SELECT DISTINCT * FROM order_history)
+"""
+
+_SPLIT_HISTORY = r"""
+H AS (SELECT *, CASE WHEN regexp_matches(planned_start, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+                     THEN try_cast(planned_start AS TIMESTAMP) END AS ps
+      FROM (SELECT DISTINCT * FROM order_history)),
+D AS (SELECT *, avg(delay_minutes) OVER (PARTITION BY machine_id ORDER BY ps, order_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS emd
+      FROM H WHERE ps IS NOT NULL),
+E AS (SELECT *, CASE WHEN machine_id IS NULL THEN NULL ELSE emd END AS machine_avg_delay_minutes_90d,
+             row_number() OVER (ORDER BY ps, order_id) AS position, count(*) OVER () AS n FROM D),
+T AS (SELECT * FROM E WHERE position <= (71 * n) // 100 + CASE WHEN (71 * n) % 100 > 50
+        OR ((71 * n) % 100 = 50 AND ((71 * n) // 100) % 2 = 1) THEN 1 ELSE 0 END)
+"""
+
+IMPUTE_COLD_START_SQL = "WITH " + _SPLIT_HISTORY + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, coalesce((SELECT avg({f}) FROM T), {v}) AS fill_value, "
+    f"(SELECT count(*) FROM E WHERE {f} IS NULL) AS null_rows"
+    for f, v in K.HISTORY_SEEDS.items())

@@ -724,3 +724,17 @@ SELECT split, rows, rows / sum(rows) OVER () AS share, first_start, last_start,
        repeated_ids
 FROM g, r
 """
+
+def _history_columns():
+    from ordersight.sources.tables import history_schema
+    return history_schema().fields
+
+
+MISSING_VALUES_SQL = "WITH h AS (SELECT * FROM order_history),\nc AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, "
+    f"1 - count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) AS completeness FROM h"
+    for c in [f.name for f in _history_columns()]) + f""")
+SELECT * FROM c
+UNION ALL SELECT '*', sum(nulls), 1 - sum(nulls) / ((SELECT count(*) FROM h) * {len(_history_columns())})
+FROM c
+"""

@@ -418,3 +418,15 @@ SELECT session_token, count(DISTINCT id) AS message_count, min(created_at) AS cr
        max(created_at) AS updated_at
 FROM chat_messages GROUP BY 1
 """
+
+READ_ORDER_HISTORY_SQL = r"""
+WITH p AS (SELECT order_id, is_delayed, delay_minutes,
+             CASE WHEN regexp_matches(planned_start, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+                  THEN try_cast(planned_start AS TIMESTAMP) END AS planned_start_ts,
+             CASE WHEN regexp_matches(actual_end, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+                  THEN try_cast(actual_end AS TIMESTAMP) END AS actual_end_ts
+           FROM order_history)
+SELECT order_id, planned_start_ts, actual_end_ts,
+       planned_start_ts IS NOT NULL AND actual_end_ts IS NOT NULL AS parse_ok, is_delayed, delay_minutes
+FROM p
+"""

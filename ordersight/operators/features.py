@@ -278,3 +278,19 @@ UNION ALL SELECT 'delay_category', order_id, NULL::DOUBLE, delay_category FROM H
 UNION ALL SELECT 'delay_minutes', order_id, ln(1 + delay_minutes), NULL::VARCHAR FROM H WHERE is_delayed = 1
 UNION ALL SELECT 'delay_root_cause', order_id, NULL::DOUBLE, delay_root_cause FROM H WHERE is_delayed = 1
 """
+
+WORKING_TIME_OFFSETS_SQL = f"""
+WITH {PARSED_CTE},
+d AS (SELECT order_id, ps, CAST(ps AS DATE) AS day,
+             make_timestamp(epoch_us(ps) + CAST(floor(estimated_total_hours * 3600000000) AS BIGINT)) AS e
+      FROM H WHERE ps IS NOT NULL),
+w AS (SELECT order_id, day, e, (SELECT x FROM (SELECT x, row_number() OVER (ORDER BY x) AS k
+                                              FROM range(day + INTERVAL 1 DAY, day + INTERVAL 15 DAY,
+                                                         INTERVAL 1 DAY) t(x)
+                                              WHERE isodow(x) <= 5) WHERE k = 5) AS due
+      FROM d)
+SELECT order_id, CAST(due AS DATE) AS due_date,
+       CASE WHEN isodow(e) >= 6 THEN CAST(CAST(e AS DATE) + CAST(8 - isodow(e) AS INTEGER) AS TIMESTAMP) + INTERVAL 6 HOUR
+            ELSE e END AS work_end
+FROM w
+"""

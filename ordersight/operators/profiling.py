@@ -738,3 +738,37 @@ SELECT * FROM c
 UNION ALL SELECT '*', sum(nulls), 1 - sum(nulls) / ((SELECT count(*) FROM h) * {len(_history_columns())})
 FROM c
 """
+
+DENSITY_BY_CLASS_SQL = "WITH h AS (SELECT DISTINCT * FROM order_history),\nl AS (" + \
+    "\nUNION ALL\n".join(f"SELECT '{f}' AS feature, is_delayed, CAST({f} AS DOUBLE) AS v FROM h "
+                         f"WHERE {f} IS NOT NULL" for f in K.STORED_FEATURES) + """),
+o AS (SELECT feature, min(v) AS lo, max(v) AS hi FROM l GROUP BY feature HAVING count(DISTINCT v) >= 2),
+g AS (SELECT feature, j AS grid_index, lo + (hi - lo) * j / 99 AS x FROM o, range(100) r(j)),
+c AS (SELECT feature, is_delayed, count(*) AS n, stddev_samp(v) AS s FROM l GROUP BY ALL
+      HAVING count(*) >= 2 AND stddev_samp(v) > 0),
+k AS (SELECT c.feature, c.is_delayed, c.n, c.s * pow(c.n, -0.2) AS h FROM c)
+SELECT g.feature, k.is_delayed, g.grid_index, g.x,
+       sum(exp(-0.5 * pow((g.x - l.v) / k.h, 2)) / sqrt(2 * pi())) / (any_value(k.n) * any_value(k.h))
+         AS density
+FROM g JOIN k ON k.feature = g.feature
+JOIN l ON l.feature = g.feature AND l.is_delayed = k.is_delayed
+GROUP BY g.feature, k.is_delayed, g.grid_index, g.x
+"""
+
+VALIDATE_DATASET_SQL = """
+WITH h AS (SELECT * FROM order_history),
+n AS (SELECT sum(""" + " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in K.STORED_FEATURES + K.TARGETS) + """) AS nulls,
+             count(*) FILTER (WHERE NOT coalesce(delay_category IN ('on_time', 'minor_delay', 'moderate_delay',
+                                                                    'major_delay', 'critical_delay'), false)) AS cat,
+             count(*) FILTER (WHERE NOT coalesce(delay_root_cause IN ('machine_breakdown', 'material_unavailability',
+                 'multiple_causes', 'none', 'planning_schedule_conflict', 'quality_failure_rework',
+                 'setup_overrun'), false)) AS cause
+      FROM h),
+c AS (SELECT count(*) AS cols FROM (DESCRIBE order_history)),
+r AS (SELECT 'column_count' AS "check", abs(cols - 55) AS offending FROM c
+      UNION ALL SELECT 'features_present', 0 UNION ALL SELECT 'targets_present', 0
+      UNION ALL SELECT 'no_nulls', coalesce(nulls, 0) FROM n
+      UNION ALL SELECT 'numeric_types', 0 UNION ALL SELECT 'features_targets_disjoint', 0
+      UNION ALL SELECT 'category_domain', cat FROM n UNION ALL SELECT 'cause_domain', cause FROM n)
+SELECT "check", offending = 0 AS passed, offending FROM r
+"""

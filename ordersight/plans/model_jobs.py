@@ -251,33 +251,60 @@ def global_importance(spark, tables_dir):
 
 # ---------------------------------------------------------------- scoring
 
-def score_orders(models: dict, serving: DataFrame, background: DataFrame) -> DataFrame:
-    """Probability, minutes, cause, tier, ranked factors and narrative per order."""
+def save_background_means(spark: SparkSession, model: PipelineModel, frame: DataFrame) -> str:
+    """Write the binary model's background means (one row per model-matrix column).
+
+    Attributions of a saved model are taken against the background it was
+    trained with, so scoring later needs neither the history nor the sample.
+    """
+    background = frame.join(W.background_sample(frame), "order_id", "left_semi")
+    means = X.background_means(model, background)
+    path = os.path.join(run_folder(spark, "background_means"), "table")
+    write_parquet(spark.createDataFrame(list(zip(K.MODEL_MATRIX, means)),
+                                        "feature string, mean double"), path)
+    return path
+
+
+def load_background_means(spark: SparkSession, path: str) -> list[float]:
+    stored = {r["feature"]: r["mean"] for r in spark.read.parquet(path).collect()}
+    return [stored[f] for f in K.MODEL_MATRIX]
+
+
+def score_orders(models: dict, serving: DataFrame, means: list[float]) -> DataFrame:
+    """Probability, minutes, cause, tier, ranked factors and narrative per order.
+
+    The three pipelines run one after another over the same rows. Each one
+    rewrites its input columns in place, so the raw inputs travel in a struct
+    and are restored before the next pipeline; scoring stays one narrow stage
+    without joins.
+    """
     key = "production_order_id"
     bin_model, _ = models["is_delayed"]
-    binary = M.score_task(bin_model, serving, "is_delayed")
     coefs, _ = X.linear_coefficients(bin_model)
-    means = X.background_means(bin_model, background)
     contrib = X.contribution_columns(coefs, means)
     entries = F.array(*[F.struct(
         F.lit(f).alias("feature"), contrib[f].alias("contribution"),
         (F.col(f"_raw.{f}").cast("double") if f in K.FEATURES else F.lit(None).cast("double"))
         .alias("value")) for f in K.MODEL_MATRIX])
     raw = F.struct(*[F.col(f) for f in K.FEATURES]).alias("_raw")
-    binary = bin_model.transform(serving.select("*", raw)).withColumn(
-        "probability_1", vector_to_array("probability")[1])
     risks, mitigators = X.ranked_factors(entries)
-    b = binary.select(key, F.least(F.greatest(F.col("probability_1"), F.lit(0.0)), F.lit(1.0))
-                      .alias("delay_probability"),
-                      X.factor_structs(risks).alias("top_risk_factors"),
-                      X.factor_structs(mitigators).alias("mitigating_factors"))
+    p1 = vector_to_array("probability")[1]
+    rows = bin_model.transform(serving.select(key, *K.FEATURES, raw)).select(
+        key, "_raw", F.least(F.greatest(p1, F.lit(0.0)), F.lit(1.0)).alias("delay_probability"),
+        X.factor_structs(risks).alias("top_risk_factors"),
+        X.factor_structs(mitigators).alias("mitigating_factors"))
+    done = ["delay_probability", "top_risk_factors", "mitigating_factors"]
+
+    def restored(df: DataFrame) -> DataFrame:
+        return df.select(key, *[F.col(f"_raw.{f}").alias(f) for f in K.FEATURES], "_raw", *done)
+
     reg_model, _ = models["delay_minutes"]
-    minutes = M.score_task(reg_model, serving, "delay_minutes").select(
-        key, F.col("predicted_minutes").alias("delay_minutes_estimate"))
+    rows = M.score_task(reg_model, restored(rows), "delay_minutes").select(
+        key, "_raw", *done, F.col("predicted_minutes").alias("delay_minutes_estimate"))
+    done.append("delay_minutes_estimate")
     cause_model, labels = models["delay_root_cause"]
-    cause = M.score_task(cause_model, serving, "delay_root_cause", labels).select(
-        key, F.coalesce("predicted_class", F.lit("unknown")).alias("root_cause"))
-    out = b.join(minutes, key).join(cause, key)
+    out = M.score_task(cause_model, restored(rows), "delay_root_cause", labels).select(
+        key, *done, F.coalesce("predicted_class", F.lit("unknown")).alias("root_cause"))
     p = F.col("delay_probability")
     tier = F.when(p >= K.CONFIDENCE_HIGH, "high").when(p >= K.CONFIDENCE_MEDIUM, "medium") \
         .otherwise("low")
@@ -292,28 +319,34 @@ def score_orders(models: dict, serving: DataFrame, background: DataFrame) -> Dat
 def batch_order_scoring(spark, tables_dir, model_paths: dict | None = None):
     """Score every active order and append the results to a prediction log.
 
-    ``model_paths`` maps task to a saved pipeline; without it the models are
-    trained on the history first (and saved), then loaded back for scoring.
+    ``model_paths`` maps each scoring task to a saved pipeline and
+    ``background_means`` to the saved means of the binary model's background;
+    without it the models are trained on the history first (and saved with
+    their means), then loaded back for scoring.
     """
     t = Tables(spark, tables_dir)
-    frame = model_frame(spark, tables_dir)
     if model_paths is None:
+        frame = model_frame(spark, tables_dir)
         fitted = train_all(frame, SCORING_TASKS)
         model_paths = {task: _save(m, spark, f"model_{task}") for task, (m, _) in fitted.items()}
-        labels = {task: lab for task, (_, lab) in fitted.items()}
+        model_paths["background_means"] = save_background_means(
+            spark, fitted["is_delayed"][0], frame)
+    models = {task: PipelineModel.load(model_paths[task]) for task in SCORING_TASKS}
+    if "background_means" in model_paths:
+        means = load_background_means(spark, model_paths["background_means"])
     else:
-        labels = {task: None for task in SCORING_TASKS}
-    models = {task: (PipelineModel.load(path), labels.get(task)) for task, path in model_paths.items()}
-    if models["delay_root_cause"][1] is None:
-        models["delay_root_cause"] = (models["delay_root_cause"][0],
-                                      list(models["delay_root_cause"][0].stages[1].labels))
+        frame = model_frame(spark, tables_dir)
+        means = X.background_means(models["is_delayed"], frame.join(
+            W.background_sample(frame), "order_id", "left_semi"))
+    cause_labels = list(models["delay_root_cause"].stages[1].labels)
+    scoring = {task: (m, cause_labels if task == "delay_root_cause" else None)
+               for task, m in models.items()}
     orders = t.raw("production_orders")
     active = orders.filter(F.col("status").isin(*K.ACTIVE_STATUSES))
     serving = materialize(spark, MW.serving_features(
         active, t.raw("products"), t.raw("machines"), t.raw("operators"),
         t.raw("machine_utilization_logs"), operator_concurrency(orders)), "serving_features")
-    background = frame.join(W.background_sample(frame), "order_id", "left_semi")
-    scored = score_orders(models, serving, background)
+    scored = score_orders(scoring, serving, means)
     scored_at = params.latest_time(orders, "updated_at")
     log = scored.select(F.expr("uuid()").alias("id"), "*",
                         F.lit(MODEL_VERSION).alias("model_version"),

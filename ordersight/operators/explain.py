@@ -36,7 +36,11 @@ def background_means(model: PipelineModel, background: DataFrame) -> list[float]
 
 def contribution_columns(coefs: list[float], means: list[float],
                          vector: str = "features") -> dict[str, Column]:
-    arr = vector_to_array(vector)
+    return array_contributions(coefs, means, vector_to_array(vector))
+
+
+def array_contributions(coefs: list[float], means: list[float], arr: Column) -> dict[str, Column]:
+    """coef x (x - background mean) per model column, from the model matrix as an array."""
     return {f: F.lit(c) * (arr[i] - F.lit(m))
             for i, (f, c, m) in enumerate(zip(K.MODEL_MATRIX, coefs, means))}
 

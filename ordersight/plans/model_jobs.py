@@ -281,17 +281,21 @@ def score_orders(models: dict, serving: DataFrame, means: list[float]) -> DataFr
     key = "production_order_id"
     bin_model, _ = models["is_delayed"]
     coefs, _ = X.linear_coefficients(bin_model)
-    contrib = X.contribution_columns(coefs, means)
+    contrib = X.array_contributions(coefs, means, F.col("_m"))
     entries = F.array(*[F.struct(
         F.lit(f).alias("feature"), contrib[f].alias("contribution"),
         (F.col(f"_raw.{f}").cast("double") if f in K.FEATURES else F.lit(None).cast("double"))
         .alias("value")) for f in K.MODEL_MATRIX])
     raw = F.struct(*[F.col(f) for f in K.FEATURES]).alias("_raw")
-    risks, mitigators = X.ranked_factors(entries)
+    risks, mitigators = X.ranked_factors(F.col("_e"))
     p1 = vector_to_array("probability")[1]
+    # The matrix array and the entry array are each built once in their own
+    # projection; ranking then reads the column instead of repeating them.
     rows = bin_model.transform(serving.select(key, *K.FEATURES, raw)).select(
         key, "_raw", F.least(F.greatest(p1, F.lit(0.0)), F.lit(1.0)).alias("delay_probability"),
-        X.factor_structs(risks).alias("top_risk_factors"),
+        vector_to_array("features").alias("_m"))
+    rows = rows.select(key, "_raw", "delay_probability", entries.alias("_e")).select(
+        key, "_raw", "delay_probability", X.factor_structs(risks).alias("top_risk_factors"),
         X.factor_structs(mitigators).alias("mitigating_factors"))
     done = ["delay_probability", "top_risk_factors", "mitigating_factors"]
 

@@ -51,7 +51,8 @@ def feature_attributions(model: PipelineModel, rows: DataFrame, background: Data
     coefs, _ = linear_coefficients(model)
     means = background_means(model, background)
     prepared = model.stages[0].transform(rows)
-    contrib = contribution_columns(coefs, means)
+    # The preprocessed rows carry the 44 named matrix columns the vector is built from.
+    contrib = array_contributions(coefs, means, F.array(*[F.col(f) for f in K.MODEL_MATRIX]))
     wide = prepared.select(key, *[e.alias(f) for f, e in contrib.items()])
     return wide.unpivot([key], K.MODEL_MATRIX, "feature", "contribution")
 

@@ -323,10 +323,12 @@ def plausibility_checks(history: DataFrame) -> DataFrame:
 def pairwise_moments(df: DataFrame, cols: list[str]) -> dict:
     """Pairwise-complete first and second moments of numeric columns.
 
-    Each task sums, per pattern of missing values, the count, the column sums
-    and the cross-product matrix of its rows (NumPy over Arrow batches); Spark
-    then adds the partial sums per pattern. Only these k x k statistics reach
-    the driver. Columns are shifted by their means first to keep the sums well
+    Each task sums, over its Arrow batches with NumPy, four k x k matrices
+    restricted to the rows where both columns of a pair are present: the
+    count, the sum of the first column, the sum of its square and the cross
+    product. Spark adds the task partials element by element, so only 4 k^2
+    numbers reach the driver however many rows or missing-value patterns
+    there are. Columns are shifted by their means first to keep the sums well
     conditioned.
     """
     k = len(cols)
@@ -336,49 +338,33 @@ def pairwise_moments(df: DataFrame, cols: list[str]) -> dict:
     data = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
 
     def partial(batches):
-        acc: dict[bytes, list] = {}
+        acc = np.zeros((4, k, k))
         for pdf in batches:
             x = pdf.to_numpy(dtype=float) - shift
-            present = ~np.isnan(x)
-            x0 = np.where(present, x, 0.0)
-            patterns, inverse = np.unique(present, axis=0, return_inverse=True)
-            for g, pattern in enumerate(patterns):
-                rows = x0[inverse.ravel() == g]
-                key = pattern.tobytes()
-                part = [rows.shape[0], rows.sum(axis=0), rows.T @ rows]
-                if key in acc:
-                    acc[key] = [a + b for a, b in zip(acc[key], part)]
-                else:
-                    acc[key] = part
-        for key, (n, s1, c) in acc.items():
-            mask = "".join("1" if b else "0" for b in np.frombuffer(key, dtype=bool))
-            yield pd.DataFrame({"mask": [mask], "n": [int(n)],
-                                "v": [np.concatenate([s1, c.ravel()]).tolist()]})
-
-    parts = data.mapInPandas(partial, "mask string, n long, v array<double>")
-    summed = parts.select("mask", "n", F.posexplode("v").alias("i", "x")) \
-        .groupBy("mask", "i").agg(F.sum("x").alias("x"), F.sum("n").alias("n"))
-    stats: dict[str, list] = {}
+            present = (~np.isnan(x)).astype(float)
+            x0 = np.where(present > 0, x, 0.0)
+            acc[0] += present.T @ present
+            acc[1] += x0.T @ present
+            acc[2] += (x0 * x0).T @ present
+            acc[3] += x0.T @ x0
+        yield pd.DataFrame({"v": [acc.ravel().tolist()]})
+
+    parts = data.mapInPandas(partial, "v array<double>")
+    summed = parts.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x"))
+    flat = np.zeros(4 * k * k)
     for r in summed.collect():
-        entry = stats.setdefault(r["mask"], [0, np.zeros(k + k * k)])
-        entry[0] = r["n"]
-        entry[1][r["i"]] = r["x"]
-    return {"k": k, "stats": stats}
+        flat[r["i"]] = r["x"]
+    n, s1, s2, c = flat.reshape(4, k, k)
+    return {"k": k, "n": n, "sum": s1, "square": s2, "cross": c}
 
 
 def _pair_r(moments: dict, i: int, j: int):
-    k = moments["k"]
-    n = si = sj = cii = cjj = cij = 0.0
-    for mask, (cnt, v) in moments["stats"].items():
-        if mask[i] == "1" and mask[j] == "1":
-            n += cnt
-            si += v[i]
-            sj += v[j]
-            cii += v[k + i * k + i]
-            cjj += v[k + j * k + j]
-            cij += v[k + i * k + j]
+    n = moments["n"][i, j]
     if n == 0:
         return None
+    si, sj = moments["sum"][i, j], moments["sum"][j, i]
+    cii, cjj = moments["square"][i, j], moments["square"][j, i]
+    cij = moments["cross"][i, j]
     cov = cij / n - (si / n) * (sj / n)
     vi = cii / n - (si / n) ** 2
     vj = cjj / n - (sj / n) ** 2

@@ -21,16 +21,20 @@ def clock_shift(hour: Column) -> Column:
             .when((hour >= 14) & (hour < 22), "afternoon").otherwise("night"))
 
 
-def shift_features(history: DataFrame, ts: str = "planned_start_ts") -> DataFrame:
-    """Hour, weekday (Monday 0), clock shift and hours into the operator's shift (cap 7.5)."""
+def shift_columns(ts: str = "planned_start_ts") -> list[Column]:
+    """hour, weekday, clock_shift and hours_into_shift as column expressions."""
     hour = F.hour(ts).cast("long")
     start = lookup("shift_type", K.SHIFT_START)
     into = F.least(F.pmod(hour - start, F.lit(24)).cast("double"), F.lit(7.5))
-    return history.select(
-        "order_id", hour.alias("hour"), F.weekday(ts).cast("long").alias("weekday"),
-        clock_shift(hour).alias("clock_shift"),
-        F.when(start.isNull(), F.lit(None).cast("double")).otherwise(into)
-        .alias("hours_into_shift"))
+    return [hour.alias("hour"), F.weekday(ts).cast("long").alias("weekday"),
+            clock_shift(hour).alias("clock_shift"),
+            F.when(start.isNull(), F.lit(None).cast("double")).otherwise(into)
+            .alias("hours_into_shift")]
+
+
+def shift_features(history: DataFrame, ts: str = "planned_start_ts") -> DataFrame:
+    """Hour, weekday (Monday 0), clock shift and hours into the operator's shift (cap 7.5)."""
+    return history.select("order_id", *shift_columns(ts))
 
 
 def weekdays_to_month_end(d: Column) -> Column:
@@ -38,13 +42,17 @@ def weekdays_to_month_end(d: Column) -> Column:
     return F.size(F.filter(F.sequence(d, F.last_day(d)), lambda x: F.weekday(x) < 5))
 
 
-def period_end_flags(history: DataFrame, ts: str = "planned_start_ts") -> DataFrame:
-    """Month end: at most 4 weekdays left in the month; quarter end: also month 3, 6, 9, 12."""
+def period_end_columns(ts: str = "planned_start_ts") -> list[Column]:
+    """is_month_end and is_quarter_end as column expressions."""
     d = F.to_date(ts)
     month_end = (weekdays_to_month_end(d) <= 4)
-    return history.select(
-        "order_id", month_end.cast("long").alias("is_month_end"),
-        (month_end & (F.month(d) % 3 == 0)).cast("long").alias("is_quarter_end"))
+    return [month_end.cast("long").alias("is_month_end"),
+            (month_end & (F.month(d) % 3 == 0)).cast("long").alias("is_quarter_end")]
+
+
+def period_end_flags(history: DataFrame, ts: str = "planned_start_ts") -> DataFrame:
+    """Month end: at most 4 weekdays left in the month; quarter end: also month 3, 6, 9, 12."""
+    return history.select("order_id", *period_end_columns(ts))
 
 
 def nth_weekday_after(d: Column, n: int) -> Column:
@@ -107,13 +115,19 @@ def encode_categories(history: DataFrame) -> DataFrame:
         _strict_code("delay_root_cause", K.CAUSE_CODES).alias("cause_code"))
 
 
+def delay_label_columns(planned: str = "planned_end_ts",
+                        actual: str = "actual_end_ts") -> list[Column]:
+    """is_delayed, delay_minutes and delay_category for rows with both end times."""
+    minutes = whole_minutes_late(actual, planned)
+    return [(F.col(actual) > F.col(planned)).cast("long").alias("is_delayed"),
+            minutes.alias("delay_minutes"), severity(minutes).alias("delay_category")]
+
+
 def delay_labels(history: DataFrame, planned: str = "planned_end_ts",
                  actual: str = "actual_end_ts") -> DataFrame:
     """Delay flag, whole minutes late and severity; unparseable end times are dropped."""
     rows = history.filter(F.col(planned).isNotNull() & F.col(actual).isNotNull())
-    minutes = whole_minutes_late(actual, planned)
-    return rows.select("order_id", (F.col(actual) > F.col(planned)).cast("long").alias("is_delayed"),
-                       minutes.alias("delay_minutes"), severity(minutes).alias("delay_category"))
+    return rows.select("order_id", *delay_label_columns(planned, actual))
 
 
 CAUSE_FLAG_ORDER = ["material_unavailability", "machine_breakdown", "planning_schedule_conflict",
@@ -133,13 +147,17 @@ def cause_flags(df: DataFrame) -> Column:
     return F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n in zip(conds, CAUSE_FLAG_ORDER)]))
 
 
+def root_cause_column(flags: Column) -> Column:
+    """The single flagged cause, ``multiple_causes``, or ``none`` for on-time or unflagged rows."""
+    n = F.size(flags)
+    return (F.when((F.col("is_delayed") == 0) | (n == 0), "none")
+            .when(n == 1, flags[0]).otherwise("multiple_causes"))
+
+
 def root_cause_labels(history: DataFrame) -> DataFrame:
     flags = cause_flags(history)
     rows = history.select("order_id", "is_delayed", flags.cast("array<string>").alias("flags"))
-    n = F.size("flags")
-    cause = (F.when((F.col("is_delayed") == 0) | (n == 0), "none")
-             .when(n == 1, F.col("flags")[0]).otherwise("multiple_causes"))
-    return rows.select("order_id", "flags", cause.alias("root_cause"))
+    return rows.select("order_id", "flags", root_cause_column(F.col("flags")).alias("root_cause"))
 
 
 def consolidate_cause(c: Column) -> Column:

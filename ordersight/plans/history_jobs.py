@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from ordersight.operators import features as P
 from ordersight.operators import history_windows as W
 from ordersight.operators import machine_windows as MW
 from ordersight.operators.operations import operator_concurrency
-from ordersight.sources.tables import Tables, dated_history
+from ordersight.session import run_folder
+from ordersight.sources.tables import Tables, dated_history, write_parquet
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,19 +127,24 @@ def serving_features(spark, tables_dir):
 
 
 def training_snapshot(spark, tables_dir):
-    """One typed training row per order from the calendar, window and label rules."""
+    """One typed training row per order from the calendar, window and label rules.
+
+    The calendar, label and cause rules are row-wise, so they are one projection
+    of the history; only the rolling windows are joined back on order_id. The
+    snapshot is written as a new table and read back.
+    """
     h = _history(spark, tables_dir).filter(
         F.col("planned_start_ts").isNotNull() & F.col("planned_end_ts").isNotNull() &
         F.col("actual_end_ts").isNotNull())
-    shift = P.shift_features(h).select("order_id", "hour", "weekday", "hours_into_shift")
-    period = P.period_end_flags(h)
+    rows = h.select("order_id", *P.shift_columns(), *P.period_end_columns(), *P.delay_label_columns(),
+                    P.root_cause_column(P.cause_flags(h).cast("array<string>")).alias("root_cause"))
     windows = W.history_window_features(h)
-    labels = P.delay_labels(h)
-    cause = P.root_cause_labels(h).select("order_id", "root_cause")
-    return (shift.join(period, "order_id").join(windows, "order_id").join(labels, "order_id")
-            .join(cause, "order_id")
-            .select("order_id", "hour", "weekday", "hours_into_shift", "is_month_end",
-                    "is_quarter_end", "product_rate", "machine_rate", "operator_rate",
-                    "product_machine_rate", "shift_rate", "first_pass_yield",
-                    "setup_overrun_rate", "is_delayed", "delay_minutes", "delay_category",
-                    "root_cause"))
+    snapshot = rows.join(windows, "order_id").select(
+        "order_id", "hour", "weekday", "hours_into_shift", "is_month_end",
+        "is_quarter_end", "product_rate", "machine_rate", "operator_rate",
+        "product_machine_rate", "shift_rate", "first_pass_yield",
+        "setup_overrun_rate", "is_delayed", "delay_minutes", "delay_category",
+        "root_cause")
+    path = os.path.join(run_folder(spark, "training_snapshot"), "table")
+    write_parquet(snapshot, path)
+    return spark.read.parquet(path)

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.llm.saved import saved
 from ordersight.llm.sums import sum_over_tasks
 from ordersight.llm.text import hash_spans, mix, per_document, slices, text_bytes, words
-from ordersight.session import shared_root
 
 HEAD = 1 << 18
 SMOOTHING = 0.1
@@ -176,11 +176,10 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     A null or empty text is its end token alone. Repeated rows are scored one by one; a document
     for which ``held_out`` is null is learnt from. With no training rows every token is unseen.
     """
-    shared_root(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     learnt = docs.filter(~F.col("held_out"))
-    counted = count_words(learnt).checkpoint()
+    counted = saved(count_words(learnt), "word_counts")
     shares = WordShares(counted)
     context = docs.sparkSession.sparkContext
     weights, known = context.broadcast(train(learnt, shares)), context.broadcast(shares)

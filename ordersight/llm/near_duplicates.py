@@ -16,13 +16,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ordersight.llm.components import connected_components
+from ordersight.llm.saved import saved
 from ordersight.llm.text import SPACE, slices, words
-from ordersight.session import run_folder
 
 HASH_SEED = 42
 SHINGLE_WORDS = 3
@@ -127,12 +127,9 @@ def similar_fingerprints(distinct: DataFrame) -> DataFrame:
             keys, rows = golay_keys(values)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values.view(np.int64)[rows])], ["key", "value"])
 
-    spark = distinct.sparkSession
-    path = run_folder(spark, "fingerprint_keys")
-    distinct.select("value").mapInArrow(keyed, "key long, value long").write.parquet(path)
-    keys = spark.read.parquet(path)
+    keys = saved(distinct.select("value").mapInArrow(keyed, "key long, value long"), "fingerprint_keys")
     sizes = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = keys.join(sizes, "key").checkpoint()
+    shared = saved(keys.join(sizes, "key"), "shared_keys")
     few = shared.filter(F.col("n") <= PAIRED)
     pairs = few.select("key", F.col("value").alias("a")).join(few.select("key", F.col("value").alias("b")), "key") \
         .filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
@@ -141,15 +138,16 @@ def similar_fingerprints(distinct: DataFrame) -> DataFrame:
     around = many.select("value", F.explode(flips).alias("flip")) \
         .select("value", F.col("value").bitwiseXOR(F.col("flip")).alias("middle"))
     stars = around.select(F.min("value").over(Window.partitionBy("middle")).alias("a"), F.col("value").alias("b"))
-    return pairs.select("a", "b").union(stars.filter("a != b")).distinct()
+    return pairs.select("a", "b").union(stars.filter("a != b"))
 
 
-def _classes(marked: DataFrame) -> DataFrame:
-    """The class of every distinct fingerprint in column ``_fingerprint``: its smallest member."""
-    distinct = marked.select(F.col("_fingerprint").alias("value")).distinct()
-    roots = connected_components(similar_fingerprints(distinct))
-    return distinct.join(roots, distinct["value"] == roots["node"], "left") \
-        .select(F.col("value").alias("_fingerprint"), F.coalesce("root", "value").alias("_class"))
+def _best_of_classes(marked: DataFrame, value: Column) -> tuple[DataFrame, DataFrame]:
+    """The class of every distinct fingerprint, and the smallest ``value`` of each class."""
+    own = saved(marked.groupBy("_fingerprint").agg(F.min(value).alias("best")), "distinct_fingerprints")
+    roots = connected_components(similar_fingerprints(own.select(F.col("_fingerprint").alias("value"))))
+    classes = own.join(roots, own["_fingerprint"] == roots["node"], "left") \
+        .select("_fingerprint", F.coalesce("root", "_fingerprint").alias("_class"), "best")
+    return classes.drop("best"), classes.groupBy("_class").agg(F.min("best").alias("best"))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -159,16 +157,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     fingerprint zero and form one component with all within two bits of it. Repeated rows stay,
     each with the same component. A null ``doc_id`` is never the smallest unless all are null.
     """
-    marked = with_fingerprint(docs.select("doc_id", "text"), size).drop("text")
-    path = run_folder(docs.sparkSession, "fingerprints")
-    marked.write.parquet(path)
-    marked = docs.sparkSession.read.parquet(path)
-    smallest = marked.groupBy("_fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    classes = _classes(marked).join(smallest, "_fingerprint").checkpoint()
-    named = classes.select("_fingerprint", "_class").join(
-        classes.groupBy("_class").agg(F.min("doc_id").alias("component_id")), "_class")
-    return marked.join(named, "_fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("_fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    marked = saved(with_fingerprint(docs.select("doc_id", "text"), size).drop("text"), "fingerprints")
+    classes, best = _best_of_classes(marked, F.col("doc_id"))
+    return marked.join(classes.join(best, "_class"), "_fingerprint").select(
+        "doc_id", F.lpad(F.lower(F.hex("_fingerprint")), 16, "0").alias("fingerprint"), F.col("best").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -177,11 +169,7 @@ def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFram
     All columns stay as they are. Rows with a null ``doc_id`` stay only if their group has no
     other; of rows that tie, repeated ones included, one stays.
     """
-    spark, path = docs.sparkSession, run_folder(docs.sparkSession, "fingerprinted_documents")
-    with_fingerprint(docs, size).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    marked = spark.read.parquet(path)
+    marked = saved(with_fingerprint(docs, size).withColumn("_row", F.monotonically_increasing_id()), "marked_documents")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    best = marked.groupBy("_fingerprint").agg(F.min(order).alias("best"))
-    classes = _classes(marked.select("_fingerprint")).join(best, "_fingerprint")
-    kept = classes.groupBy("_class").agg(F.min("best").alias("best")).select(F.col("best._row").alias("_row"))
+    kept = _best_of_classes(marked, order)[1].select(F.col("best._row").alias("_row"))
     return marked.join(kept, "_row", "left_semi").select(*docs.columns)

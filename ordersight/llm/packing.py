@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersight.llm.saved import saved
 from ordersight.llm.text import slices
 from ordersight.llm.token_ids import encoder
-from ordersight.session import run_folder
 
 CAPACITY = 2048
 END_ID = 0
@@ -139,9 +139,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
     rows are packed one by one, and a null ``doc_id`` is kept. An empty table gives no rows.
     The pieces are written to the shared folder once, as their numbers must not change.
     """
-    spark, path = docs.sparkSession, run_folder(docs.sparkSession, "token_pieces")
-    cut_pieces(docs, tokenizer, capacity, end_id).write.parquet(path)
-    pieces = spark.read.parquet(path)
+    pieces = saved(cut_pieces(docs, tokenizer, capacity, end_id), "token_pieces")
     tallies = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for row in tallies.groupBy("length").agg(F.sum("n").alias("n")).collect():

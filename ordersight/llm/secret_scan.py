@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.session import run_folder
+from ordersight.llm.saved import saved
 
 MIN_LENGTH = 12
 CONTEXT = 40
@@ -107,9 +107,7 @@ def scan_secrets(docs: DataFrame, path_column: str | None = None, labelled: Data
     empty texts have no candidates; repeated rows give repeated findings. ``text_key`` is the
     XXH64 hash of the text, by which findings meet their texts even if ``doc_id`` is null.
     """
-    path = run_folder(docs.sparkSession, "secret_candidates")
-    candidates(docs, path_column).write.parquet(path)
-    return judge(docs.sparkSession.read.parquet(path), labelled)
+    return judge(saved(candidates(docs, path_column), "secret_candidates"), labelled)
 
 
 def redact_secrets(docs: DataFrame, path_column: str | None = None, labelled: DataFrame | None = None) -> DataFrame:

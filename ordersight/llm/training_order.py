@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from ordersight.llm.saved import saved
 from ordersight.llm.text import mix, slices
 from ordersight.llm.token_ids import encoder
-from ordersight.session import run_folder
 
 SEQUENCE_TOKENS = 2048
 PER_SHARD = 4096
@@ -83,9 +83,7 @@ def write_training_order(docs: DataFrame, tokenizer: str, path: str, key: int =
     repeated rows are kept. The sequences are written to the shared folder first, as their
     numbers must not change between counting and writing.
     """
-    spark, staged = docs.sparkSession, run_folder(docs.sparkSession, "token_sequences")
-    token_sequences(docs, tokenizer, length, end_id).write.option("compression", "zstd").parquet(staged)
-    sequences = spark.read.parquet(staged)
+    sequences = saved(token_sequences(docs, tokenizer, length, end_id), "token_sequences", "zstd")
     sizes = sequences.groupBy("part").agg(F.count("*").alias("n")).orderBy("part").toPandas()  # a number for each task
     parts, starts = sizes["part"].to_numpy(np.int64), np.cumsum(sizes["n"].to_numpy(np.int64)) - sizes["n"].to_numpy(np.int64)
     total = int(sizes["n"].sum())

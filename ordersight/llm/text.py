@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
-HASH_BLOCK = 1 << 20
+SLICE_BYTES = 1 << 20
+HASH_BLOCK = 1 << 18
 
 #: Bytes that separate words: 0x09-0x0D and the space.
 SPACE = np.zeros(256, dtype=bool)
@@ -83,7 +83,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between documents into slices of about ``size`` bytes of text."""
+    """Cut a batch between documents into slices of about ``size`` bytes of text.
+
+    Arrow keeps the memory of earlier batches for reuse; a long-lived worker gives it back here.
+    """
+    pa.default_memory_pool().release_unused()
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total, first = np.cumsum(lengths, dtype=np.int64), 0
     while first < batch.num_rows:

@@ -130,7 +130,8 @@ def with_quality(docs: DataFrame) -> DataFrame:
         parts = [assess(x.column("text")) for x in slices(batch)] or [assess(texts)]
         return pa.concat_arrays(parts)
 
-    return docs.withColumn("_quality", quality(F.col("text").cast("string")))
+    # Nondeterministic functions aren't copied into filters, where a second worker would repeat them.
+    return docs.withColumn("_quality", quality.asNondeterministic()(F.col("text").cast("string")))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from ordersight.llm.saved import saved
 
 MIN_LENGTH = 12
 CONTEXT = 40
+CANDIDATE = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}"
 #: The forest is fitted to about this many labelled findings at most.
 FIT_FINDINGS = 50_000
 TREES, DEPTH, SEED = 20, 6, 7
@@ -37,12 +38,11 @@ ASSIGNED = CREDENTIAL + r"""["']?\s*[=:]\s*["']?$"""
 
 def candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
     """Every candidate of every whole text, with its number in the text and what stands around it."""
-    pattern = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}"
     path = F.col(path_column).cast("string") if path_column else F.lit(None).cast("string")
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), path.alias("path"))
     cut = rows.select("doc_id", "path", F.xxhash64("text").alias("text_key"),
-                      F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("found"),
-                      F.split("text", pattern, -1).alias("between"))
+                      F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"),
+                      F.split("text", CANDIDATE, -1).alias("between"))
     around = F.transform(F.sequence(F.lit(1), F.size("found")), lambda i: F.struct(
         i.alias("number"), F.element_at("found", i).alias("secret"),
         F.right(F.element_at("between", i), F.lit(CONTEXT)).alias("before"),
@@ -53,7 +53,7 @@ def candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     secret, size = F.col("secret"), F.length("secret")
-    share = lambda pattern: F.regexp_count(secret, F.lit(pattern)) / size
+    share = lambda pattern: F.regexp_count(secret, F.lit(CANDIDATE)) / size
     return {
         "length": size.cast("double"),
         "digits": share("[0-9]"),
@@ -115,11 +115,13 @@ def redact_secrets(docs: DataFrame, path_column: str | None = None, labelled: Da
     found = scan_secrets(docs, path_column, labelled).filter("is_secret")
     # A set holds strings of one text only, so the text bounds it.
     secrets = found.groupBy("text_key").agg(F.sort_array(F.collect_set("secret"), asc=False).alias("_secrets"))
-    keyed = docs.withColumn("_key", F.xxhash64(F.col("text").cast("string")))
+    # Texts without a candidate stay out of the join, and so out of its shuffle.
+    suspect = F.coalesce(F.col("text").cast("string").rlike(CANDIDATE), F.lit(False))
+    keyed = docs.filter(suspect).withColumn("_key", F.xxhash64(F.col("text").cast("string")))
     joined = keyed.join(secrets, keyed["_key"] == secrets["text_key"], "left")
     clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
     changed = joined.withColumn("text", F.when(F.col("_secrets").isNotNull(), clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)
         changed = changed.withColumn("n_chars", F.when(F.col("_secrets").isNotNull(), size).otherwise(F.col("n_chars")))
-    return changed.select(*docs.columns)
+    return docs.filter(~suspect).union(changed.select(*docs.columns))

@@ -117,29 +117,53 @@ def features(keys: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> np.nd
     return np.stack([x % np.uint64(FEATURES) for x in hashed]).astype(np.int64)
 
 
-def log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probabilities of all classes for each token."""
-    total = weights[rows[0]]
+def _exponentials(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's summed weights, less their maximum, and the exponentials of these."""
+    total = weights.take(rows[0], axis=0)
     for row in rows[1:]:
-        total += weights[row]
+        total += weights.take(row, axis=0)
     total -= total.max(axis=1, keepdims=True)
-    return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
+    return total, np.exp(total)
+
+
+def log10_class(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """log10 probability of each token's own class."""
+    out = np.empty(len(classes))
+    for at in range(0, len(classes), BATCH):
+        own = classes[at:at + BATCH]
+        total, powers = _exponentials(weights, rows[:, at:at + BATCH])
+        out[at:at + BATCH] = total[np.arange(len(own)), own] - np.log(powers.sum(axis=1))
+    return out / np.log(10)
+
+
+def _group_sums(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum of each run of rows; large runs are summed on their own, small ones all at once."""
+    sums = values.take(first, axis=0)
+    for i in np.flatnonzero(sizes > 8).tolist():
+        sums[i] = values[first[i]:first[i] + sizes[i]].sum(axis=0)
+    for k in range(1, 8):
+        more = np.flatnonzero((sizes > k) & (sizes <= 8))
+        sums[more] += values.take(first[more] + k, axis=0)
+    return sums
 
 
 def improve(weights: np.ndarray, seen: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One pass of gradient steps over some tokens; each feature's step shrinks as it learns."""
     for at in range(0, len(classes), BATCH):
         own, target = rows[:, at:at + BATCH], classes[at:at + BATCH]
-        slope = -np.exp(log_softmax(weights, own))
+        _, slope = _exponentials(weights, own)
+        slope *= -1 / slope.sum(axis=1, keepdims=True)
         slope[np.arange(len(target)), target] += 1
         for row in own:
-            order = np.argsort(row)
+            order = np.argsort(row.astype(np.uint16), kind="stable")
             ranked = row[order]
             first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-            name, change = ranked[first], np.add.reduceat(slope[order], first, axis=0)
-            squares[name] += np.square(change).mean(axis=1)
-            weights[name] += STEP * change / np.sqrt(squares[name] + 1e-6)[:, None]
-            seen[name] += np.diff(np.append(first, len(ranked)))
+            name, sizes = ranked[first], np.diff(np.append(first, len(ranked)))
+            change = _group_sums(slope.take(order, axis=0), first, sizes)
+            squares[name] += np.einsum("ij,ij->i", change, change) / CLASSES
+            change *= (STEP / np.sqrt(squares[name] + 1e-6))[:, None]
+            weights[name] += change
+            seen[name] += sizes
 
 
 def train(docs: DataFrame, shares: WordShares, rounds: int = ROUNDS) -> np.ndarray:
@@ -190,10 +214,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 keys, bounds = tokens(part.column("text"))
                 classes, counts = known.value.find(keys)
                 rows = features(keys, classes, bounds)
-                chosen = -np.log10(known.value.mass)[classes]
-                for at in range(0, len(keys), BATCH):
-                    own = classes[at:at + BATCH]
-                    chosen[at:at + BATCH] += log_softmax(weights.value, rows[:, at:at + BATCH])[np.arange(len(own)), own] / np.log(10)
+                chosen = log10_class(weights.value, rows, classes) - np.log10(known.value.mass)[classes]
                 common = counts >= 0
                 shared = np.where(common, np.log10(np.maximum(counts, 0) + SMOOTHING), 0)
                 data, offsets = text_bytes(part.column("text"))

@@ -86,6 +86,7 @@ class WordShares:
         keys = frequent["word"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         self.keys, self.counts = keys[order], frequent["n"].to_numpy(np.int64)[order]
+        self.starts = np.searchsorted(self.keys, np.arange(1 << 18, dtype=np.uint64) << np.uint64(46))
         self.classes = (FREQUENT + self.keys % np.uint64(ENDINGS)).astype(np.int64)
         mass = np.bincount(summary["ending"].astype(int), summary["n"] + SMOOTHING * summary["words"], ENDINGS)
         self.mass = np.concatenate([np.zeros(FREQUENT), mass + SMOOTHING])
@@ -101,7 +102,14 @@ class WordShares:
         classes = (FREQUENT + keys % np.uint64(ENDINGS)).astype(np.int64)
         counts = np.full(len(keys), -1, dtype=np.int64)
         if len(self.keys):
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            # Keys are spread evenly, so their first bits lead to within a few entries of the place.
+            at = self.starts.take((keys >> np.uint64(46)).view(np.int64))
+            behind = np.flatnonzero(self.keys.take(at, mode="clip") < keys)
+            while len(behind):
+                at[behind] += 1
+                behind = behind[at[behind] < len(self.keys)]
+                behind = behind[self.keys.take(at[behind]) < keys[behind]]
+            at = np.minimum(at, len(self.keys) - 1)
             known = self.keys[at] == keys
             counts[known], classes[known] = self.counts[at[known]], self.classes[at[known]]
         return classes, counts

@@ -119,10 +119,19 @@ def global_importance(predictions: DataFrame) -> DataFrame:
                       F.row_number().over(w).cast("long").alias("rank"))
 
 
+def whole_percent(share: Column) -> Column:
+    """A share of 0 to 1 in whole percent, half to even on its exact binary value."""
+    one = 1 << 62  # a power of two, so the product is exact
+    scaled = (share * float(one)).cast("long").cast("decimal(20,0)") * 100
+    whole = F.floor(scaled / one).cast("long")
+    twice = (scaled - whole.cast("decimal(20,0)") * one) * 2
+    return whole + ((twice > one) | (twice == one) & (whole % 2 == 1)).cast("long")
+
+
 def narrative(confidence: Column, probability: Column, risks: Column, mitigators: Column,
               cause: Column, minutes: Column) -> Column:
     """Four sentences separated by a blank line, from stored or freshly scored fields."""
-    pct = F.bround(probability * 100, 0).cast("long")
+    pct = whole_percent(probability)
     s1 = F.format_string("This order has a %s risk of delay (%d%% probability).", confidence, pct)
     r2 = F.slice(F.coalesce(risks, F.array()), 1, 2)
     s2 = F.when(F.size(r2) == 0, F.lit("No significant risk factors were identified.")).otherwise(

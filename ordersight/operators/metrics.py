@@ -66,11 +66,11 @@ def score_table(scored: DataFrame, groups: list[str] | None = None) -> DataFrame
 def _ranking_aggs(target_recall: float = 0.80) -> list[Column]:
     tp = F.col("_P") - F.col("pos_below")
     fp = F.col("_N") - F.col("neg_below")
-    precision = tp / (tp + fp)
-    recall = tp / F.col("_P")
-    auc = F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))) / \
-        (F.first("_P") * F.first("_N"))
-    ap = F.sum(F.when(F.col("pos") > 0, F.col("pos") / F.col("_P") * precision).otherwise(0.0))
+    precision = F.try_divide(tp, tp + fp)
+    recall = F.try_divide(tp, F.col("_P"))
+    auc = F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))),
+                       F.first("_P").cast("double") * F.first("_N"))
+    ap = F.sum(F.when(F.col("pos") > 0, F.try_divide(F.col("pos"), F.col("_P")) * precision).otherwise(0.0))
     best = F.max(F.when(recall >= target_recall, F.struct(precision.alias("pr"), F.col("p").alias("t"))))
     return [auc.alias("auc"), ap.alias("ap"), best.alias("best"),
             F.first("_P").alias("positives"), F.first("_N").alias("negatives")]
@@ -287,7 +287,7 @@ def class_report(labelled: DataFrame, actual: str = "actual", predicted: str = "
         F.struct(F.lit("weighted_avg").alias("class"), F.col("weighted").alias("f1")))).alias("r"),
         F.col("n"))
     extra = rows.select("r.class", null_d.alias("precision"), null_d.alias("recall"), "r.f1",
-                        F.col("n").cast("long").alias("support"), null_b.alias("low_recall"),
+                        F.lit(None).cast("long").alias("support"), null_b.alias("low_recall"),
                         null_b.alias("rare"))
     return per.unionByName(extra)
 
@@ -306,16 +306,16 @@ def classification_report(orders: DataFrame, predictions: DataFrame) -> DataFram
 
 def multiclass_auc(labelled: DataFrame, classes: list[str], label: str = "label",
                    probabilities: str = "probabilities") -> DataFrame:
-    """Support-weighted one-vs-rest ROC-AUC; classes absent from the labels are left out."""
+    """Support-weighted one-vs-rest ROC-AUC; null unless every trained class is among the labels."""
     exploded = labelled.select(F.col(label).alias("_label"), F.posexplode(probabilities)
                                .alias("_i", "p"))
     names = F.element_at(F.array(*[F.lit(c) for c in classes]), F.col("_i") + 1)
     ovr = exploded.select(names.alias("class"), "p",
                           (F.col("_label") == names).cast("long").alias("y"))
     per_class = roc_auc(ovr, ["class"], fail_on_one_class=False)
-    return per_class.filter(F.col("positives") > 0).agg(
-        (F.sum(F.col("auc") * F.col("positives")) / F.sum("positives")).alias("auc"),
-        F.count(F.lit(1)).alias("classes"))
+    found = F.count_if(F.col("positives") > 0)
+    mean = F.try_divide(F.sum(F.col("auc") * F.col("positives")), F.sum("positives"))
+    return per_class.agg(F.when(found == len(classes), mean).alias("auc"), found.alias("classes"))
 
 
 # ---------------------------------------------------------------- reference SQL

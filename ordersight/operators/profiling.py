@@ -36,20 +36,21 @@ def long_features(history: DataFrame, features: list[str] | None = None,
 
 def describe_features(history: DataFrame, approximate: bool = False,
                       accuracy: int = 10000) -> DataFrame:
-    """Count, mean, sample std, min, median and max per input; nulls ignored."""
-    lf = long_features(history).filter(F.col("value").isNotNull())
-    moments = lf.groupBy("feature").agg(
+    """Count, mean, sample std, min, median and max per input; nulls ignored, but every input listed."""
+    rows = long_features(history)
+    lf = rows.filter(F.col("value").isNotNull())
+    moments = rows.groupBy("feature").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     if approximate:
         med = lf.groupBy("feature").agg(
             F.percentile_approx("value", 0.5, accuracy).alias("approx_median"))
-        out = moments.join(med, "feature")
+        out = moments.join(med, "feature", "left")
         return out.select("feature", "count", "mean", "std", "min", "max", "approx_median")
     med = exact_percentiles(lf, ["feature"], "value", [0.5]).select(
         "feature", F.col("percentile").alias("median"))
-    return moments.join(med, "feature").select("feature", "count", "mean", "std", "min",
+    return moments.join(med, "feature", "left").select("feature", "count", "mean", "std", "min",
                                                "median", "max")
 
 

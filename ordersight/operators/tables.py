@@ -155,11 +155,20 @@ def rebase_recent_orders(orders: DataFrame, day, today_only: bool = False,
 
 
 def replace_slice(orders: DataFrame, day, count: int = 10) -> DataFrame:
-    """Drop the old '-TODAY' slice and add a fresh one rebased from the remaining rows."""
+    """Drop the old '-TODAY' slice and add a fresh one rebased from the remaining rows.
+
+    Every column stays; the copies get ids of their own, derived from their order numbers.
+    """
     kept = orders.filter(~F.col("order_number").endswith(TODAY_SUFFIX))
     fresh = rebase_recent_orders(kept, day, today_only=True, count=count)
-    return kept.select("order_number", "planned_start", "planned_end") \
-        .unionByName(fresh.select("order_number", "planned_start", "planned_end"))
+    number = F.substring_index("order_number", TODAY_SUFFIX, 1).alias("_number")
+    fresh = fresh.select(number, "order_number", "planned_start", "planned_end")
+    rest = kept.drop("planned_start", "planned_end").withColumnRenamed("order_number", "_number")
+    copies = rest.join(fresh, "_number").drop("_number")
+    if "id" in kept.columns:
+        parts = r"^(.{8})(.{4})(.{4})(.{4})(.{12})$"
+        copies = copies.withColumn("id", F.regexp_replace(F.md5("order_number"), parts, "$1-$2-$3-$4-$5"))
+    return kept.unionByName(copies)
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -172,8 +181,8 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: str) -> tuple[Dat
 
 # ---------------------------------------------------------------- intake
 
-def order_intake(orders: DataFrame) -> DataFrame:
-    """Validate incoming orders; accepted rows start pending, rejected rows carry reasons."""
+def check_orders(orders: DataFrame) -> DataFrame:
+    """Incoming orders with all columns, ``accepted`` and ``reasons``; accepted ones start pending."""
     rules = [("order_number", F.col("order_number").isNull() | (F.length("order_number") > 50)),
              ("quantity", F.coalesce(F.col("quantity") <= 0, F.lit(True))),
              ("estimated_total_hours", F.coalesce(F.col("estimated_total_hours") <= 0, F.lit(True))),
@@ -184,23 +193,34 @@ def order_intake(orders: DataFrame) -> DataFrame:
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in rules]))
     rows = orders.withColumn("reasons", reasons.cast("array<string>"))
     accepted = F.size("reasons") == 0
-    return rows.select("order_number", accepted.alias("accepted"), "reasons",
-                       F.when(accepted, F.lit("pending")).alias("status"))
+    return rows.withColumns({"accepted": accepted, "status": F.when(accepted, F.lit("pending"))})
 
 
-def recommendation_intake(recommendations: DataFrame, title_limit: int = 200) -> DataFrame:
+def order_intake(orders: DataFrame) -> DataFrame:
+    """The verdict on each incoming order; rejected ones carry reasons."""
+    return check_orders(orders).select("order_number", "accepted", "reasons", "status")
+
+
+def check_recommendations(recommendations: DataFrame, title_limit: int = 200) -> DataFrame:
+    """Recommendations with all columns, ``accepted`` and ``reason``; refused ones stay as they came."""
     ok_category = F.coalesce(F.col("category").isin(*K.RECOMMENDATION_CATEGORIES), F.lit(False))
     ok_order = F.col("order_id").isNull() | F.col("order_id").rlike(unique_uuid_pattern())
     accepted = ok_category & ok_order
     urgency = F.when(F.col("urgency").isin(*K.URGENCIES), F.col("urgency")).otherwise("medium")
     reason = F.concat_ws(", ", F.when(~ok_category, F.lit("invalid category")),
                          F.when(~ok_order, F.lit("malformed order_id")))
-    return recommendations.select(
-        "id", accepted.alias("accepted"),
-        F.when(accepted, F.substring("title", 1, title_limit)).alias("title"),
-        F.when(accepted, urgency).alias("urgency"),
-        F.when(accepted, F.lit("open")).alias("status"),
-        F.when(~accepted, reason).alias("reason"))
+    return recommendations.withColumns({
+        "accepted": accepted, "reason": F.when(~accepted, reason),
+        "title": F.when(accepted, F.substring("title", 1, title_limit)).otherwise(F.col("title")),
+        "urgency": F.when(accepted, urgency).otherwise(F.col("urgency")),
+        "status": F.when(accepted, F.lit("open")).otherwise(F.col("status"))})
+
+
+def recommendation_intake(recommendations: DataFrame, title_limit: int = 200) -> DataFrame:
+    """The verdict on each recommendation, and the stored values of the accepted ones."""
+    checked = check_recommendations(recommendations, title_limit)
+    stored = [F.when(F.col("accepted"), F.col(c)).alias(c) for c in ("title", "urgency", "status")]
+    return checked.select("id", "accepted", *stored, "reason")
 
 
 # ---------------------------------------------------------------- change merges
@@ -227,10 +247,11 @@ def order_change_fold(accepted: DataFrame) -> DataFrame:
 
 
 def apply_order_fold(orders: DataFrame, fold: DataFrame) -> DataFrame:
+    """The order table with all its columns, the folded changes applied."""
     j = orders.join(fold.withColumnRenamed("entity_id", "id"), "id", "left")
-    return j.select("id", F.coalesce("_status.new_status", "status").alias("status"),
-                    F.coalesce("_notes.notes", "notes").alias("notes"),
-                    F.greatest("updated_at", "_requested").alias("updated_at"))
+    return j.withColumns({"status": F.coalesce("_status.new_status", "status"),
+                          "notes": F.coalesce("_notes.notes", "notes"),
+                          "updated_at": F.greatest("updated_at", "_requested")}).select(*orders.columns)
 
 
 def order_status_merge(orders: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -250,11 +271,11 @@ def recommendation_status_merge(recommendations: DataFrame,
         .alias("_actioned"),
         F.max("requested_at").alias("_requested"))
     j = recommendations.join(fold.withColumnRenamed("entity_id", "id"), "id", "left")
-    merged = j.select("id", F.coalesce("_status.new_status", "status").alias("status"),
-                      F.coalesce("_actor.actioned_by", "actioned_by").alias("actioned_by"),
-                      F.coalesce("_actioned.requested_at", "actioned_at").alias("actioned_at"),
-                      F.greatest("updated_at", "_requested").alias("updated_at"))
-    return merged, rejected
+    merged = j.withColumns({"status": F.coalesce("_status.new_status", "status"),
+                            "actioned_by": F.coalesce("_actor.actioned_by", "actioned_by"),
+                            "actioned_at": F.coalesce("_actioned.requested_at", "actioned_at"),
+                            "updated_at": F.greatest("updated_at", "_requested")})
+    return merged.select(*recommendations.columns), rejected
 
 
 # ---------------------------------------------------------------- chat store

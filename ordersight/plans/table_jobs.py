@@ -78,18 +78,10 @@ def operational_db_seed(spark, tables_dir):
                         ("operators", S.extract_operators(h))):
         write_parquet(frame, os.path.join(out, name))
     batch = S.seed_orders(h)
-    counts = {}
-    target = None
-    for run in (1, 2):
-        if target is None:
-            merged, inserted = batch.withColumn("origin", F.lit("inserted")), batch
-        else:
-            merged, inserted = S.insert_if_absent(target, batch, "order_number")
-        path = os.path.join(out, f"orders_v{run}")
-        write_parquet(merged.drop("origin"), path)
-        counts[f"run_{run}_inserted"] = inserted.count() if target is not None else None
-        target = spark.read.parquet(path)
-    counts["orders"] = target.count()
+    merged, _ = S.insert_if_absent(batch.limit(0), batch, "order_number")
+    write_parquet(merged.drop("origin"), os.path.join(out, "orders"))
+    target = spark.read.parquet(os.path.join(out, "orders"))
+    counts = {"inserted": target.count()}  # the store was empty
     slice_day = _next_day(target)
     write_parquet(S.replace_slice(target, slice_day), os.path.join(out, "orders_with_slice"))
     _write_json(spark, counts, os.path.join(out, "load_report.json"))
@@ -105,15 +97,15 @@ def replace_slice(spark, tables_dir):
     orders = Tables(spark, tables_dir).raw("production_orders")
     out = run_folder(spark, "order_slice")
     write_parquet(S.replace_slice(orders, _next_day(orders)), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("order_number", "planned_start", "planned_end")
 
 
 def insert_if_absent(spark, tables_dir):
     """Load all orders over those created before the midpoint of the creation range."""
     orders = Tables(spark, tables_dir).raw("production_orders")
     cutoff = params.midpoint_time(orders, "created_at")
-    target = orders.filter(F.col("created_at") < F.lit(cutoff)).select("order_number", "updated_at")
-    batch = orders.select("order_number", F.lit(cutoff).cast("timestamp").alias("updated_at"))
+    target = orders.filter(F.col("created_at") < F.lit(cutoff))
+    batch = orders.withColumn("updated_at", F.lit(cutoff).cast("timestamp"))
     merged, inserted = S.insert_if_absent(target, batch, "order_number")
     out = run_folder(spark, "order_load")
     write_parquet(merged, os.path.join(out, "snapshot"))
@@ -124,22 +116,20 @@ def insert_if_absent(spark, tables_dir):
 
 def order_intake(spark, tables_dir):
     orders = Tables(spark, tables_dir).raw("production_orders")
-    checked = S.order_intake(orders)
+    checked = S.check_orders(orders)
     out = run_folder(spark, "order_intake")
-    full = orders.join(checked.select("order_number", "accepted", "reasons"), "order_number")
-    write_parquet(full.filter("accepted").drop("accepted", "reasons")
-                  .withColumn("status", F.lit("pending")), os.path.join(out, "orders"))
-    write_parquet(full.filter(~F.col("accepted")), os.path.join(out, "rejected"))
-    return checked
+    write_parquet(checked.filter("accepted").select(*orders.columns), os.path.join(out, "orders"))
+    write_parquet(checked.filter(~F.col("accepted")), os.path.join(out, "rejected"))
+    return S.order_intake(orders)
 
 
 def recommendation_intake(spark, tables_dir):
     recs = Tables(spark, tables_dir).raw("recommendations")
-    checked = S.recommendation_intake(recs)
+    checked = S.check_recommendations(recs)
     out = run_folder(spark, "recommendation_intake")
-    write_parquet(checked.filter("accepted").drop("reason"), os.path.join(out, "accepted"))
+    write_parquet(checked.filter("accepted").select(*recs.columns), os.path.join(out, "accepted"))
     write_parquet(checked.filter(~F.col("accepted")), os.path.join(out, "refused"))
-    return checked.drop("reason")
+    return S.recommendation_intake(recs).drop("reason")
 
 
 def order_status_merge(spark, tables_dir):
@@ -148,7 +138,7 @@ def order_status_merge(spark, tables_dir):
     out = run_folder(spark, "order_status_merge")
     write_parquet(merged, os.path.join(out, "orders"))
     write_parquet(rejected, os.path.join(out, "rejected"))
-    return spark.read.parquet(os.path.join(out, "orders"))
+    return spark.read.parquet(os.path.join(out, "orders")).select("id", "status", "notes", "updated_at")
 
 
 def recommendation_status_merge(spark, tables_dir):
@@ -158,7 +148,8 @@ def recommendation_status_merge(spark, tables_dir):
     out = run_folder(spark, "recommendation_status_merge")
     write_parquet(merged, os.path.join(out, "recommendations"))
     write_parquet(rejected, os.path.join(out, "rejected"))
-    return spark.read.parquet(os.path.join(out, "recommendations"))
+    return spark.read.parquet(os.path.join(out, "recommendations")).select(
+        "id", "status", "actioned_by", "actioned_at", "updated_at")
 
 
 def chat_message_append(spark, tables_dir):

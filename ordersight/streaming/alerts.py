@@ -67,13 +67,12 @@ def alert_rows(predictions: DataFrame, orders: DataFrame,
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table file of the folder read as a stream (new files are picked up as they land)."""
+    """A table, one file or a folder of them, read as a stream; new files are picked up as they land."""
     ensure_utc(spark)
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 64)
-            .parquet(tables_dir))
+    # Streams take a plain path for a folder; this pattern matches the table as a file, too.
+    pattern = os.path.join(tables_dir, f"{name}.parque[t]")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(pattern)
 
 
 def run_to_parquet(stream: DataFrame, out_dir: str, query_name: str) -> str:

@@ -4,13 +4,14 @@ Both jobs keep their per-key state in Spark's checkpointed state store as an
 order-independent aggregate (a maximum over (seq, value) or (time, id) pairs),
 so late, out-of-order and repeated rows give the same state as one batch run.
 Each micro-batch's changed keys are written by ``foreachBatch`` into a folder
-named by the batch id (overwritten on replay, hence exactly once), and the
-current table is the newest row per key over those folders.
+named by the batch id (overwritten on replay, hence exactly once), followed by
+a new version of the whole merged table.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,28 +24,36 @@ from ordersight.sources.tables import table_path
 from ordersight.streaming.alerts import stream_table
 
 
-def _batch_writer(folder: str, static_fn=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch if static_fn is None else static_fn(batch, batch_id)
-        out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(os.path.join(folder, f"batch={batch_id}"))
-    return write
+def _run(stream: DataFrame, out_dir: str, schema: str,
+         table_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drain the stream of changed keys; after each micro-batch, write the table anew.
 
+    ``table_of`` makes the current table from all changes so far. Version -1 is the table
+    before any change, so a reader finds one whatever has arrived, on any storage.
+    """
+    spark = stream.sparkSession
+    changes, table = os.path.join(out_dir, "updates"), os.path.join(out_dir, "table")
 
-def _drain(stream, checkpoint: str, writer, mode: str = "update") -> None:
-    query = (stream.writeStream.outputMode(mode).foreachBatch(writer)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    def publish(version: int, mode: str) -> None:
+        now = table_of(spark.read.schema(schema).parquet(changes))
+        now.write.mode(mode).parquet(os.path.join(table, f"version={version}"))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
+        publish(batch_id, "overwrite")
 
-def _read_parts(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not os.path.isdir(folder) or not any(n.startswith("batch=") for n in os.listdir(folder)):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder)
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(os.path.join(changes, "batch=-1"))
+    publish(-1, "ignore")
+    (stream.writeStream.outputMode("update").foreachBatch(write)
+     .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
+    versions = spark.read.parquet(table)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions if newest is None else versions.filter(F.col("version") == newest).drop("version")
 
 
 SNAPSHOT_SCHEMA = ("machine_id string, snapshot_at timestamp, utilization_pct double, "
-                   "queue_depth bigint, unplanned_downtime_hours double, id string, batch_id int")
+                   "queue_depth bigint, unplanned_downtime_hours double, id string")
 
 
 def stream_latest_machine_snapshot(spark: SparkSession, tables_dir: str,
@@ -55,17 +64,13 @@ def stream_latest_machine_snapshot(spark: SparkSession, tables_dir: str,
     state = logs.groupBy("machine_id").agg(F.max_by(
         F.struct("snapshot_at", "utilization_pct", "queue_depth", "unplanned_downtime_hours", "id"),
         F.struct("snapshot_at", "id")).alias("s")).select("machine_id", "s.*")
-    parts = os.path.join(out_dir, "updates")
-    _drain(state, os.path.join(out_dir, "checkpoint"), _batch_writer(parts))
-    current = newest_per_key(_read_parts(spark, parts, SNAPSHOT_SCHEMA), "machine_id",
-                             ["snapshot_at", "id"],
-                             ["snapshot_at", "utilization_pct", "queue_depth",
-                              "unplanned_downtime_hours"])
-    return current
+    values = ["snapshot_at", "utilization_pct", "queue_depth", "unplanned_downtime_hours"]
+    return _run(state, out_dir, SNAPSHOT_SCHEMA,
+                lambda changes: newest_per_key(changes, "machine_id", ["snapshot_at", "id"], values))
 
 
 FOLD_SCHEMA = ("entity_id string, _status struct<seq:bigint,new_status:string>, "
-               "_notes struct<seq:bigint,notes:string>, _requested timestamp, batch_id int")
+               "_notes struct<seq:bigint,notes:string>, _requested timestamp")
 
 
 def stream_order_status_merge(spark: SparkSession, tables_dir: str,
@@ -94,10 +99,12 @@ def stream_order_status_merge(spark: SparkSession, tables_dir: str,
         F.max(F.struct("seq", "new_status")).alias("_status"),
         F.max(F.when(F.col("notes").isNotNull(), F.struct("seq", "notes"))).alias("_notes"),
         F.max("requested_at").alias("_requested"))
-    parts = os.path.join(out_dir, "updates")
-    _drain(fold, os.path.join(out_dir, "checkpoint"), _batch_writer(parts))
+
+    def merged(updates: DataFrame) -> DataFrame:
+        return apply_order_fold(orders, updates.groupBy("entity_id").agg(
+            F.max("_status").alias("_status"), F.max("_notes").alias("_notes"),
+            F.max("_requested").alias("_requested")))
+
+    table = _run(fold, out_dir, FOLD_SCHEMA, merged)
     rq.awaitTermination()
-    state = _read_parts(spark, parts, FOLD_SCHEMA).groupBy("entity_id").agg(
-        F.max("_status").alias("_status"), F.max("_notes").alias("_notes"),
-        F.max("_requested").alias("_requested"))
-    return apply_order_fold(orders, state)
+    return table.select("id", "status", "notes", "updated_at")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ordersight.operators import latest as L
 from ordersight.operators import tables as S
 from ordersight.sources.tables import Tables
@@ -17,6 +19,7 @@ def test_order_status_stream_equals_batch_and_restarts(spark, sf001, tmp_path):
     batch, _ = S.order_status_merge(t.raw("production_orders"), t.raw("status_changes"))
     out = str(tmp_path / "merge")
     first = merges.stream_order_status_merge(spark, sf001, out)
+    batch = batch.select(*first.columns)
     assert _same(first, batch)
     again = merges.stream_order_status_merge(spark, sf001, out)
     assert _same(again, batch)
@@ -43,3 +46,22 @@ def test_risk_alerts_exactly_once(spark, sf001, tmp_path):
     got = alerts.stream_risk_alerts(spark, sf001, out)
     assert got.count() == got.select("prediction_id").distinct().count()
     assert got.filter("delay_probability < 0.7 OR isnan(delay_probability)").count() == 0
+
+
+def test_streams_read_folders_of_files_by_uri(spark, sf001, tmp_path):
+    """Tables stored as folders of part files, and an output folder named by a URI; new files arrive later."""
+    t = Tables(spark, sf001)
+    orders, changes = t.raw("production_orders"), t.raw("status_changes")
+    early = F.col("seq") % 2 == 0
+    orders.repartition(3).write.parquet(str(tmp_path / "production_orders.parquet"))
+    changes.filter(early).repartition(3).write.parquet(str(tmp_path / "status_changes.parquet"))
+    out = (tmp_path / "out").as_uri()
+    expected = lambda rows: S.order_status_merge(orders, rows)[0]
+    first = merges.stream_order_status_merge(spark, str(tmp_path), out)
+    assert _same(first, expected(changes.filter(early)).select(*first.columns))
+    changes.filter(~early).write.mode("append").parquet(str(tmp_path / "status_changes.parquet"))
+    second = merges.stream_order_status_merge(spark, str(tmp_path), out)
+    assert _same(second, expected(changes).select(*second.columns))
+    table = spark.read.parquet(f"{out}/table")
+    newest = table.filter(F.col("version") == table.agg(F.max("version")).first()[0]).drop("version")
+    assert _same(newest.select(*orders.columns), expected(changes))

@@ -1,9 +1,10 @@
 """Toxicity by a linear classifier over character n-grams, scaled by naive Bayes ratios.
 
 Features are the distinct n-grams of three to six lower-cased characters of a text, hashed into
-a fixed table. Over all labelled texts, Spark counts how many toxic and how many other texts
+a fixed table. Over the labelled texts, Spark counts how many toxic and how many other texts
 hold each feature; the log ratio of the two smoothed rates scales it. The features that tell
-the classes apart best go into a logistic regression, fitted to a bounded number of texts.
+the classes apart best go into a logistic regression. Both steps learn from a bounded number of
+labels, which is small enough to send to every task, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from ordersight.llm.text import mix, slices
 SIZES = (3, 4, 5, 6)
 TABLE = 1 << 19
 SELECTED = 4096
-#: The regression is fitted to about this many labelled texts at most; counts cover all.
+#: Features are counted over about this many labelled texts at most, chosen by their hash.
+COUNTED_TEXTS = 100_000
+#: The regression is fitted to about this many of them.
 FIT_TEXTS = 20_000
 SLICE = 1 << 19
 
@@ -91,7 +94,9 @@ def train(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> Tox
     Without labels of both kinds, every text gets the share of toxic ones (a half without any).
     """
     marks = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    known = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(marks, "doc_id")
+    part = int(1_000_000 * min(1.0, COUNTED_TEXTS / max(marks.count(), 1)))
+    chosen_marks = marks.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part)
+    known = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen_marks), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros((2, TABLE + 1))
@@ -126,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> Tox
                 yield pa.RecordBatch.from_arrays([own, part.column("toxic")], ["features", "toxic"])
 
     share = int(1_000_000 * min(1.0, fit_texts / (n_clean + n_toxic)))
-    sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("text", "toxic")
+    sample = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share).select("text", "toxic")
     fitted = sample.mapInArrow(select, "features array<int>, toxic int").toPandas()
     weights = np.zeros(TABLE)
     if not len(fitted):

@@ -264,6 +264,29 @@ def test_secrets_are_found_and_replaced(spark, docs):
     assert secret_scan.redact_secrets(table).count() == table.count()
 
 
+def test_secret_features_measure_each_transition(spark):
+    # The candidate is made up for the test.
+    found = spark.createDataFrame([("aB1c2-testDE9", "x = ", "", "docs/a")], "secret string, before string, after string, path string")
+    row = found.select(*(v.alias(k) for k, v in secret_scan._features().items())).first().asDict()
+    counts = {"digits": 3, "upper": 3, "letter_to_digit": 3, "digit_to_letter": 1, "case_changes": 2, "vowel_to_consonant": 2,
+              "characters": 12, "dictionary": 4}
+    assert {k: round(row[k] * 13) for k in counts} == counts and row["length"] == 13
+    assert [row[k] for k in ("test_path", "assigned", "credential_near", "inside_path", "identifier_near")] == [1, 1, 0, 0, 0]
+
+
+def test_forest_tells_by_transitions_alone(spark):
+    # Made-up strings of equal length and the same characters: only their order differs.
+    draw, rows = random.Random(4), []
+    for i in range(400):
+        letters, digits = draw.sample("bcdfghjkmn", 8), draw.sample("123456789", 8)
+        mixed = i % 2
+        secret = "".join(a + b for a, b in zip(letters, digits)) if mixed else "".join(letters + digits)
+        rows.append((i, secret, " ", " ", None, float(mixed)))
+    found = spark.createDataFrame(rows, "doc_id long, secret string, before string, after string, path string, label double")
+    judged = secret_scan.judge(found.filter("doc_id >= 200").drop("label"), found.filter("doc_id < 200"))
+    assert all(r.is_secret == bool(r.doc_id % 2) for r in judged.collect())
+
+
 def test_empty_tables(spark, tokenizer):
     empty = spark.createDataFrame([], SCHEMA)
     labels, items = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "item_id long, text string")

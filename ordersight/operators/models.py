@@ -99,7 +99,14 @@ def binary_forest(params: dict, seed: int = 42) -> Pipeline:
 
 
 def fit_task(train: DataFrame, task: str, params: dict | None = None,
-             pipeline: Pipeline | None = None) -> tuple[PipelineModel, list[str] | None]:
+             pipeline: Pipeline | None = None,
+             partitions: int = 32) -> tuple[PipelineModel, list[str] | None]:
+    """Fit a task's pipeline on the training rows; returns it with its classes, if any.
+
+    Forests draw their samples by partition and position, so the rows are laid out by order
+    in ``partitions`` parts first: the same rows then give the same model however they were
+    stored. Raise it with the size of the history.
+    """
     rows = task_rows(train, task)
     labels = None
     if task == "is_delayed":
@@ -108,7 +115,7 @@ def fit_task(train: DataFrame, task: str, params: dict | None = None,
         labels = class_labels(rows, task)
         rows = balanced_weights(rows)
     pipe = pipeline or build_pipeline(task, labels, params)
-    return pipe.fit(rows), labels
+    return pipe.fit(rows.repartition(partitions, "order_id").sortWithinPartitions("order_id")), labels
 
 
 def score_task(model: PipelineModel, rows: DataFrame, task: str,
@@ -127,23 +134,20 @@ def score_task(model: PipelineModel, rows: DataFrame, task: str,
 
 
 def fold_score(scored: DataFrame, task: str) -> float:
-    """ROC-AUC, minus MAE of log minutes, weighted F1 or macro F1; 0 when it cannot be scored."""
-    try:
-        if task == "is_delayed":
-            s = scored.select(F.col("probability_1").alias("p"),
-                              F.col("label_value").cast("long").alias("y"))
-            r = roc_auc(s, fail_on_one_class=False).first()
-            return float(r["auc"]) if r and r["auc"] is not None else 0.0
-        if task == "delay_minutes":
-            r = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label_value")))).first()
-            return -float(r[0]) if r[0] is not None else 0.0
-        rep = class_report(scored.select(F.col("label_value").alias("actual"),
-                                         F.col("predicted_class").alias("predicted")))
-        name = "weighted_avg" if task == "delay_category" else "macro_avg"
-        r = rep.filter(F.col("class") == name).first()
-        return float(r["f1"]) if r and r["f1"] is not None else 0.0
-    except Exception:
-        return 0.0
+    """ROC-AUC, minus MAE of log minutes, weighted F1 or macro F1; 0 for a fold without rows or with one class."""
+    if task == "is_delayed":
+        s = scored.select(F.col("probability_1").alias("p"),
+                          F.col("label_value").cast("long").alias("y"))
+        r = roc_auc(s, fail_on_one_class=False).first()
+        return float(r["auc"]) if r and r["auc"] is not None else 0.0
+    if task == "delay_minutes":
+        r = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("label_value")))).first()
+        return -float(r[0]) if r[0] is not None else 0.0
+    rep = class_report(scored.select(F.col("label_value").alias("actual"),
+                                     F.col("predicted_class").alias("predicted")))
+    name = "weighted_avg" if task == "delay_category" else "macro_avg"
+    r = rep.filter(F.col("class") == name).first()
+    return float(r["f1"]) if r and r["f1"] is not None else 0.0
 
 
 def cross_validate(frame: DataFrame, folds: DataFrame, task: str, params: dict | None = None,

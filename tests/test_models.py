@@ -50,6 +50,24 @@ def test_scores_do_not_depend_on_partitioning(frame, binary):
     assert a == b
 
 
+@pytest.mark.parametrize("task, output", [("delay_minutes", "predicted_minutes"), ("delay_root_cause", "predicted_class")])
+def test_fits_do_not_depend_on_partitioning(frame, task, output):
+    train, rows = frame.filter(F.col("split") == "train"), M.task_rows(frame.filter(F.col("split") == "test"), task)
+    results = []
+    for stored in (train.repartition(1), train.repartition(7)):
+        model, labels = M.fit_task(stored, task)
+        results.append(dict(M.score_task(model, rows, task, labels).select("order_id", output).collect()))
+    assert results[0] == results[1] and results[0]
+
+
+def test_folds_score_zero_without_rows_and_fail_on_errors(frame):
+    empty = frame.limit(0).select(F.lit(0.5).alias("probability_1"), F.lit("1").alias("label_value"),
+                                  F.lit("a").alias("predicted_class"), F.lit(0.0).alias("prediction"))
+    assert [M.fold_score(empty, task) for task in M.TASKS] == [0.0] * len(M.TASKS)
+    with pytest.raises(Exception, match="label_value"):
+        M.fold_score(empty.drop("label_value"), "is_delayed")
+
+
 def test_attributions_sum_to_margin_difference(spark, frame, binary):
     background = frame.join(W.background_sample(frame), "order_id", "left_semi")
     rows = frame.filter(F.col("split") == "test")

@@ -19,7 +19,7 @@ from ordersight.llm.saved import saved
 MIN_LENGTH = 12
 CONTEXT = 40
 CANDIDATE = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}"
-#: The forest is fitted to about this many labelled findings at most.
+#: The forest is fitted to about this many distinct findings of each label at most.
 FIT_FINDINGS = 50_000
 TREES, DEPTH, SEED = 20, 6, 7
 REPLACEMENT = "[SECRET]"
@@ -78,6 +78,19 @@ def known_findings(found: DataFrame) -> DataFrame:
     return found.withColumn("label", certain.cast("double"))
 
 
+def fitting_sample(labelled: DataFrame) -> DataFrame:
+    """Distinct findings of each label: all of them, or a uniform sample of about ``FIT_FINDINGS``.
+
+    The labels are sampled apart, so that a rare one is kept whole however common the other is.
+    Findings of the same string after the same text count once.
+    """
+    sizes = labelled.groupBy("label").agg(F.approx_count_distinct(F.xxhash64("secret", "before"), 0.02).alias("n")).collect()
+    parts = 10**12
+    share = F.coalesce(*(F.when(F.col("label") == r.label, F.lit(int(parts * min(1.0, FIT_FINDINGS / max(r.n, 1))))) for r in sizes), F.lit(0))
+    return labelled.filter(F.pmod(F.xxhash64("secret", "before"), F.lit(parts)) < share) \
+        .groupBy("label", "secret", "before").agg(F.min("after").alias("after"), F.min("path").alias("path"))
+
+
 def judge(found: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """Add each candidate's ``probability`` of being a secret, and the verdict ``is_secret``.
 
@@ -86,13 +99,12 @@ def judge(found: DataFrame, labelled: DataFrame | None = None, threshold: float
     it lacks one of the labels, every candidate gets the share of the other.
     """
     labelled = (known_findings(found) if labelled is None else labelled).filter("label is not null")
-    n, secrets = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    if secrets in (0, n):
-        judged = found.withColumn("probability", F.lit(secrets / n if n else 0.0))
+    sample = saved(fitting_sample(labelled), "secret_labels")
+    labels = [r.label for r in sample.select("label").distinct().collect()]
+    if len(labels) < 2:
+        judged = found.withColumn("probability", F.lit(float(labels[0]) if labels else 0.0))
     else:
         assembler = VectorAssembler(inputCols=[*_features()], outputCol="features")
-        part = int(1_000_000 * min(1.0, FIT_FINDINGS / n))
-        sample = labelled.filter(F.pmod(F.xxhash64("secret", "before"), F.lit(1_000_000)) < part)
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED)
         model = forest.fit(assembler.transform(sample.select("label", *(v.alias(k) for k, v in _features().items()))))
         scored = model.transform(assembler.transform(found.withColumns(_features())))

@@ -287,6 +287,18 @@ def test_forest_tells_by_transitions_alone(spark):
     assert all(r.is_secret == bool(r.doc_id % 2) for r in judged.collect())
 
 
+def test_rare_secrets_stay_in_the_fitting_sample(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "FIT_FINDINGS", 200)
+    # Findings are made up for the test: 3 secrets, 5,000 numbers, and one number copied 5,000 times.
+    rows = [(f"k3y{i}" * 5, "token = ", 1.0) for i in range(3)] + [(f"{i:016d}", "card ", 0.0) for i in range(5000)]
+    rows += [("1" * 16, "card ", 0.0)] * 5000
+    found = spark.createDataFrame(rows, "secret string, before string, label double").withColumns({"after": F.lit(""), "path": F.lit(None).cast("string")})
+    sizes = Counter(r.label for r in secret_scan.fitting_sample(found).collect())
+    assert sizes[1.0] == 3 and 120 < sizes[0.0] < 280
+    judged = secret_scan.judge(found.drop("label"), found).filter("is_secret").collect()
+    assert {r.secret for r in judged} == {r[0] for r in rows[:3]}
+
+
 def test_empty_tables(spark, tokenizer):
     empty = spark.createDataFrame([], SCHEMA)
     labels, items = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "item_id long, text string")

@@ -1,7 +1,7 @@
 """Secret scans: find candidate strings, and remove false positives with a random forest.
 
-A candidate is a run of letters, digits and ``+/_-`` of some length that holds a digit. The
-forest judges it by its length, the transitions between kinds of characters, the share covered
+A candidate is a run of letters, digits and ``+/_-`` of some length that holds a digit, or the
+body of a private key. The forest judges it by its length, the transitions between kinds of characters, the share covered
 by dictionary words, the path it was found in, and the words around it. All steps are Spark SQL
 functions and MLlib, so texts never leave the JVM.
 """
@@ -18,7 +18,11 @@ from ordersight.llm.saved import saved
 
 MIN_LENGTH = 12
 CONTEXT = 40
-CANDIDATE = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}"
+TOKEN = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{{{MIN_LENGTH},}}"
+#: The whole body of a private key, with the headers of an encrypted one.
+KEY_BODY = (r"(?<=PRIVATE KEY-----[\s\\nr]{0,4})(?<!\\)(?=[A-Za-z0-9+/])(?:Proc-Type[^\r\n]*\s{1,2}DEK-Info[^\r\n]*\s{1,4})?"
+            r"[A-Za-z0-9+/=\s\\]{16,}(?=-----END)")
+CANDIDATE = f"{KEY_BODY}|{TOKEN}"
 #: The forest is fitted to about this many distinct findings of each label at most.
 FIT_FINDINGS = 50_000
 TREES, DEPTH, SEED = 20, 6, 7
@@ -28,12 +32,23 @@ REPLACEMENT = "[SECRET]"
 DICTIONARY = ("account", "address", "data", "date", "default", "error", "event", "example", "file", "group", "image",
               "index", "item", "license", "message", "model", "name", "order", "page", "path", "public", "report",
               "sample", "section", "table", "test", "time", "type", "user", "value", "version")
-CREDENTIAL = r"(?i)(passw(or)?d|pwd|secret|token|api[_ -]?key|access[_ -]?key|auth|bearer|credential)"
+CREDENTIAL = r"(?i)(passw(or)?d|pwd|secret|token|(api|access|private|secret)[_ -]?key|_key\b|\bauth(orization)?\b|bearer|credential)"
 IDENTIFIER = r"(?i)(sha\d*|md5|digest|checksum|commit|etag|uuid|invoice|phone|card|isbn|serial)"
 TEST_PATH = r"(?i)(test|example|sample|fixture|doc|mock)"
-#: Formats that issuers reserve for live keys, and a credential's name right before a value.
-ISSUED = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abp]-[0-9A-Za-z-]{10,}$"
-ASSIGNED = CREDENTIAL + r"""["']?\s*[=:]\s*["']?$"""
+#: Formats that issuers reserve for live keys.
+ISSUED = (r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abp]-[0-9A-Za-z-]{10,}$|^[sr]k_live_[0-9A-Za-z]{10,}$"
+          r"|^AIza[0-9A-Za-z_-]{35}$")
+#: A credential's name, with what may follow it in a longer name, and the sign before its value.
+NAME = (r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|secret)[_ -]?key|auth(?:orization)?|credential)"
+        r"(?:[sS]|[_.-][A-Za-z0-9_.-]{0,20})?[\"'\]]{0,2}[ \t]{0,4}(?:=>|:=|==?|:)[ \t]{0,4}")
+SCHEME = r"(?i:(?:bearer|basic)[ \t]{1,4})"
+ASSIGNED = rf"""{NAME}["']?{SCHEME}?$|(?i:\bbearer[ \t]{{1,4}})$|PRIVATE KEY-----(\s|\\[nr])*$"""
+#: Strings that are no secrets whatever their length: UUIDs, numbers such as those of cards, and paths or slugs of plain words.
+UUID = r"^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
+NUMBER = r"^[0-9+/_-]+$"
+WORDS = r"^[/_-]?[A-Z]?[a-z]{2,}([/_-]([A-Z]?[a-z]+|[0-9]{1,4}))+[/_-]?$"
+DIGEST = r"^(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})$"
+DIGEST_NAME = r"(?i)(sha-?\d*|md5|digest|checksum|commit|etag|integrity)\W{0,5}$"
 
 
 def candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
@@ -73,9 +88,15 @@ def _features() -> dict[str, Column]:
 
 
 def known_findings(found: DataFrame) -> DataFrame:
-    """Candidates labelled by what is certain: issuers' formats and named credentials are secrets."""
-    certain = F.col("secret").rlike(ISSUED) | F.col("before").rlike(ASSIGNED)
-    return found.withColumn("label", certain.cast("double"))
+    """Candidates labelled where that is certain; the others get null, and the forest judges them.
+
+    Issuers' formats and values of named credentials are secrets. UUIDs, plain numbers, named
+    digests, and paths of plain words are not.
+    """
+    secret, before = F.col("secret"), F.col("before")
+    harmless = secret.rlike(UUID) | secret.rlike(NUMBER) | secret.rlike(DIGEST) & before.rlike(DIGEST_NAME) \
+        | (F.length(secret) <= 200) & secret.rlike(WORDS)
+    return found.withColumn("label", F.when(secret.rlike(ISSUED) | before.rlike(ASSIGNED), 1.0).when(harmless, 0.0))
 
 
 def fitting_sample(labelled: DataFrame) -> DataFrame:
@@ -95,13 +116,16 @@ def judge(found: DataFrame, labelled: DataFrame | None = None, threshold: float
     """Add each candidate's ``probability`` of being a secret, and the verdict ``is_secret``.
 
     ``labelled`` has the columns of candidates and ``label`` (1 for a secret, 0 for a false
-    positive, null ignored); by default the candidates label themselves by certain formats. If
-    it lacks one of the labels, every candidate gets the share of the other.
+    positive, null ignored); if it lacks one of the labels, every candidate gets the other. By
+    default the candidates label themselves where that is certain; if these lack one of the
+    labels, an uncertain candidate is a secret if a credential is named before it.
     """
-    labelled = (known_findings(found) if labelled is None else labelled).filter("label is not null")
-    sample = saved(fitting_sample(labelled), "secret_labels")
+    known = known_findings(found) if labelled is None else labelled
+    sample = saved(fitting_sample(known.filter("label is not null")), "secret_labels")
     labels = [r.label for r in sample.select("label").distinct().collect()]
-    if len(labels) < 2:
+    if len(labels) < 2 and labelled is None:
+        judged = known.withColumn("probability", F.coalesce("label", _features()["credential_near"])).drop("label")
+    elif len(labels) < 2:
         judged = found.withColumn("probability", F.lit(float(labels[0]) if labels else 0.0))
     else:
         assembler = VectorAssembler(inputCols=[*_features()], outputCol="features")

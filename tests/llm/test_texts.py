@@ -299,6 +299,23 @@ def test_rare_secrets_stay_in_the_fitting_sample(spark, monkeypatch):
     assert {r.secret for r in judged} == {r[0] for r in rows[:3]}
 
 
+def test_secrets_without_a_plain_assignment(spark):
+    draw = random.Random(3)
+    run = lambda n, letters="0123456789abcdef": "".join(draw.choice(letters) for _ in range(n))
+    mixed = "ABCDEFGHJKLMabcdefghjkm0123456789"
+    # Keys, ids and numbers are made up for the test.
+    secrets = {"Authorization: Bearer %s": run(40), "STRIPE_KEY=%s": "sk_" + "live_" + run(24, mixed), 'db_password_prod = "%s"': run(20, mixed),
+               "-----BEGIN RSA PRIVATE KEY-----\n%s-----END RSA PRIVATE KEY-----": "".join(run(64, mixed) + "\n" for _ in range(4))}
+    harmless = {"id %s": "123e4567-e89b-12d3-a456-426614174000", "sha256: %s": run(64), "card %s": "4000123412341234", "see %s": "reports/annual-report-2024"}
+    rows = [(i, form % value) for i, (form, value) in enumerate([*secrets.items(), *harmless.items(), ("it is %s", run(32))])]
+    found = secret_scan.candidates(spark.createDataFrame(rows, "doc_id long, text string"))
+    labels = {r.doc_id: (r.secret, r.label) for r in secret_scan.known_findings(found).collect()}
+    assert found.count() == 9 and [labels[i] for i in range(4)] == [(v, 1.0) for v in secrets.values()]
+    assert [labels[i] for i in range(4, 8)] == [(v, 0.0) for v in harmless.values()] and labels[8][1] is None
+    clean = secret_scan.redact_secrets(spark.createDataFrame(rows[:8], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in clean} == {i: f % "[SECRET]" if i < 4 else f % v for i, (f, v) in enumerate([*secrets.items(), *harmless.items()])}
+
+
 def test_empty_tables(spark, tokenizer):
     empty = spark.createDataFrame([], SCHEMA)
     labels, items = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "item_id long, text string")

@@ -1,7 +1,7 @@
 """Secret scans: find candidate strings, and remove false positives with a random forest.
 
-A candidate is a run of letters, digits and ``+/_-`` of some length that holds a digit, or the
-body of a private key. The forest judges it by its length, the transitions between kinds of characters, the share covered
+A candidate is a run of letters, digits and ``+/_-`` of some length that holds a digit, the whole
+value after a credential's name, or the body of a private key. The forest judges it by its length, the transitions between kinds of characters, the share covered
 by dictionary words, the path it was found in, and the words around it. All steps are Spark SQL
 functions and MLlib, so texts never leave the JVM.
 """
@@ -22,7 +22,17 @@ TOKEN = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{{{MIN_LE
 #: The whole body of a private key, with the headers of an encrypted one.
 KEY_BODY = (r"(?<=PRIVATE KEY-----[\s\\nr]{0,4})(?<!\\)(?=[A-Za-z0-9+/])(?:Proc-Type[^\r\n]*\s{1,2}DEK-Info[^\r\n]*\s{1,4})?"
             r"[A-Za-z0-9+/=\s\\]{16,}(?=-----END)")
-CANDIDATE = f"{KEY_BODY}|{TOKEN}"
+#: A credential's name, with what may follow it in a longer name, and the sign before its value.
+NAME = (r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|secret)[_ -]?key|auth(?:orization)?|credential)"
+        r"(?:[sS]|[_.-][A-Za-z0-9_.-]{0,20})?[\"'\]]{0,2}[ \t]{0,4}(?:=>|:=|==?|:)[ \t]{0,4}")
+SCHEME = r"(?i:(?:bearer|basic)[ \t]{1,4})"
+#: The whole quoted or unbroken value after a credential's name, whatever its characters. The short first
+#: condition spares most places the long look back.
+VALUE = (r"""(?<=[\s=:>"'])(?=[^\s=:>"'])(?<=[=:>"'][ \t]{0,4}|(?i:bearer|basic)[ \t]{1,4})(?!"""
+         rf"""{SCHEME}\S)(?:(?<={NAME}"{SCHEME}?)[^"\\\r\n]*+(?:\\.[^"\\\r\n]*+){{0,50}}+(?=")"""
+         rf"""|(?<={NAME}'{SCHEME}?)[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+){{0,50}}+(?=')"""
+         rf"""|(?<={NAME}["']?{SCHEME}?)\S*[^\s"',;])""")
+CANDIDATE = f"{KEY_BODY}|{VALUE}|{TOKEN}"
 #: The forest is fitted to about this many distinct findings of each label at most.
 FIT_FINDINGS = 50_000
 TREES, DEPTH, SEED = 20, 6, 7
@@ -38,15 +48,16 @@ TEST_PATH = r"(?i)(test|example|sample|fixture|doc|mock)"
 #: Formats that issuers reserve for live keys.
 ISSUED = (r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abp]-[0-9A-Za-z-]{10,}$|^[sr]k_live_[0-9A-Za-z]{10,}$"
           r"|^AIza[0-9A-Za-z_-]{35}$")
-#: A credential's name, with what may follow it in a longer name, and the sign before its value.
-NAME = (r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|secret)[_ -]?key|auth(?:orization)?|credential)"
-        r"(?:[sS]|[_.-][A-Za-z0-9_.-]{0,20})?[\"'\]]{0,2}[ \t]{0,4}(?:=>|:=|==?|:)[ \t]{0,4}")
-SCHEME = r"(?i:(?:bearer|basic)[ \t]{1,4})"
+#: What stands right before a value that is certainly a credential.
 ASSIGNED = rf"""{NAME}["']?{SCHEME}?$|(?i:\bbearer[ \t]{{1,4}})$|PRIVATE KEY-----(\s|\\[nr])*$"""
 #: Strings that are no secrets whatever their length: UUIDs, numbers such as those of cards, and paths or slugs of plain words.
 UUID = r"^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
 NUMBER = r"^[0-9+/_-]+$"
 WORDS = r"^[/_-]?[A-Z]?[a-z]{2,}([/_-]([A-Z]?[a-z]+|[0-9]{1,4}))+[/_-]?$"
+#: Values that stand for a credential in code and forms, and words that begin a sentence about one.
+PLACEHOLDER = (r"^(?i:null|none|nil|true|false|undefined|required|optional|string|str|changeme|x+|\*+|\.+|a|an|the|this|that|these|it|is|"
+               r"are|if|to|of|in|on|for|and|or|not|no|you|your|we|how|what|when|why|which|must|should|can|use|enter|see)[.,)}\]]*$"
+               r"|^[$<{%\[(]|^(?i:os\.|process\.env|getenv|self\.|this\.)")
 DIGEST = r"^(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})$"
 DIGEST_NAME = r"(?i)(sha-?\d*|md5|digest|checksum|commit|etag|integrity)\W{0,5}$"
 
@@ -79,6 +90,8 @@ def _features() -> dict[str, Column]:
         "vowel_to_consonant": share("(?<=[aeiouAEIOU])(?=[b-df-hj-np-tv-zB-DF-HJ-NP-TV-Z])"),
         "characters": F.size(F.array_distinct(F.split(secret, ""))) / size,
         "dictionary": 1 - F.length(F.regexp_replace(F.lower(secret), "|".join(DICTIONARY), "")) / size,
+        "word": secret.rlike("^[A-Za-z]?[a-z]*[.!?]?$").cast("double"),
+        "sentence_follows": F.col("after").rlike("^ [a-z]+ [a-z]+").cast("double"),
         "test_path": F.coalesce(F.col("path").rlike(TEST_PATH), F.lit(False)).cast("double"),
         "inside_path": F.col("before").rlike(r"[./\\]$").cast("double"),
         "credential_near": F.col("before").rlike(CREDENTIAL).cast("double"),
@@ -91,12 +104,16 @@ def known_findings(found: DataFrame) -> DataFrame:
     """Candidates labelled where that is certain; the others get null, and the forest judges them.
 
     Issuers' formats and values of named credentials are secrets. UUIDs, plain numbers, named
-    digests, and paths of plain words are not.
+    digests, and paths of plain words are not, nor are placeholders. An unquoted value of letters
+    only may be a password or the next word of a sentence, so it is uncertain.
     """
     secret, before = F.col("secret"), F.col("before")
     harmless = secret.rlike(UUID) | secret.rlike(NUMBER) | secret.rlike(DIGEST) & before.rlike(DIGEST_NAME) \
         | (F.length(secret) <= 200) & secret.rlike(WORDS)
-    return found.withColumn("label", F.when(secret.rlike(ISSUED) | before.rlike(ASSIGNED), 1.0).when(harmless, 0.0))
+    assigned = before.rlike(ASSIGNED)
+    word = secret.rlike("^[A-Za-z]+[.!?]?$") & ~before.rlike("[\"']$")
+    return found.withColumn("label", F.when(secret.rlike(ISSUED), 1.0).when(assigned & secret.rlike(PLACEHOLDER), 0.0)
+                            .when(assigned & ~word, 1.0).when(~assigned & harmless, 0.0))
 
 
 def fitting_sample(labelled: DataFrame) -> DataFrame:
@@ -149,13 +166,19 @@ def scan_secrets(docs: DataFrame, path_column: str | None = None, labelled: Data
 def redact_secrets(docs: DataFrame, path_column: str | None = None, labelled: DataFrame | None = None) -> DataFrame:
     """All documents, with each secret in ``text`` replaced and ``n_chars`` to match."""
     found = scan_secrets(docs, path_column, labelled).filter("is_secret")
-    # A set holds strings of one text only, so the text bounds it.
-    secrets = found.groupBy("text_key").agg(F.sort_array(F.collect_set("secret"), asc=False).alias("_secrets"))
+    # Arrays hold findings of one text only, so the text bounds them.
+    everywhere = F.when(F.length("secret") >= MIN_LENGTH, F.col("secret"))
+    secrets = found.groupBy("text_key").agg(F.collect_set("number").alias("_numbers"),
+                                            F.sort_array(F.collect_set(everywhere), asc=False).alias("_secrets"))
     # Texts without a candidate stay out of the join, and so out of its shuffle.
     suspect = F.coalesce(F.col("text").cast("string").rlike(CANDIDATE), F.lit(False))
     keyed = docs.filter(suspect).withColumn("_key", F.xxhash64(F.col("text").cast("string")))
     joined = keyed.join(secrets, keyed["_key"] == secrets["text_key"], "left")
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
+    # Short secrets may be common words, so they go only where they were found; long ones go everywhere.
+    strings = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    kept = F.transform(strings, lambda x, i: F.when(F.array_contains("_numbers", i + 1), F.lit(REPLACEMENT)).otherwise(x))
+    pieces = F.zip_with(F.split("text", CANDIDATE, -1), kept, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    clean = F.aggregate("_secrets", F.array_join(pieces, ""), lambda text, secret: F.replace(text, secret, F.lit(REPLACEMENT)))
     changed = joined.withColumn("text", F.when(F.col("_secrets").isNotNull(), clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -316,6 +316,19 @@ def test_secrets_without_a_plain_assignment(spark):
     assert {r.doc_id: r.text for r in clean} == {i: f % "[SECRET]" if i < 4 else f % v for i, (f, v) in enumerate([*secrets.items(), *harmless.items()])}
 
 
+def test_passwords_of_any_characters(spark):
+    # Passwords are made up for the test.
+    forms = {'password = "%s" ok': "Tr0ub4dor&3", "password: %s": "correct-horse-battery", "pwd=%s": "P@ssw0rd-2024!",
+             "{'db_password': '%s', 'a': 1}": "two words", 'secret = "%s"': 'a\\"b', "the cat has the password: %s": "cat7"}
+    harmless = ["password: the string that the user enters", "password = None", "author: John Smith", "std::auth::login", "card 4000123412341234"]
+    rows = [(i, form % value) for i, (form, value) in enumerate(forms.items())] + [(10 + i, text) for i, text in enumerate(harmless)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.secret for r in secret_scan.candidates(table).collect()}
+    assert [found[i] for i in range(len(forms))] == [*forms.values()] and not {12, 13} & {*found}
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(table).collect()}
+    assert clean == {**{i: form % "[SECRET]" for i, form in enumerate(forms)}, **{10 + i: text for i, text in enumerate(harmless)}}
+
+
 def test_empty_tables(spark, tokenizer):
     empty = spark.createDataFrame([], SCHEMA)
     labels, items = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "item_id long, text string")

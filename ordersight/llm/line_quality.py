@@ -2,11 +2,11 @@
 
 A line is dropped if one of these holds:
 
-* punctuation: more than a tenth of its words carry a symbol of ``#*$%&|<>`` or, in a line of
-  five words or more, more than a third an exclamation mark;
+* punctuation: two or more of its words, and more than a tenth, carry a symbol of ``#*$%&|<>``
+  or, in a line of five words or more, more than a third an exclamation mark;
 * navigation: it is a menu, that is, its words are mostly separated by bars or bullets;
-* boilerplate: it repeats an earlier line of the document, asks for scripts or cookies, or is
-  one word again and again.
+* boilerplate: it repeats an earlier line of the document, is short and asks for scripts or
+  cookies, or is one word again and again.
 
 Lines without words stay, as they cost nothing and keep paragraphs apart; a dropped last line
 leaves the line break before it.
@@ -29,6 +29,8 @@ MAX_LOST = 0.5
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 #: Phrases of technical notices that browsers show in place of text.
 NOTICES = (b"enable javascript", b"javascript is disabled", b"uses cookies", b"accept cookies", b"cookie policy")
+#: Longer lines are articles that mention such a phrase.
+NOTICE_WORDS = 30
 
 _RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "base_failed boolean, kept boolean, cleaned string")
@@ -89,14 +91,16 @@ def assess(texts: pa.Array) -> pa.StructArray:
     same[1:] = (hashes[1:] == hashes[:-1]) & (line[1:] == line[:-1])
     bullets = found.end - found.start == 1
     bullets &= np.isin(data[np.minimum(found.start, max(len(data) - 1, 0))], np.frombuffer(b"|>/-*", np.uint8)) if len(data) else False
-    drop = (10 * words_with(SYMBOLS[data]) > n_line) | (n_line >= 5) & (3 * words_with(data == 33) > n_line)
+    symbols = words_with(SYMBOLS[data])
+    drop = (symbols >= 2) & (10 * symbols > n_line) | (n_line >= 5) & (3 * words_with(data == 33) > n_line)
     drop |= (n_line >= 5) & (3 * np.bincount(line, bullets, len(start)) >= n_line)
     drop |= duplicate | (n_line >= 5) & (2 * np.bincount(line, same, len(start)) > n_line)
     lowered = data.tobytes().lower()
     for notice in NOTICES:
         at = lowered.find(notice)
         while at >= 0:
-            drop[np.searchsorted(start, at, "right") - 1] = True
+            where = np.searchsorted(start, at, "right") - 1
+            drop[where] |= n_line[where] <= NOTICE_WORDS
             at = lowered.find(notice, at + 1)
     drop &= n_line > 0
 

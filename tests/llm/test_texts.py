@@ -171,6 +171,16 @@ def test_bad_lines_go_and_documents_of_bad_lines(spark):
     assert {r.doc_id: r.text.rstrip("\n") for r in kept} == {1: good, 2: good}
 
 
+def test_good_lines_with_a_symbol_or_a_notice_phrase_stay(spark):
+    words = lambda n, first: " ".join(f"word{i}" for i in range(first, first + n))
+    good = f"# Title\nRevenue rose 12% in May.\nIt costs $5 now.\n{words(60, 0)}"
+    article = f"{words(40, 100)} the cookie policy of the site {words(40, 200)}"
+    notice = "This site uses cookies to work."
+    rows = [(1, good), (2, article), (3, f"{notice}\n{good}")]
+    kept = line_quality.clean_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in kept} == {1: good, 2: article, 3: good}
+
+
 def test_language_model(docs, texts):
     held = F.col("doc_id") % 5 == 0
     rows = language_model.score_documents(docs, held).collect()

@@ -24,6 +24,7 @@ COPY_KEYS = {
     "status_changes": ["change_id"],
     "machine_utilization_logs": ["id"],
     "machine_events": ["event_id"],
+    "service_logs": ["source", "line_no"],
 }
 
 

@@ -166,9 +166,9 @@ def cross_validate(spark, tables_dir, task: str = "is_delayed", k: int = 5):
     return M.cross_validation_rows(spark, M.cross_validate(frame, folds, task))
 
 
-def tune_model(spark, tables_dir, task: str = "is_delayed", seed: int = 42, trials: int = 4,
-               k: int = 3):
-    """Seeded settings search; the best setting is refitted on the whole train split and saved."""
+def tune_model(spark, tables_dir, task: str = "is_delayed", seed: int = 42, trials: int = 10,
+               k: int = 5):
+    """Seeded settings search on the folds of ``cross_validate``; the best setting is refitted on the whole train split and saved."""
     frame = model_frame(spark, tables_dir)
     folds = materialize(spark, W.time_series_folds(frame, task, k), "folds")
     results = M.tune(frame, folds, task, seed, trials)

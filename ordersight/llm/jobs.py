@@ -1,4 +1,4 @@
-"""Jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` of one folder.
+"""Jobs over the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` of one folder.
 
 Each job takes the session and the folder, applies one operator to the whole table, and returns
 its result. Jobs that need token ids read ``byte_bpe_50k.json`` from the folder that the
@@ -12,10 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import (decontamination, language_model, line_quality, near_duplicates, packing, secret_scan,
-                            token_counts, toxicity, training_order, web_archive)
+from ordersight.llm import (decontamination, exact_duplicates, language_model, line_quality, near_duplicates, packing,
+                            secret_scan, token_counts, toxicity, training_order, web_archive, whitening)
 from ordersight.session import run_folder
 from ordersight.sources.tables import read_table
+from ordersight.streaming.alerts import stream_table
 
 
 def default_tokenizer() -> str:
@@ -85,3 +86,18 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return line_quality.quality_report(read_table(spark, folder, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Every document with the one of equal text that stays.
+
+    With ``state``, a folder of an earlier run, only files that are new since then are taken in.
+    """
+    state = state or run_folder(spark, "exact_duplicates")
+    exact_duplicates.remember(stream_table(spark, folder, "documents", files_per_batch=10_000), state)
+    return exact_duplicates.duplicates(read_table(spark, folder, "documents"), state).withColumnRenamed("text_digest", "text_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first four principal components, with unit variance on each."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))

@@ -66,13 +66,13 @@ def alert_rows(predictions: DataFrame, orders: DataFrame,
     return out.withColumn("alert_text", F.trim(text))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 64) -> DataFrame:
     """A table, one file or a folder of them, read as a stream; new files are picked up as they land."""
     ensure_utc(spark)
     schema = spark.read.parquet(table_path(tables_dir, name)).schema
     # Streams take a plain path for a folder; this pattern matches the table as a file, too.
     pattern = os.path.join(tables_dir, f"{name}.parque[t]")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def run_to_parquet(stream: DataFrame, out_dir: str, query_name: str) -> str:

@@ -1,17 +1,12 @@
-"""Delay models on Spark MLlib: fitting, scoring, cross-validation and a seeded search.
+"""Delay models on Spark MLlib: fitting and scoring.
 
 Each model is a ``pyspark.ml.Pipeline`` of the fitted preprocessing and one
 MLlib estimator, saved and loaded as a unit, so a reloaded pipeline scores
-exactly as the fitted one. Fits are distributed; the driver only loops over
-folds and trials and holds their scores.
+exactly as the fitted one. Cross-validation and the settings search are in ``model_search``.
 """
 
 from __future__ import annotations
 
-import json
-import random
-import statistics
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StringIndexerModel
@@ -71,31 +66,41 @@ def class_labels(rows: DataFrame, task: str) -> list[str]:
     return sorted(present)
 
 
-def build_pipeline(task: str, labels: list[str] | None = None,
-                   params: dict | None = None, seed: int = 42) -> Pipeline:
+def estimator(task: str, params: dict | None = None, seed: int = 42):
+    """The MLlib learner of a task, on the columns ``features``, ``label_value`` and ``weight``."""
     params = {**DEFAULT_FOREST, **(params or {})}
-    prep = DelayPreprocessor(outputCol="features")
     if task == "is_delayed":
-        est = LogisticRegression(featuresCol="features", labelCol="label_value",
-                                 weightCol="weight", maxIter=30, tol=1e-5, regParam=1e-3,
-                                 elasticNetParam=0.0, standardization=True)
-        return Pipeline(stages=[prep, est])
+        return LogisticRegression(featuresCol="features", labelCol="label_value",
+                                  weightCol="weight", maxIter=30, tol=1e-5, regParam=1e-3,
+                                  elasticNetParam=0.0, standardization=True)
     if task == "delay_minutes":
-        est = RandomForestRegressor(featuresCol="features", labelCol="label_value", seed=seed,
-                                    **params)
-        return Pipeline(stages=[prep, est])
-    indexer = StringIndexerModel.from_labels(labels, inputCol="label_value", outputCol="label_idx",
-                                             handleInvalid="keep")
-    est = RandomForestClassifier(featuresCol="features", labelCol="label_idx", weightCol="weight",
-                                 seed=seed, **params)
-    return Pipeline(stages=[prep, indexer, est])
+        return RandomForestRegressor(featuresCol="features", labelCol="label_value", seed=seed,
+                                     **params)
+    return RandomForestClassifier(featuresCol="features", labelCol="label_idx", weightCol="weight",
+                                  seed=seed, **params)
 
 
-def binary_forest(params: dict, seed: int = 42) -> Pipeline:
-    """A forest for the delay flag, used by the settings search."""
-    est = RandomForestClassifier(featuresCol="features", labelCol="label_value",
-                                 weightCol="weight", seed=seed, **{**DEFAULT_FOREST, **params})
-    return Pipeline(stages=[DelayPreprocessor(outputCol="features"), est])
+def class_indexer(labels: list[str]) -> StringIndexerModel:
+    return StringIndexerModel.from_labels(labels, inputCol="label_value", outputCol="label_idx",
+                                          handleInvalid="keep")
+
+
+def build_pipeline(task: str, labels: list[str] | None = None,
+                   params: dict | None = None, seed: int = 42) -> Pipeline:
+    stages = [DelayPreprocessor(outputCol="features")]
+    if labels:
+        stages.append(class_indexer(labels))
+    return Pipeline(stages=[*stages, estimator(task, params, seed)])
+
+
+def labelled_rows(train: DataFrame, task: str) -> tuple[DataFrame, list[str] | None]:
+    """A task's training rows with label and weight, and its classes, if any."""
+    rows = task_rows(train, task)
+    if task == "is_delayed":
+        return binary_weights(rows), None
+    if task == "delay_minutes":
+        return rows, None
+    return balanced_weights(rows), class_labels(rows, task)
 
 
 def fit_task(train: DataFrame, task: str, params: dict | None = None,
@@ -107,15 +112,14 @@ def fit_task(train: DataFrame, task: str, params: dict | None = None,
     in ``partitions`` parts first: the same rows then give the same model however they were
     stored. Raise it with the size of the history.
     """
-    rows = task_rows(train, task)
-    labels = None
-    if task == "is_delayed":
-        rows = binary_weights(rows)
-    elif task != "delay_minutes":
-        labels = class_labels(rows, task)
-        rows = balanced_weights(rows)
+    rows, labels = labelled_rows(train, task)
     pipe = pipeline or build_pipeline(task, labels, params)
-    return pipe.fit(rows.repartition(partitions, "order_id").sortWithinPartitions("order_id")), labels
+    return pipe.fit(laid_out(rows, partitions)), labels
+
+
+def laid_out(rows: DataFrame, partitions: int) -> DataFrame:
+    """The rows by order in ``partitions`` parts, however they were stored."""
+    return rows.repartition(partitions, "order_id").sortWithinPartitions("order_id")
 
 
 def score_task(model: PipelineModel, rows: DataFrame, task: str,
@@ -148,86 +152,3 @@ def fold_score(scored: DataFrame, task: str) -> float:
     name = "weighted_avg" if task == "delay_category" else "macro_avg"
     r = rep.filter(F.col("class") == name).first()
     return float(r["f1"]) if r and r["f1"] is not None else 0.0
-
-
-def cross_validate(frame: DataFrame, folds: DataFrame, task: str, params: dict | None = None,
-                   pipeline_factory=None, stop=None) -> list[tuple[int, float]]:
-    """Refit preprocessing and model in every fold; return (fold, score) in fold order.
-
-    ``stop(fold_scores)`` may end the run early (the settings search uses it).
-    """
-    scores = []
-    for fold in [r[0] for r in folds.select("fold").distinct().orderBy("fold").collect()]:
-        roles = folds.filter(F.col("fold") == fold).select("order_id", "role")
-        part = frame.join(roles, "order_id")
-        train, test = part.filter(F.col("role") == "train"), part.filter(F.col("role") == "test")
-        model, labels = fit_task(train, task, params,
-                                 pipeline_factory(params) if pipeline_factory else None)
-        scored = score_task(model, task_rows(test, task), task, labels)
-        scores.append((int(fold), fold_score(scored, task)))
-        if stop and stop([s for _, s in scores]):
-            break
-    return scores
-
-
-def cross_validation_rows(spark, scores: list[tuple[int, float]]) -> DataFrame:
-    vals = [s for _, s in scores]
-    rows = [(f, None, s) for f, s in scores]
-    if vals:
-        rows += [(None, "mean", statistics.fmean(vals)), (None, "std", statistics.pstdev(vals)),
-                 (None, "min", min(vals))]
-    return spark.createDataFrame(rows, "fold bigint, stat string, score double")
-
-
-SEARCH_SPACE = {
-    "numTrees": ("int", 10, 30),
-    "maxDepth": ("int", 3, 6),
-    "subsamplingRate": ("float", 0.6, 1.0),
-    "minInstancesPerNode": ("int", 1, 20),
-    "featureSubsetStrategy": ("choice", ["sqrt", "log2", "onethird", "all"]),
-}
-
-
-def draw_setting(rng: random.Random) -> dict:
-    out = {}
-    for name, spec in SEARCH_SPACE.items():
-        if spec[0] == "int":
-            out[name] = rng.randint(spec[1], spec[2])
-        elif spec[0] == "float":
-            out[name] = round(rng.uniform(spec[1], spec[2]), 4)
-        else:
-            out[name] = rng.choice(spec[1])
-    return out
-
-
-def tune(frame: DataFrame, folds: DataFrame, task: str = "is_delayed", seed: int = 42,
-         trials: int = 6, warmup_trials: int = 5, warmup_folds: int = 2) -> list[dict]:
-    """Seeded random search over forest settings scored by time-series cross-validation.
-
-    A trial stops early when, after ``warmup_folds`` folds, its running mean is
-    below the median of completed trials (only once ``warmup_trials`` completed).
-    """
-    rng = random.Random(seed)
-    n_folds = folds.select("fold").distinct().count()
-    done: list[float] = []
-    results = []
-    for t in range(1, trials + 1):
-        setting = draw_setting(rng)
-
-        def stop(scores, done=done):
-            return (len(done) >= warmup_trials and len(scores) >= warmup_folds
-                    and statistics.fmean(scores) < statistics.median(done))
-
-        factory = (lambda p: binary_forest(p, seed)) if task == "is_delayed" else None
-        scores = cross_validate(frame, folds, task, setting, factory, stop)
-        complete = len(scores) == n_folds
-        score = statistics.fmean([s for _, s in scores]) if complete else None
-        if complete:
-            done.append(score)
-        results.append({"trial": t, "params": json.dumps(setting, sort_keys=True), "score": score,
-                        "setting": setting})
-    completed = [r for r in results if r["score"] is not None]
-    best = max(completed, key=lambda r: (r["score"], -r["trial"])) if completed else None
-    for r in results:
-        r["best"] = best is not None and r["trial"] == best["trial"]
-    return results

@@ -19,6 +19,7 @@ from ordersight.operators import explain as X
 from ordersight.operators import history_windows as W
 from ordersight.operators import machine_windows as MW
 from ordersight.operators import metrics as E
+from ordersight.operators import model_search as MS
 from ordersight.operators import models as M
 from ordersight.operators import preprocess as PP
 from ordersight.operators.operations import operator_concurrency
@@ -160,27 +161,45 @@ def multiclass_auc(spark, tables_dir):
                             labels)
 
 
-def cross_validate(spark, tables_dir, task: str = "is_delayed", k: int = 5):
-    frame = model_frame(spark, tables_dir)
+def _folds(spark, frame: DataFrame, task: str, k: int) -> list[MS.Fold]:
     folds = materialize(spark, W.time_series_folds(frame, task, k), "folds")
-    return M.cross_validation_rows(spark, M.cross_validate(frame, folds, task))
+    return MS.prepared_folds(frame, folds, task, lambda rows, name: materialize(spark, rows, name))
+
+
+def cross_validate(spark, tables_dir, task: str = "is_delayed", k: int = 5):
+    scores = MS.cross_validate(_folds(spark, model_frame(spark, tables_dir), task, k), task)
+    return MS.cross_validation_rows(spark, scores)
 
 
 def tune_model(spark, tables_dir, task: str = "is_delayed", seed: int = 42, trials: int = 10,
                k: int = 5):
     """Seeded settings search on the folds of ``cross_validate``; the best setting is refitted on the whole train split and saved."""
     frame = model_frame(spark, tables_dir)
-    folds = materialize(spark, W.time_series_folds(frame, task, k), "folds")
-    results = M.tune(frame, folds, task, seed, trials)
+    results = MS.tune(_folds(spark, frame, task, k), task, seed, trials)
     best = [r for r in results if r["best"]]
     if best:
-        pipe = M.binary_forest(best[0]["setting"], seed) if task == "is_delayed" else None
-        model, _ = M.fit_task(_train(frame), task, best[0]["setting"], pipe)
-        _save(model, spark, f"tuned_{task}")
+        whole = _whole(spark, frame, task)
+        model = MS.tuned_estimator(task, best[0]["setting"], seed).fit(whole.train)
+        _save(PipelineModel(stages=[whole.preprocessor, model]), spark, f"tuned_{task}")
     return spark.createDataFrame([(r["trial"], r["params"], r["score"], r["best"]) for r in results],
                                  "trial bigint, params string, score double, best boolean")
 
 
+def _whole(spark, frame: DataFrame, task: str) -> MS.Fold:
+    """All training rows against the validation rows, as one fold."""
+    return MS.prepare(0, _train(frame), frame.filter(F.col("split") == "validation"), task,
+                      lambda rows, name: materialize(spark, rows, name))
+
+
+def baseline_model_comparison(spark, tables_dir, seed: int = 42, k: int = 5):
+    """Four kinds of delay-flag model side by side; the champion is saved with its preprocessing."""
+    frame = model_frame(spark, tables_dir)
+    table, champion = MS.compare(_folds(spark, frame, "is_delayed", k), _whole(spark, frame, "is_delayed"),
+                                 MS.delay_flag_models(seed))
+    _save(champion, spark, "champion")
+    return table
+
+
 SCORING_TASKS = ("is_delayed", "delay_minutes", "delay_root_cause")
 
 

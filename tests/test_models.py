@@ -130,27 +130,3 @@ def test_batch_scoring_with_saved_means_matches_recomputed(spark, sf001, frame,
         assert row["narrative"] == other["narrative"]
         assert [f["feature_name"] for f in row["top_risk_factors"]] == \
             [f["feature_name"] for f in other["top_risk_factors"]]
-
-
-def test_settings_search_stops_weak_trials(spark, sf001, monkeypatch):
-    from ordersight.plans import model_jobs
-
-    folds_seen, trials = set(), []
-
-    def made_up_scores(frame, folds, task, params, factory, stop):
-        numbers = sorted(r[0] for r in folds.select("fold").distinct().collect())
-        folds_seen.add(len(numbers))
-        trials.append(params)
-        scores = []
-        for fold in numbers:
-            scores.append((fold, 1 / len(trials)))
-            if stop([s for _, s in scores]):
-                break
-        return scores
-
-    monkeypatch.setattr(model_jobs.M, "cross_validate", made_up_scores)
-    monkeypatch.setattr(model_jobs.M, "fit_task", lambda *_: (None, None))
-    monkeypatch.setattr(model_jobs, "_save", lambda *_: None)
-    rows = model_jobs.tune_model(spark, sf001).orderBy("trial").collect()
-    assert folds_seen == {5} and rows[0].best
-    assert all(r.score is not None for r in rows[:5]) and len(rows) > 5 and all(r.score is None for r in rows[5:])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ordersight.functions import constants as K
 from ordersight.operators.features import consolidate_cause
 from ordersight.operators.metrics import class_report, roc_auc
-from ordersight.operators.preprocess import DelayPreprocessor
+from ordersight.operators.preprocess import DelayPreprocessor, DelayPreprocessorModel
 
 TASKS = ("is_delayed", "delay_minutes", "delay_category", "delay_root_cause")
 DEFAULT_FOREST = {"numTrees": 30, "maxDepth": 6, "subsamplingRate": 0.8,
@@ -85,9 +85,10 @@ def class_indexer(labels: list[str]) -> StringIndexerModel:
                                           handleInvalid="keep")
 
 
-def build_pipeline(task: str, labels: list[str] | None = None,
-                   params: dict | None = None, seed: int = 42) -> Pipeline:
-    stages = [DelayPreprocessor(outputCol="features")]
+def build_pipeline(task: str, labels: list[str] | None = None, params: dict | None = None,
+                   seed: int = 42, preprocessor: DelayPreprocessorModel | None = None) -> Pipeline:
+    """Preprocessing, fitted with the model unless a fitted one is given, and the task's learner."""
+    stages = [preprocessor or DelayPreprocessor(outputCol="features")]
     if labels:
         stages.append(class_indexer(labels))
     return Pipeline(stages=[*stages, estimator(task, params, seed)])
@@ -103,8 +104,13 @@ def labelled_rows(train: DataFrame, task: str) -> tuple[DataFrame, list[str] | N
     return balanced_weights(rows), class_labels(rows, task)
 
 
+def fit_preprocessor(train: DataFrame, partitions: int = 32) -> DelayPreprocessorModel:
+    """Fill values and scaling from all training rows, for models that share one matrix."""
+    return DelayPreprocessor(outputCol="features").fit(laid_out(train, partitions))
+
+
 def fit_task(train: DataFrame, task: str, params: dict | None = None,
-             pipeline: Pipeline | None = None,
+             preprocessor: DelayPreprocessorModel | None = None,
              partitions: int = 32) -> tuple[PipelineModel, list[str] | None]:
     """Fit a task's pipeline on the training rows; returns it with its classes, if any.
 
@@ -113,7 +119,7 @@ def fit_task(train: DataFrame, task: str, params: dict | None = None,
     stored. Raise it with the size of the history.
     """
     rows, labels = labelled_rows(train, task)
-    pipe = pipeline or build_pipeline(task, labels, params)
+    pipe = build_pipeline(task, labels, params, preprocessor=preprocessor)
     return pipe.fit(laid_out(rows, partitions)), labels
 
 

@@ -1,4 +1,4 @@
-"""Jobs preparing model inputs, training and evaluating the delay models, and scoring orders.
+"""Jobs preparing model inputs, and training and evaluating the delay models.
 
 The training frame (deduplicated history with parsed times, the time split and
 the expanding machine delay) is written once to the run folder and read back,
@@ -10,25 +10,20 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.functions import constants as K
 from ordersight.operators import explain as X
 from ordersight.operators import history_windows as W
-from ordersight.operators import machine_windows as MW
 from ordersight.operators import metrics as E
 from ordersight.operators import model_search as MS
 from ordersight.operators import models as M
 from ordersight.operators import preprocess as PP
-from ordersight.operators.operations import operator_concurrency
-from ordersight.plans import params
 from ordersight.session import run_folder
+from ordersight.sources import releases
 from ordersight.sources.tables import Tables, dated_history, write_parquet
 
-MODEL_VERSION = "ordersight-1"
-
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the run folder and read it back (durable, lineage cut)."""
@@ -133,7 +128,7 @@ def train_delay_regressor(spark, tables_dir):
 
 def _multiclass(spark, tables_dir, task: str, name: str, out_col: str):
     frame = model_frame(spark, tables_dir)
-    model, labels = M.fit_task(_train(frame), task)
+    model, labels = train_all(frame, [task])[task]
     _save(model, spark, name)
     scored = M.score_task(model, M.task_rows(_held_out(frame), task), task, labels)
     return scored.select("order_id", "split", F.col("predicted_class").alias(out_col),
@@ -204,7 +199,9 @@ SCORING_TASKS = ("is_delayed", "delay_minutes", "delay_root_cause")
 
 
 def train_all(frame: DataFrame, tasks=M.TASKS) -> dict:
-    return {task: M.fit_task(_train(frame), task) for task in tasks}
+    """A fitted pipeline and its classes for each task, all on the same model matrix."""
+    shared = M.fit_preprocessor(_train(frame))
+    return {task: M.fit_task(_train(frame), task, preprocessor=shared) for task in tasks}
 
 
 GATES = {"is_delayed": ("auc", 0.75), "delay_minutes": ("log_r2", 0.0),
@@ -238,15 +235,27 @@ def evaluate_models(frame: DataFrame, models: dict) -> list[tuple]:
 
 
 def model_training_run(spark, tables_dir):
-    """Fit the four models, check validation gates, and save each pipeline."""
+    """Fit the four models, check validation gates, save each pipeline, and release them for scoring."""
     frame = model_frame(spark, tables_dir)
     models = train_all(frame)
-    paths = {task: _save(m, spark, f"model_{task}") for task, (m, _) in models.items()}
+    paths = release_models(spark, tables_dir, frame, models)
     rows = [(t, metric, v, g, p, paths[t]) for t, metric, v, g, p in evaluate_models(frame, models)]
     return spark.createDataFrame(rows, "task string, metric string, value double, gate double, "
                                        "passed boolean, model_path string")
 
 
+def release_models(spark, tables_dir, frame: DataFrame, models: dict) -> dict[str, str]:
+    """Save fitted models with the binary model's background means as the version in service; returns the paths."""
+    paths = {task: _save(m, spark, f"model_{task}") for task, (m, _) in models.items()}
+    background = frame.join(W.background_sample(frame), "order_id", "left_semi")
+    means = X.background_means(models["is_delayed"][0], background)
+    paths["background_means"] = os.path.join(run_folder(spark, "background_means"), "table")
+    write_parquet(spark.createDataFrame(list(zip(K.MODEL_MATRIX, means)), "feature string, mean double"),
+                  paths["background_means"])
+    releases.release(spark, tables_dir, paths)
+    return paths
+
+
 # ---------------------------------------------------------------- explanation
 
 def feature_attributions(spark, tables_dir):
@@ -266,116 +275,3 @@ def risk_narratives(spark, tables_dir):
 
 def global_importance(spark, tables_dir):
     return X.global_importance(Tables(spark, tables_dir).raw("delay_predictions"))
-
-
-# ---------------------------------------------------------------- scoring
-
-def save_background_means(spark: SparkSession, model: PipelineModel, frame: DataFrame) -> str:
-    """Write the binary model's background means (one row per model-matrix column).
-
-    Attributions of a saved model are taken against the background it was
-    trained with, so scoring later needs neither the history nor the sample.
-    """
-    background = frame.join(W.background_sample(frame), "order_id", "left_semi")
-    means = X.background_means(model, background)
-    path = os.path.join(run_folder(spark, "background_means"), "table")
-    write_parquet(spark.createDataFrame(list(zip(K.MODEL_MATRIX, means)),
-                                        "feature string, mean double"), path)
-    return path
-
-
-def load_background_means(spark: SparkSession, path: str) -> list[float]:
-    stored = {r["feature"]: r["mean"] for r in spark.read.parquet(path).collect()}
-    return [stored[f] for f in K.MODEL_MATRIX]
-
-
-def score_orders(models: dict, serving: DataFrame, means: list[float]) -> DataFrame:
-    """Probability, minutes, cause, tier, ranked factors and narrative per order.
-
-    The three pipelines run one after another over the same rows. Each one
-    rewrites its input columns in place, so the raw inputs travel in a struct
-    and are restored before the next pipeline; scoring stays one narrow stage
-    without joins.
-    """
-    key = "production_order_id"
-    bin_model, _ = models["is_delayed"]
-    coefs, _ = X.linear_coefficients(bin_model)
-    contrib = X.array_contributions(coefs, means, F.col("_m"))
-    entries = F.array(*[F.struct(
-        F.lit(f).alias("feature"), contrib[f].alias("contribution"),
-        (F.col(f"_raw.{f}").cast("double") if f in K.FEATURES else F.lit(None).cast("double"))
-        .alias("value")) for f in K.MODEL_MATRIX])
-    raw = F.struct(*[F.col(f) for f in K.FEATURES]).alias("_raw")
-    risks, mitigators = X.ranked_factors(F.col("_e"))
-    p1 = vector_to_array("probability")[1]
-    # The matrix array and the entry array are each built once in their own
-    # projection; ranking then reads the column instead of repeating them.
-    rows = bin_model.transform(serving.select(key, *K.FEATURES, raw)).select(
-        key, "_raw", F.least(F.greatest(p1, F.lit(0.0)), F.lit(1.0)).alias("delay_probability"),
-        vector_to_array("features").alias("_m"))
-    rows = rows.select(key, "_raw", "delay_probability", entries.alias("_e")).select(
-        key, "_raw", "delay_probability", X.factor_structs(risks).alias("top_risk_factors"),
-        X.factor_structs(mitigators).alias("mitigating_factors"))
-    done = ["delay_probability", "top_risk_factors", "mitigating_factors"]
-
-    def restored(df: DataFrame) -> DataFrame:
-        return df.select(key, *[F.col(f"_raw.{f}").alias(f) for f in K.FEATURES], "_raw", *done)
-
-    reg_model, _ = models["delay_minutes"]
-    rows = M.score_task(reg_model, restored(rows), "delay_minutes").select(
-        key, "_raw", *done, F.col("predicted_minutes").alias("delay_minutes_estimate"))
-    done.append("delay_minutes_estimate")
-    cause_model, labels = models["delay_root_cause"]
-    out = M.score_task(cause_model, restored(rows), "delay_root_cause", labels).select(
-        key, *done, F.coalesce("predicted_class", F.lit("unknown")).alias("root_cause"))
-    p = F.col("delay_probability")
-    tier = F.when(p >= K.CONFIDENCE_HIGH, "high").when(p >= K.CONFIDENCE_MEDIUM, "medium") \
-        .otherwise("low")
-    out = out.withColumn("confidence", tier)
-    return out.select(key, "delay_probability", "delay_minutes_estimate", "root_cause",
-                      "confidence", "top_risk_factors", "mitigating_factors",
-                      X.narrative(F.col("confidence"), p, F.col("top_risk_factors"),
-                                  F.col("mitigating_factors"), F.col("root_cause"),
-                                  F.col("delay_minutes_estimate")).alias("narrative"))
-
-
-def batch_order_scoring(spark, tables_dir, model_paths: dict | None = None):
-    """Score every active order and append the results to a prediction log.
-
-    ``model_paths`` maps each scoring task to a saved pipeline and
-    ``background_means`` to the saved means of the binary model's background;
-    without it the models are trained on the history first (and saved with
-    their means), then loaded back for scoring.
-    """
-    t = Tables(spark, tables_dir)
-    if model_paths is None:
-        frame = model_frame(spark, tables_dir)
-        fitted = train_all(frame, SCORING_TASKS)
-        model_paths = {task: _save(m, spark, f"model_{task}") for task, (m, _) in fitted.items()}
-        model_paths["background_means"] = save_background_means(
-            spark, fitted["is_delayed"][0], frame)
-    models = {task: PipelineModel.load(model_paths[task]) for task in SCORING_TASKS}
-    if "background_means" in model_paths:
-        means = load_background_means(spark, model_paths["background_means"])
-    else:
-        frame = model_frame(spark, tables_dir)
-        means = X.background_means(models["is_delayed"], frame.join(
-            W.background_sample(frame), "order_id", "left_semi"))
-    cause_labels = list(models["delay_root_cause"].stages[1].labels)
-    scoring = {task: (m, cause_labels if task == "delay_root_cause" else None)
-               for task, m in models.items()}
-    orders = t.raw("production_orders")
-    active = orders.filter(F.col("status").isin(*K.ACTIVE_STATUSES))
-    serving = materialize(spark, MW.serving_features(
-        active, t.raw("products"), t.raw("machines"), t.raw("operators"),
-        t.raw("machine_utilization_logs"), operator_concurrency(orders)), "serving_features")
-    scored = score_orders(scoring, serving, means)
-    scored_at = params.latest_time(orders, "updated_at")
-    log = scored.select(F.expr("uuid()").alias("id"), "*",
-                        F.lit(MODEL_VERSION).alias("model_version"),
-                        F.lit(scored_at).cast("timestamp").alias("created_at"))
-    path = os.path.join(run_folder(spark, "prediction_log"), "table")
-    write_parquet(log, path)
-    return spark.read.parquet(path).select(
-        "production_order_id", "delay_probability", "delay_minutes_estimate", "root_cause",
-        "confidence", "top_risk_factors", "mitigating_factors", "narrative")

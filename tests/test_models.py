@@ -107,26 +107,3 @@ def test_preprocessed_matrix_has_no_gaps(spark, sf001):
     bad = long.filter(F.col("value").isNull() | F.isnan("value")).count()
     per_order = long.groupBy("order_id").count().agg(F.min("count"), F.max("count")).first()
     assert bad == 0 and tuple(per_order) == (44, 44)
-
-
-def test_batch_scoring_with_saved_means_matches_recomputed(spark, sf001, frame, tmp_path):
-    fitted = mj.train_all(frame, mj.SCORING_TASKS)
-    paths = {}
-    for task, (model, _) in fitted.items():
-        paths[task] = os.path.join(str(tmp_path), task)
-        model.write().save(paths[task])
-    means = mj.save_background_means(spark, fitted["is_delayed"][0], frame)
-    stored = mj.batch_order_scoring(spark, sf001, {**paths, "background_means": means})
-    recomputed = mj.batch_order_scoring(spark, sf001, paths)
-    a = {r["production_order_id"]: r for r in stored.collect()}
-    b = {r["production_order_id"]: r for r in recomputed.collect()}
-    active = spark.read.parquet(os.path.join(sf001, "production_orders.parquet")) \
-        .filter(F.col("status").isin(*K.ACTIVE_STATUSES)).select("id").distinct().count()
-    assert len(a) == len(b) == active > 0
-    for key, row in a.items():
-        other = b[key]
-        assert row["delay_probability"] == pytest.approx(other["delay_probability"], abs=1e-12)
-        assert row["root_cause"] == other["root_cause"]
-        assert row["narrative"] == other["narrative"]
-        assert [f["feature_name"] for f in row["top_risk_factors"]] == \
-            [f["feature_name"] for f in other["top_risk_factors"]]

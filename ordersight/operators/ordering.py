@@ -110,6 +110,26 @@ def prefix_at_probes(events: DataFrame, probes: DataFrame, keys: list[str],
     return joined.select(*keys, *order, *payload, *outs)
 
 
+def cumulative_counts(counts: DataFrame, groups: list[str], value: str, count: str,
+                      buckets: int = 64, accuracy: int = 1000) -> DataFrame:
+    """Per (groups, value): ``up_to``, the rows with at most this value, and ``total``, all rows.
+
+    ``counts`` has one row per distinct value. Approximate quantiles cut each group into ranges;
+    running sums inside a range and the totals of the ranges before it give exact counts without
+    gathering a group.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = counts.groupBy(*groups).agg(
+        F.array_distinct(F.percentile_approx(value, probs, accuracy)).alias("_edges"), F.sum(count).alias("total"))
+    keyed = counts.join(edges, groups).withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
+    inside = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = keyed.groupBy(*groups, "_b").agg(F.sum(count).alias("_t")) \
+        .select(*groups, "_b", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_o"))
+    return keyed.withColumn("_r", F.sum(count).over(inside)).join(offsets, [*groups, "_b"]) \
+        .select(*groups, value, count, (F.col("_r") + F.col("_o")).alias("up_to"), "total")
+
+
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, quantiles: list[float],
                       buckets: int = 64, accuracy: int = 1000,
                       max_buffer: int = 1_000_000) -> DataFrame:

@@ -20,6 +20,7 @@ from ordersight.operators import metrics as E
 from ordersight.operators import model_search as MS
 from ordersight.operators import models as M
 from ordersight.operators import preprocess as PP
+from ordersight.operators.tree_explain import tree_attributions
 from ordersight.session import run_folder
 from ordersight.sources import releases
 from ordersight.sources.tables import Tables, dated_history, write_parquet
@@ -265,6 +266,15 @@ def feature_attributions(spark, tables_dir):
     return X.feature_attributions(model, _held_out(frame), background)
 
 
+def boosted_attributions(spark, tables_dir, seed: int = 42):
+    """As ``feature_attributions``, for boosted trees: what moves each held-out order's log-odds of a delay."""
+    frame = model_frame(spark, tables_dir)
+    whole = _whole(spark, frame, "is_delayed")
+    model = PipelineModel(stages=[whole.preprocessor, MS.delay_flag_models(seed)["boosted_trees"].fit(whole.train)])
+    background = frame.join(W.background_sample(frame), "order_id", "left_semi")
+    return tree_attributions(model, _held_out(frame), background)
+
+
 def top_factors(spark, tables_dir):
     return X.top_factors(Tables(spark, tables_dir).raw("delay_predictions"))
 

@@ -111,6 +111,13 @@ SHIFT_CODES = {"morning": 0, "afternoon": 1, "night": 2}
 SEVERITY_CODES = {s: i for i, s in enumerate(SEVERITIES)}
 CAUSE_CODES = {c: i for i, c in enumerate(ROOT_CAUSES)}
 
+# Values of optional fields that an incoming order leaves out.
+ORDER_DEFAULTS = {
+    "is_expedited": False, "release_lag_hours": 0.0, "schedule_revision_count": 0,
+    "material_availability_at_release": True, "component_shortage_count": 0,
+    "changeover_required": False, "changeover_complexity_score": 0.0,
+}
+
 # Planning buffer: planned window = estimate x buffer, by priority.
 PRIORITY_BUFFER = {"critical": 1.15, "high": 1.50, "normal": 1.80, "low": 2.50}
 DEFAULT_BUFFER = 1.80

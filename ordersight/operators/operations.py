@@ -299,9 +299,10 @@ def open_recommendations(recommendations: DataFrame, status: str = "open",
 def recent_executions(executions: DataFrame, limit: int = 50) -> DataFrame:
     """Newest workflow run records; the limit is clamped to [1, 500]."""
     limit = max(1, min(500, int(limit)))
-    order = [F.col("started_at").desc(), F.col("execution_id").asc()]
+    order = [F.col("started_at").desc(), F.col("id").asc()]
     top = executions.orderBy(*order).limit(limit)
-    return _number_small(top, order)
+    return _number_small(top, order).select("rank", "id", "workflow_name", "trigger_type", "status", "started_at",
+                                            "completed_at", "error_message")
 
 
 # ---------------------------------------------------------------- daily boards
@@ -667,3 +668,8 @@ SELECT days.day, coalesce(scanned, 0) AS scanned, coalesce(failed, 0) AS failed,
          AS digest_text
 FROM days LEFT JOIN g ON g.day = days.day
 """
+
+RECENT_EXECUTIONS_SQL = """
+SELECT row_number() OVER (ORDER BY started_at DESC, id) AS rank, id, workflow_name, trigger_type, status, started_at, completed_at, error_message
+FROM workflow_runs ORDER BY rank LIMIT 50
+"""

@@ -182,7 +182,16 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: str) -> tuple[Dat
 # ---------------------------------------------------------------- intake
 
 def check_orders(orders: DataFrame) -> DataFrame:
-    """Incoming orders with all columns, ``accepted`` and ``reasons``; accepted ones start pending."""
+    """Incoming orders with all columns, ``accepted`` and ``reasons``; accepted ones start pending.
+
+    Optional fields that are missing or null get their defaults, and a missing priority is normal;
+    a priority that is there but null is refused.
+    """
+    defaults = {c: F.coalesce(c, F.lit(v).cast(orders.schema[c].dataType)) if c in orders.columns else F.lit(v)
+                for c, v in K.ORDER_DEFAULTS.items()}
+    if "priority" not in orders.columns:
+        defaults["priority"] = F.lit("normal")
+    orders = orders.withColumns(defaults)
     rules = [("order_number", F.col("order_number").isNull() | (F.length("order_number") > 50)),
              ("quantity", F.coalesce(F.col("quantity") <= 0, F.lit(True))),
              ("estimated_total_hours", F.coalesce(F.col("estimated_total_hours") <= 0, F.lit(True))),

@@ -17,7 +17,6 @@ from ordersight.operators import operations as Q
 from ordersight.plans import params
 from ordersight.session import run_folder
 from ordersight.sources.tables import Tables
-from ordersight.streaming.alerts import alert_audit_rows
 
 
 def order_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,12 +97,8 @@ def open_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run records of the alert workflow: one per prediction it received."""
-    preds = Tables(spark, tables_dir).raw("delay_predictions")
-    runs = alert_audit_rows(preds).select(
-        F.col("prediction_id").alias("execution_id"), "workflow_name", "trigger_type", "status",
-        F.col("received_at").alias("started_at"), "alert_triggered")
-    return Q.recent_executions(runs)
+    """The newest run records of the automation workflows."""
+    return Q.recent_executions(Tables(spark, tables_dir).raw("workflow_runs"))
 
 
 def risk_board(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ordersight.operators import history_windows as W
 from ordersight.operators import tables as S
 from ordersight.plans import params
-from ordersight.session import run_folder
-from ordersight.sources.tables import Tables, write_parquet
+from ordersight.session import ensure_utc, run_folder
+from ordersight.sources.tables import (Tables, distinct_rows, history_schema, parse_history, table_path,
+                                       write_parquet)
 
 
 def _write_json(spark: SparkSession, doc: dict, path: str) -> None:
@@ -30,11 +31,13 @@ def read_order_history(spark, tables_dir):
     return S.read_order_history(Tables(spark, tables_dir).raw("order_history"))
 
 
-def training_dataset_build(spark, tables_dir):
+def training_dataset_build(spark, tables_dir, out_dir: str | None = None):
     """Quarantine unparseable rows, drop repeats, split in time, write splits and a summary."""
-    t = Tables(spark, tables_dir)
-    out = run_folder(spark, "training_dataset")
-    accepted, bad = S.quarantine(t.history())
+    ensure_utc(spark)
+    out = out_dir or run_folder(spark, "training_dataset")
+    # The declared schema is binding: a file with other types fails here, not in a model.
+    raw = spark.read.schema(history_schema()).parquet(table_path(tables_dir, "order_history"))
+    accepted, bad = S.quarantine(parse_history(distinct_rows(raw, "order_history")))
     write_parquet(bad, os.path.join(out, "quarantine"))
     split = W.temporal_split(accepted)
     table = os.path.join(out, "accepted")
@@ -118,7 +121,7 @@ def order_intake(spark, tables_dir):
     orders = Tables(spark, tables_dir).raw("production_orders")
     checked = S.check_orders(orders)
     out = run_folder(spark, "order_intake")
-    write_parquet(checked.filter("accepted").select(*orders.columns), os.path.join(out, "orders"))
+    write_parquet(checked.filter("accepted").drop("accepted", "reasons"), os.path.join(out, "orders"))
     write_parquet(checked.filter(~F.col("accepted")), os.path.join(out, "rejected"))
     return S.order_intake(orders)
 

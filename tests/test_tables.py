@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ordersight.operators import tables as S
+from ordersight.plans import table_jobs as tj
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -105,3 +108,28 @@ def test_chat_append_twice_adds_nothing(spark):
     assert second.count() == 0
     sessions = S.upsert_sessions(sessions, second)
     assert dict(sessions.select("session_token", "message_count").collect()) == {"s1": 2, "s2": 1}
+
+
+def test_incoming_orders_get_defaults(spark):
+    rows = [("A", 1, 1.0, 1.0, None), ("B", 1, 1.0, 1.0, True)]
+    df = spark.createDataFrame(rows, "order_number string, quantity long, estimated_total_hours double, "
+                                     "planned_lead_time_hours double, is_expedited boolean")
+    got = S.check_orders(df).orderBy("order_number").collect()
+    assert [(r["accepted"], r["is_expedited"], r["priority"]) for r in got] == [(True, False, "normal"), (True, True, "normal")]
+    assert (got[0]["material_availability_at_release"], got[0]["component_shortage_count"]) == (True, 0)
+
+
+def test_training_dataset_is_split_and_written_whole(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "dataset")
+    rows = tj.training_dataset_build(spark, odd_dir, out).collect()
+    raw = spark.read.parquet(f"{odd_dir}/order_history.parquet")
+    written, bad = spark.read.parquet(f"{out}/accepted"), spark.read.parquet(f"{out}/quarantine")
+    assert len(rows) + bad.count() == raw.select("order_id").distinct().count()
+    assert written.count() == len(rows) == len({r["order_id"] for r in rows}) and bad.filter("reason = ''").count() == 0
+    ends = {s: [r["planned_start"] for r in rows if r["split"] == s] for s in ("train", "validation", "test")}
+    assert max(ends["train"]) <= min(ends["validation"]) and max(ends["validation"]) <= min(ends["test"])
+    assert len(ends["train"]) == round(0.71 * len(rows)) and len(ends["validation"]) == round(0.18 * len(rows))
+    other = raw.withColumn("quantity", raw["quantity"].cast("string"))
+    other.write.parquet(str(tmp_path / "order_history.parquet"))
+    with pytest.raises(Exception, match="quantity"):
+        tj.training_dataset_build(spark, str(tmp_path), str(tmp_path / "refused"))

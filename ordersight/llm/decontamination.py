@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from ordersight.llm.columns import apart_from
+
 #: Edits allowed, as a share of the item's characters.
 EDIT_SHARE = 0.05
 #: Items are searched in blocks of about so many bytes, which bounds what a task holds.
@@ -56,6 +58,11 @@ def closest(item: str, text: str) -> tuple[int, int]:
     return best, where
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a match doesn't begin or end inside a word; scripts without spaces have no such edges."""
+    return not any(0 < at < len(text) and all(x.isalnum() and x < "\u2e80" for x in text[at - 1:at + 1]) for at in (start, end))
+
+
 class ItemSearch:
     """Finds the items of a block in normalised texts."""
 
@@ -80,9 +87,11 @@ class ItemSearch:
                 start, item, edits = last + 1 - length - place, self.items[i], self.edits[i]
                 if i in found and not found[i][0]:
                     continue
-                if start >= 0 and text.startswith(item, start):
+                if start >= 0 and text.startswith(item, start) and (edits or stands_alone(text, start, start + len(item))):
                     found[i] = 0, start + len(item)
                     continue
+                if not edits:
+                    continue
                 # The window searched last holds every match that this hit could belong to.
                 if i in searched and searched[i] <= start <= searched[i] + 2 * edits:
                     continue
@@ -140,5 +149,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edit_share: float
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """The documents that hold no benchmark item; all columns stay as they are."""
-    return with_matches(docs, benchmark, edit_share).filter(F.size("_matches") == 0).select(*docs.columns)
+    """The documents that hold no benchmark item; all columns stay as they are.
+
+    Documents without a text stay, as do repeated rows. Without benchmark items all documents stay.
+    """
+    return apart_from(docs, ["text"], lambda rows: with_matches(rows, benchmark, edit_share)
+                      .filter(F.size("_matches") == 0).drop("_matches"))

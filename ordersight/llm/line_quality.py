@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.llm.columns import apart_from
 from ordersight.llm.text import SPACE, hash_spans, mix, per_document, slices, text_bytes, words
 
 MIN_WORDS = 50
@@ -148,8 +149,14 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents worth keeping, with bad lines gone from ``text`` and ``n_chars`` to match."""
-    kept = with_quality(docs).filter("_quality.kept").withColumn("text", F.col("_quality.cleaned"))
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    """The documents worth keeping, with bad lines gone from ``text`` and ``n_chars`` to match.
+
+    Null and empty texts go. Repeated rows are judged alike; other columns are kept, whatever their names.
+    """
+    def clean(rows: DataFrame) -> DataFrame:
+        kept = with_quality(rows).filter("_quality.kept").withColumn("text", F.col("_quality.cleaned"))
+        if "n_chars" in rows.columns:
+            kept = kept.withColumn("n_chars", F.length("text").cast(rows.schema["n_chars"].dataType))
+        return kept.select(*rows.columns)
+
+    return apart_from(docs, ["text", "n_chars"], clean)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from ordersight.llm.columns import apart_from
 from ordersight.llm.components import connected_components
 from ordersight.llm.saved import saved
 from ordersight.llm.text import SPACE, slices, words
@@ -169,7 +170,10 @@ def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFram
     All columns stay as they are. Rows with a null ``doc_id`` stay only if their group has no
     other; of rows that tie, repeated ones included, one stays.
     """
-    marked = saved(with_fingerprint(docs, size).withColumn("_row", F.monotonically_increasing_id()), "marked_documents")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    kept = _best_of_classes(marked, order)[1].select(F.col("best._row").alias("_row"))
-    return marked.join(kept, "_row", "left_semi").select(*docs.columns)
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        marked = saved(with_fingerprint(rows, size).withColumn("_row", F.monotonically_increasing_id()), "marked_documents")
+        order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+        kept = _best_of_classes(marked, order)[1].select(F.col("best._row").alias("_row"))
+        return marked.join(kept, "_row", "left_semi").select(*rows.columns)
+
+    return apart_from(docs, ["doc_id", "text"], one_of_each)

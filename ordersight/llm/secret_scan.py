@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.llm.columns import apart_from
 from ordersight.llm.saved import saved
 
 MIN_LENGTH = 12
@@ -164,7 +165,16 @@ def scan_secrets(docs: DataFrame, path_column: str | None = None, labelled: Data
 
 
 def redact_secrets(docs: DataFrame, path_column: str | None = None, labelled: DataFrame | None = None) -> DataFrame:
-    """All documents, with each secret in ``text`` replaced and ``n_chars`` to match."""
+    """All documents, with each secret in ``text`` replaced and ``n_chars`` to match.
+
+    Null and empty texts stay as they are; repeated rows all change alike. Other columns are kept,
+    whatever their names.
+    """
+    used = ["doc_id", "text", "n_chars", *([path_column] if path_column else [])]
+    return apart_from(docs, used, lambda rows: _redacted(rows, path_column, labelled))
+
+
+def _redacted(docs: DataFrame, path_column: str | None, labelled: DataFrame | None) -> DataFrame:
     found = scan_secrets(docs, path_column, labelled).filter("is_secret")
     # Arrays hold findings of one text only, so the text bounds them.
     everywhere = F.when(F.length("secret") >= MIN_LENGTH, F.col("secret"))

@@ -24,7 +24,8 @@ from ordersight.llm.text import mix, slices
 SIZES = (3, 4, 5, 6)
 TABLE = 1 << 19
 SELECTED = 4096
-#: Features are counted over about this many labelled texts at most, chosen by their hash.
+#: Features are counted over about this many labelled texts at most, chosen by their hash. Toxic
+#: and other texts are chosen apart: up to half of the number is for the rarer kind.
 COUNTED_TEXTS = 100_000
 #: The regression is fitted to about this many of them.
 FIT_TEXTS = 20_000
@@ -68,18 +69,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def _fit(texts: list[np.ndarray], toxic: np.ndarray, scale: np.ndarray, penalty: float = 1e-4,
+def _fit(texts: list[np.ndarray], toxic: np.ndarray, part: np.ndarray, scale: np.ndarray, penalty: float = 1e-4,
          steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression on features ``scale``, by gradient descent with momentum."""
+    """Logistic regression on features ``scale``, by gradient descent with momentum; ``part`` weighs the texts."""
     document = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     feature = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64)
     value = scale[feature]
-    share = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
+    share = np.clip(toxic @ part, 1e-3, 1 - 1e-3)
     weights, intercept = np.zeros(len(scale)), float(np.log(share / (1 - share)))
     pace, slow = np.zeros(len(scale) + 1), np.zeros(len(scale) + 1)
     for step in range(1, steps + 1):
         total = intercept + np.bincount(document, weights[feature] * value, len(texts))
-        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - toxic) / len(texts)
+        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - toxic) * part
         slope = np.append(np.bincount(feature, error[document] * value, len(scale)) + penalty * weights, error.sum())
         pace, slow = 0.9 * pace + 0.1 * slope, 0.99 * slow + 0.01 * slope**2
         change = 0.05 * (pace / (1 - 0.9**step)) / (np.sqrt(slow / (1 - 0.99**step)) + 1e-8)
@@ -87,6 +88,19 @@ def _fit(texts: list[np.ndarray], toxic: np.ndarray, scale: np.ndarray, penalty:
     return weights * scale, intercept
 
 
+def _shares(clean: float, toxic: float, bound: int) -> tuple[float, float]:
+    """Parts of the clean and the toxic texts to learn from, so that a rare kind is kept whole."""
+    few, many = sorted((clean, toxic))
+    kept = min(few, bound / 2)
+    shares = {few: kept / max(few, 1), many: min(1.0, (bound - kept) / max(many, 1))}
+    return shares[clean], shares[toxic]
+
+
+def _chosen(rows: DataFrame, shares: tuple[float, float], *seed: Column) -> DataFrame:
+    part = F.when(F.col("toxic") == 1, round(1_000_000 * shares[1])).otherwise(round(1_000_000 * shares[0]))
+    return rows.filter(F.pmod(F.xxhash64("doc_id", *seed), F.lit(1_000_000)) < part)
+
+
 def train(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0.
 
@@ -94,8 +108,9 @@ def train(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> Tox
     Without labels of both kinds, every text gets the share of toxic ones (a half without any).
     """
     marks = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    part = int(1_000_000 * min(1.0, COUNTED_TEXTS / max(marks.count(), 1)))
-    chosen_marks = marks.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part)
+    sizes = marks.agg(F.count_if(F.col("toxic") != 1), F.count_if(F.col("toxic") == 1)).first()
+    counted = _shares(*sizes, COUNTED_TEXTS)
+    chosen_marks = _chosen(marks, counted)
     known = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen_marks), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -130,13 +145,16 @@ def train(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> Tox
                 own = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.searchsorted(chosen, feature).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([own, part.column("toxic")], ["features", "toxic"])
 
-    share = int(1_000_000 * min(1.0, fit_texts / (n_clean + n_toxic)))
-    sample = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share).select("text", "toxic")
+    fit = _shares(n_clean, n_toxic, fit_texts)
+    sample = _chosen(known, fit, F.lit(1)).select("text", "toxic")
     fitted = sample.mapInArrow(select, "features array<int>, toxic int").toPandas()
     weights = np.zeros(TABLE)
     if not len(fitted):
-        return ToxicityModel(weights, float(np.log(n_toxic / n_clean)))
-    weights[chosen], intercept = _fit(list(fitted["features"]), fitted["toxic"].to_numpy(float), ratio[chosen])
+        return ToxicityModel(weights, float(np.log(n_toxic / n_clean * counted[0] / counted[1])))
+    marked = fitted["toxic"].to_numpy(float)
+    # Each text stands for all those of its kind that were left out.
+    stands_for = np.where(marked == 1, 1 / (fit[1] * counted[1]), 1 / (fit[0] * counted[0]))
+    weights[chosen], intercept = _fit(list(fitted["features"]), marked, stands_for / stands_for.sum(), ratio[chosen])
     return ToxicityModel(weights, intercept)
 
 

@@ -134,7 +134,7 @@ CAUSE_FLAG_ORDER = ["material_unavailability", "machine_breakdown", "planning_sc
                     "setup_overrun", "quality_failure_rework"]
 
 
-def cause_flags(df: DataFrame) -> Column:
+def cause_flags() -> Column:
     """Raised cause flags, in fixed order."""
     conds = [
         F.col("material_availability_at_release") == 0,
@@ -155,7 +155,7 @@ def root_cause_column(flags: Column) -> Column:
 
 
 def root_cause_labels(history: DataFrame) -> DataFrame:
-    flags = cause_flags(history)
+    flags = cause_flags()
     rows = history.select("order_id", "is_delayed", flags.cast("array<string>").alias("flags"))
     return rows.select("order_id", "flags", root_cause_column(F.col("flags")).alias("root_cause"))
 

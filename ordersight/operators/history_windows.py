@@ -28,6 +28,10 @@ RATE_KINDS = [
 ]
 MIN_HISTORY = 3
 
+# History columns that the windows below read.
+WINDOW_INPUTS = ["order_id", TS, "product_id", "machine_id", "operator_id", "shift_type", "is_delayed",
+                 "first_pass_pass", "setup_ratio", "delay_minutes"]
+
 
 def _key(cols: list[str]) -> Column:
     """One string key; null when any part is null."""

@@ -226,6 +226,11 @@ def operator_concurrency(orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- dashboards
 
+def _of_orders(predictions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Only the predictions of these orders, so that the rest of the log isn't aggregated."""
+    return predictions.join(orders.select(F.col("id").alias("production_order_id")), "production_order_id", "left_semi")
+
+
 def _per_order_predictions(predictions: DataFrame) -> DataFrame:
     """Per order: sum and count of minute estimates and the count of high-risk scores.
 
@@ -253,9 +258,8 @@ def shift_summary(orders: DataFrame, predictions: DataFrame, day) -> DataFrame:
     counts = day_orders.agg(
         F.count(F.lit(1)).alias("total"),
         *[F.count_if(F.col("status") == s).alias(s) for s in K.ORDER_STATUSES])
-    delayed_ids = day_orders.filter(F.col("status") == "delayed").select(
-        F.col("id").alias("production_order_id"))
-    mean = _mean_estimate(_per_order_predictions(predictions), delayed_ids)
+    of_delayed = _of_orders(predictions, day_orders.filter(F.col("status") == "delayed"))
+    mean = of_delayed.agg(F.avg("delay_minutes_estimate").alias("_m"))
     return counts.crossJoin(F.broadcast(mean)).select(
         "total", *K.ORDER_STATUSES,
         F.round(zero_div(F.col("completed"), F.col("total")), 3).alias("on_time_rate"),
@@ -309,7 +313,7 @@ def recent_executions(executions: DataFrame, limit: int = 50) -> DataFrame:
 
 def _day_with_newest(orders: DataFrame, predictions: DataFrame, day_filter: DataFrame,
                      cols: list[str]) -> DataFrame:
-    newest = newest_prediction(predictions, cols)
+    newest = newest_prediction(_of_orders(predictions, day_filter), cols)
     return day_filter.join(newest.withColumnRenamed("production_order_id", "_poid")
                            .withColumnRenamed("id", "prediction_id"),
                            day_filter["id"] == F.col("_poid"), "left")

@@ -22,11 +22,12 @@ _BUCKET = "_bucket"
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-    out = left.join(right, cond, "left")
-    for c in cols:
-        out = out.drop(right[c])
-    return out
+    """Left join on equal ``cols``, nulls included; without ``cols``, ``right`` is one row for all."""
+    if not cols:
+        return left.crossJoin(F.broadcast(right))
+    names = {c: f"_right_{c}" for c in cols}
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()])
+    return left.join(right.withColumnsRenamed(names), same, "left").drop(*names.values())
 
 
 def global_row_number(df: DataFrame, bucket_cols: list[str], order_cols: list[Column],
@@ -121,72 +122,38 @@ def cumulative_counts(counts: DataFrame, groups: list[str], value: str, count: s
     probs = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*groups).agg(
         F.array_distinct(F.percentile_approx(value, probs, accuracy)).alias("_edges"), F.sum(count).alias("total"))
-    keyed = counts.join(edges, groups).withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
+    keyed = _null_safe_join(counts, edges, groups) \
+        .withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
     inside = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = keyed.groupBy(*groups, "_b").agg(F.sum(count).alias("_t")) \
         .select(*groups, "_b", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_o"))
-    return keyed.withColumn("_r", F.sum(count).over(inside)).join(offsets, [*groups, "_b"]) \
+    return _null_safe_join(keyed.withColumn("_r", F.sum(count).over(inside)), offsets, [*groups, "_b"]) \
         .select(*groups, value, count, (F.col("_r") + F.col("_o")).alias("up_to"), "total")
 
 
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, quantiles: list[float],
-                      buckets: int = 64, accuracy: int = 1000,
-                      max_buffer: int = 1_000_000) -> DataFrame:
+                      buckets: int = 64, accuracy: int = 1000) -> DataFrame:
     """Exact percentiles with linear interpolation at rank (n - 1) q, per group.
 
-    Values first collapse to (value, count) pairs. One small aggregate checks the
-    largest number of distinct values in a group: up to ``max_buffer`` Spark's
-    frequency-weighted ``percentile`` holds them in one buffer per group; beyond
-    that no group is gathered in one place: approximate quantiles of the
-    distinct values cut each group into about ``buckets`` value ranges, exact
-    cumulative counts come from per-bucket running sums plus bucket offsets, and
-    each target rank is found by a range match. Returns (groups..., q,
-    percentile, n); nulls are ignored and a group without values gives no rows.
+    Values first collapse to (value, count) pairs, whose cumulative counts tell which ranks each
+    value holds. The two values around a target rank are then picked by an aggregate, so no
+    group is ever gathered in one place, whatever its size. Returns (groups..., q, percentile,
+    n); nulls are ignored and a group without values gives no rows.
     """
     rows = df.filter(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    freq = rows.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    widest = freq.groupBy(*groups).count().agg(F.max("count")).first()[0]
-    if widest is not None and widest <= max_buffer:
-        out = freq.groupBy(*groups).agg(
-            F.percentile("_v", F.array(*[F.lit(q) for q in quantiles]), F.col("_c")).alias("_p"),
-            F.sum("_c").alias("n"))
-        return out.select(*groups, F.posexplode("_p").alias("_i", "percentile"), "n").select(
-            *groups, F.element_at(F.array(*[F.lit(q) for q in quantiles]), F.col("_i") + 1)
-            .alias("q"), "percentile", "n")
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = freq.groupBy(*groups).agg(
-        F.array_distinct(F.percentile_approx("_v", probs, accuracy)).alias("_edges"),
-        F.sum("_c").alias("_n"))
-    keyed = freq.join(edges, groups, "left") if groups else freq.crossJoin(F.broadcast(edges))
-    keyed = keyed.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_v")))) \
-        .drop("_edges")
-    within = Window.partitionBy(*groups, "_b").orderBy("_v") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = keyed.withColumn("_r", F.sum("_c").over(within))
-    totals = keyed.groupBy(*groups, "_b").agg(F.sum("_c").alias("_t"))
-    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_b", F.coalesce(F.sum("_t").over(before), F.lit(0))
-                            .alias("_o"))
-    cum = _null_safe_join(running, offsets, groups + ["_b"]) \
-        .withColumn("_incl", F.col("_r") + F.col("_o")) \
-        .withColumn("_excl", F.col("_incl") - F.col("_c"))
-    targets = edges.select(*groups, "_n", F.explode(F.array(*[F.lit(q) for q in quantiles])).alias("q"))
-    targets = targets.withColumn("_pos", (F.col("_n") - 1) * F.col("q")) \
-        .withColumn("_lo", F.floor("_pos").cast("long")).withColumn("_hi", F.ceil("_pos").cast("long"))
-    ranks = targets.select(*groups, "q", "_pos", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("_lo").alias("k")),
-        F.struct(F.lit(1).alias("side"), F.col("_hi").alias("k")))).alias("t"))
-    cond = [cum["_excl"] <= ranks["t.k"], ranks["t.k"] < cum["_incl"]]
-    for g in groups:
-        cond.append(cum[g].eqNullSafe(ranks[g]))
-    hit = ranks.join(cum.select(*groups, "_v", "_excl", "_incl"), cond) \
-        .select(*[ranks[g] for g in groups], "q", "_pos", "t.side", "t.k", "_v")
-    picked = hit.groupBy(*groups, "q", "_pos").agg(
-        F.max(F.when(F.col("side") == 0, F.struct("k", "_v"))).alias("lo"),
-        F.max(F.when(F.col("side") == 1, F.struct("k", "_v"))).alias("hi"))
-    frac = F.col("_pos") - F.col("lo.k")
-    out = picked.select(*groups, "q", (F.col("lo._v") + frac * (F.col("hi._v") - F.col("lo._v")))
-                        .alias("percentile"))
-    sizes = edges.select(*groups, F.col("_n").alias("n"))
-    return out.join(sizes, groups, "left") if groups else out.crossJoin(F.broadcast(sizes))
+    counts = rows.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = cumulative_counts(counts, groups, "_v", "_c", buckets, accuracy)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("up_to") - F.col("_c")) & (rank < F.col("up_to")), F.col("_v")))
+
+    places = [(F.col("total") - 1) * F.lit(float(q)) for q in quantiles]
+    picked = ranked.groupBy(*groups).agg(
+        F.max("total").alias("n"),
+        F.array(*[F.struct(F.lit(float(q)).alias("q"), F.max(place - F.floor(place)).alias("part"),
+                           value_at(F.floor(place)).alias("low"), value_at(F.ceil(place)).alias("high"))
+                  for q, place in zip(quantiles, places)]).alias("_found"))
+    low, high = F.col("_p.low"), F.col("_p.high")
+    return picked.filter(F.col("n").isNotNull()).select(*groups, F.explode("_found").alias("_p"), "n").select(
+        *groups, "_p.q", F.when(low == high, low).otherwise(low + F.col("_p.part") * (high - low)).alias("percentile"), "n")

@@ -2,10 +2,9 @@
 
 The inputs are unpivoted to (feature, value) rows once and aggregated per
 feature, so one pass serves all 37 inputs. Exact percentiles first collapse
-repeated values to (value, count) pairs map-side and then use Spark's
-frequency-weighted ``percentile``; the ``approx_*`` variants use
-``percentile_approx`` for histories too large to hold a feature's distinct
-values in one aggregation buffer.
+repeated values to (value, count) pairs and then pick ranks from cumulative
+counts; the ``approx_*`` variants trade exactness for a single aggregate with
+``percentile_approx``.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.operators import features as P
@@ -23,6 +23,17 @@ def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dated_history(_history(spark, tables_dir))
 
 
+def _stored_history(spark: SparkSession, tables_dir: str, *more: Column) -> DataFrame:
+    """The dated rows with the columns that history windows read, written once.
+
+    A window meets the history as events and as probes, several times over. Reading them from a
+    narrow table saves scanning and de-duplicating the whole history each time.
+    """
+    path = os.path.join(run_folder(spark, "window_history"), "table")
+    write_parquet(_dated(spark, tables_dir).select(*W.WINDOW_INPUTS, *more), path)
+    return spark.read.parquet(path)
+
+
 def shift_features(spark, tables_dir):
     return P.shift_features(_dated(spark, tables_dir))
 
@@ -60,19 +71,19 @@ def task_frames(spark, tables_dir):
 
 
 def rolling_delay_rates(spark, tables_dir):
-    return W.rolling_delay_rates(_dated(spark, tables_dir))
+    return W.rolling_delay_rates(_stored_history(spark, tables_dir))
 
 
 def rolling_first_pass_yield(spark, tables_dir):
-    return W.rolling_first_pass_yield(_dated(spark, tables_dir))
+    return W.rolling_first_pass_yield(_stored_history(spark, tables_dir))
 
 
 def rolling_setup_overrun(spark, tables_dir):
-    return W.rolling_setup_overrun(_dated(spark, tables_dir))
+    return W.rolling_setup_overrun(_stored_history(spark, tables_dir))
 
 
 def expanding_machine_delay(spark, tables_dir):
-    return W.expanding_machine_delay(_dated(spark, tables_dir))
+    return W.expanding_machine_delay(_stored_history(spark, tables_dir))
 
 
 def temporal_split(spark, tables_dir):
@@ -129,15 +140,15 @@ def serving_features(spark, tables_dir):
 def training_snapshot(spark, tables_dir):
     """One typed training row per order from the calendar, window and label rules.
 
-    The calendar, label and cause rules are row-wise, so they are one projection
-    of the history; only the rolling windows are joined back on order_id. The
-    snapshot is written as a new table and read back.
+    The calendar, label and cause rules are row-wise, so they are stored with the columns that
+    the rolling windows read; only the windows are joined back on order_id. The snapshot is
+    written as a new table and read back.
     """
-    h = _history(spark, tables_dir).filter(
-        F.col("planned_start_ts").isNotNull() & F.col("planned_end_ts").isNotNull() &
-        F.col("actual_end_ts").isNotNull())
-    rows = h.select("order_id", *P.shift_columns(), *P.period_end_columns(), *P.delay_label_columns(),
-                    P.root_cause_column(P.cause_flags(h).cast("array<string>")).alias("root_cause"))
+    ends = F.col("planned_end_ts").isNotNull() & F.col("actual_end_ts").isNotNull()
+    labels = F.struct(*P.shift_columns(), *P.period_end_columns(), *P.delay_label_columns(),
+                      P.root_cause_column(P.cause_flags().cast("array<string>")).alias("root_cause"))
+    h = _stored_history(spark, tables_dir, F.when(ends, labels).alias("labels")).filter("labels is not null")
+    rows = h.select("order_id", "labels.*")
     windows = W.history_window_features(h)
     snapshot = rows.join(windows, "order_id").select(
         "order_id", "hour", "weekday", "hours_into_shift", "is_month_end",

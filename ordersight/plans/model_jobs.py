@@ -33,13 +33,13 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def model_frame(spark: SparkSession, tables_dir: str, persist: bool = True) -> DataFrame:
+def model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows with the split and the derived machine delay feature."""
     h = dated_history(Tables(spark, tables_dir).history())
     split = W.temporal_split(h)
     emd = W.expanding_machine_delay(h).withColumnRenamed("machine_avg_delay", K.DERIVED_FEATURE)
     frame = split.join(emd, "order_id")
-    return materialize(spark, frame, "model_frame") if persist else frame
+    return materialize(spark, frame, "model_frame")
 
 
 def _train(frame: DataFrame) -> DataFrame:
@@ -61,19 +61,19 @@ def enforce_contract(spark, tables_dir):
 
 
 def impute_cold_start(spark, tables_dir):
-    frame = model_frame(spark, tables_dir, persist=False)
+    frame = model_frame(spark, tables_dir)
     return PP.impute_report(frame, _train(frame))
 
 
 def audit_invalid_values(spark, tables_dir):
-    frame = model_frame(spark, tables_dir, persist=False)
+    frame = model_frame(spark, tables_dir)
     fills = PP.fill_values(_train(frame)).first()
     filled = PP._filled_with_interactions(frame, [float(fills[f]) for f in PP.HISTORY_FEATURES])
     return PP.audit_invalid_values(filled)
 
 
 def constant_column_drift(spark, tables_dir):
-    frame = model_frame(spark, tables_dir, persist=False)
+    frame = model_frame(spark, tables_dir)
     return PP.constant_column_drift(_train(frame), _held_out(frame))
 
 

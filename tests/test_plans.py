@@ -51,3 +51,19 @@ def test_history_windows_partition_by_time_bucket(spark, sf001):
     windows = re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan(hj.rolling_delay_rates(spark, sf001)))
     per_row = [w for w in windows if "_bucket" in w]
     assert per_row, windows
+
+
+def test_windows_read_the_history_once(spark, sf001):
+    """The plans read the narrow stored rows, not the wide history again."""
+    for job in (hj.rolling_delay_rates, hj.expanding_machine_delay, hj.rolling_first_pass_yield):
+        assert not re.search(r"Location: \S* \[[^\]]*order_history", plan(job(spark, sf001)))
+
+
+def test_percentiles_run_no_job_while_planned(spark, sf001):
+    spark.sparkContext.setJobGroup("planning", "percentiles are planned only")
+    try:
+        pj.describe_features(spark, sf001)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 1  # reading the file's schema

@@ -140,19 +140,23 @@ def test_trailing_downtime_window_edges(spark):
     assert trailing_downtime(orders, events).collect()[0]["downtime_hours_30d"] == 2.0
 
 
-def test_exact_percentiles_both_paths_equal_numpy(spark):
+def test_exact_percentiles_equal_numpy(spark):
     import numpy as np
     from ordersight.operators.ordering import exact_percentiles
     rng = random.Random(11)
     rows = [(rng.choice(["a", "b"]), rng.choice([rng.random(), 1.0, 2.0, None])) for _ in range(800)]
-    rows.append(("c", 4.0))
+    rows += [("c", 4.0), ("d", None), (None, 1.0), (None, 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
-    for max_buffer, buckets in ((1_000_000, 64), (0, 3)):
+    for buckets in (64, 3):
         got = {(r["g"], r["q"]): (r["percentile"], r["n"]) for r in
-               exact_percentiles(df, ["g"], "v", qs, buckets=buckets, max_buffer=max_buffer).collect()}
-        for g in "abc":
+               exact_percentiles(df, ["g"], "v", qs, buckets=buckets).collect()}
+        assert {g for g, _ in got} == {"a", "b", "c", None}
+        for g in ("a", "b", "c", None):
             vals = sorted(v for k, v in rows if k == g and v is not None)
             for q in qs:
                 assert got[(g, q)][0] == pytest.approx(float(np.quantile(vals, q)), abs=1e-12)
                 assert got[(g, q)][1] == len(vals)
+    assert exact_percentiles(df.filter("v < 0"), [], "v", qs).count() == 0
+    overall = {r["q"]: r["percentile"] for r in exact_percentiles(df, [], "v", qs).collect()}
+    assert overall == pytest.approx({q: float(np.quantile([v for _, v in rows if v is not None], q)) for q in qs})

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 
 import ahocorasick
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ordersight.llm.columns import apart_from
+from ordersight.llm.saved import saved
 
 #: Edits allowed, as a share of the item's characters.
 EDIT_SHARE = 0.05
@@ -102,39 +104,37 @@ class ItemSearch:
         return [(i, *best) for i, best in sorted(found.items())]
 
 
-def with_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """Documents with ``_matches``: an array of (item_id, distance, end) of the items found.
-
-    The benchmark is read in blocks of bounded size, each of which is searched in every text.
-    """
+def item_blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The distinct items, ``item_id`` and ``text``, in blocks of about ``BLOCK_BYTES``."""
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).filter("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    kind = ArrayType(StructType([StructField("item_id", benchmark.schema["item_id"].dataType),
-                                 StructField("distance", LongType()), StructField("end", LongType())]))
+    return [items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) for block in range(blocks)]
 
-    def search(block: int):
-        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        rows = [(i, text) for i, x in enumerate(own["text"].to_pylist()) if (text := normal(x))]
-        known = docs.sparkSession.sparkContext.broadcast((own["item_id"].combine_chunks(), rows))
 
-        @F.arrow_udf(kind)
-        def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids, rows = known.value
-            searched = ItemSearch([text for _, text in rows], edit_share)
-            for texts in batches:
-                found = [searched.find(normal(text.as_py())) for text in texts]
-                flat = [x for own in found for x in own]
-                bounds = list(accumulate((len(own) for own in found), initial=0))
-                structs = pa.StructArray.from_arrays(
-                    [ids.take(pa.array([rows[i][0] for i, _, _ in flat], pa.int64())),
-                     pa.array([x[1] for x in flat], pa.int64()), pa.array([x[2] for x in flat], pa.int64())],
-                    ["item_id", "distance", "end"])
-                yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), structs)
-
-        return matches(F.col("text").cast("string"))
-
-    return docs.withColumn("_matches", F.concat(*(search(block) for block in range(blocks))))
+def with_matches(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
+    """Documents with ``_matches``: an array of (item_id, distance, end) of the items of one block found."""
+    kind = ArrayType(StructType([StructField("item_id", items.schema["item_id"].dataType),
+                                 StructField("distance", LongType()), StructField("end", LongType())]))
+    own = items.toArrow()
+    rows = [(i, text) for i, x in enumerate(own["text"].to_pylist()) if (text := normal(x))]
+    known = docs.sparkSession.sparkContext.broadcast((own["item_id"].combine_chunks(), rows))
+
+    @F.arrow_udf(kind)
+    def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids, rows = known.value
+        searched = ItemSearch([text for _, text in rows], edit_share)
+        for texts in batches:
+            found = [searched.find(normal(text.as_py())) for text in texts]
+            flat = [x for own in found for x in own]
+            bounds = list(accumulate((len(own) for own in found), initial=0))
+            structs = pa.StructArray.from_arrays(
+                [ids.take(pa.array([rows[i][0] for i, _, _ in flat], pa.int64())),
+                 pa.array([x[1] for x in flat], pa.int64()), pa.array([x[2] for x in flat], pa.int64())],
+                ["item_id", "distance", "end"])
+            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), structs)
+
+    return docs.withColumn("_matches", matches(F.col("text").cast("string")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
@@ -144,8 +144,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edit_share: float
     characters of the text with white space as single spaces. Null, empty and blank texts on
     either side match nothing; repeated documents give repeated rows, repeated items don't.
     """
-    found = with_matches(docs.select("doc_id", "text"), benchmark, edit_share)
-    return found.select("doc_id", F.explode("_matches").alias("m")).select("doc_id", "m.*")
+    docs = docs.select("doc_id", "text")
+    # Each block has tasks of its own, so a task holds one block whatever the size of the benchmark.
+    found = [with_matches(docs, items, edit_share).select("doc_id", F.explode("_matches").alias("m"))
+             for items in item_blocks(benchmark)]
+    return reduce(DataFrame.unionAll, found).select("doc_id", "m.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
@@ -153,5 +156,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
     Documents without a text stay, as do repeated rows. Without benchmark items all documents stay.
     """
-    return apart_from(docs, ["text"], lambda rows: with_matches(rows, benchmark, edit_share)
-                      .filter(F.size("_matches") == 0).drop("_matches"))
+    def drop(rows: DataFrame) -> DataFrame:
+        for number, items in enumerate(item_blocks(benchmark)):
+            if number:  # written in between, so that the next block is searched by other tasks
+                rows = saved(rows, "decontaminated")
+            rows = with_matches(rows, items, edit_share).filter(F.size("_matches") == 0).drop("_matches")
+        return rows
+
+    return apart_from(docs, ["text"], drop)

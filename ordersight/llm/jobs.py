@@ -40,9 +40,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """All documents as token sequences in shuffled training order, read back from their shards."""
-    path = run_folder(spark, "training_order")
-    training_order.write_training_order(read_table(spark, folder, "documents"), tokenizer or default_tokenizer(), path)
-    return training_order.read_training_order(spark, path)
+    path, tokenizer = run_folder(spark, "training_order"), tokenizer or default_tokenizer()
+    training_order.write_training_order(read_table(spark, folder, "documents"), tokenizer, path)
+    return training_order.read_training_order(spark, path, tokenizer)
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,16 @@
 Texts up to ``chunk`` characters are counted through the distinct-chunk encoder. A longer text
 is encoded in overlapping chunks with offsets, so memory does not grow with the document. Two
 neighbouring chunks are spliced at a place where a run of white space starts: no token crosses
-it in either encoding, and the tokens after it are the same in both. If the overlap holds no
-such place, it is widened, if need be until the chunks are one.
+it in either encoding, and the tokens after it are the same in both.
+
+Text without white space is spliced at the first of two places that both encodings have as
+token boundaries. This is safe as well: merges between the two places only depend on the text
+there until one merge crosses a place. The first to do so in the whole text would join the same
+two tokens in the chunk that holds both sides, where no merge crosses. The places keep clear of
+the later chunk's start by the longest special string, which that chunk then holds whole.
+
+If the overlap holds no such places, it is widened, if need be until the chunks are one. Chunks
+then double, so that the work stays near linear.
 """
 
 from __future__ import annotations
@@ -35,7 +43,7 @@ def _encode(tokenizer, text: str, begin: int, end: int) -> tuple[np.ndarray, np.
     return np.array(found.ids, dtype=np.int64), spans[:, 0], spans[:, 1]
 
 
-def _splice(text: str, low: int, high: int, left, right) -> tuple[int, int, int] | None:
+def _splice(text: str, low: int, high: int, left, right, special: int) -> tuple[int, int, int] | None:
     """A stable boundary in text[low:high]: its place, and the token after it on either side."""
     for found in _STABLE.finditer(text, low, high):
         at, sides = found.start(), []
@@ -46,24 +54,47 @@ def _splice(text: str, low: int, high: int, left, right) -> tuple[int, int, int]
             sides.append(i)
         if len(sides) == 2 and (left[0][sides[0]:sides[0] + AGREE] == right[0][sides[1]:sides[1] + AGREE]).all():
             return at, *sides
+    return _common_boundary(text, low + special, high, left, right)
+
+
+def _boundaries(text: str, low: int, high: int, side) -> np.ndarray:
+    """Places in text[low:high] where a token ends and the next starts, but for those inside numbers.
+
+    Tokenizers may cut numbers into groups, which depend on where the number starts.
+    """
+    _, start, end = side
+    at = start[1:][(end[:-1] <= start[1:]) & (start[1:] >= low) & (start[1:] < high)]
+    return np.array([i for i in at.tolist() if not (text[i - 1].isnumeric() and text[i].isnumeric())], dtype=np.int64)
+
+
+def _common_boundary(text: str, low: int, high: int, left, right) -> tuple[int, int, int] | None:
+    """The first of two boundaries between letters that both sides have, as ``_splice`` gives it."""
+    common = np.intersect1d(_boundaries(text, low, high, left), _boundaries(text, low, high, right))
+    for at, after in zip(common.tolist(), common[1:].tolist()):
+        i, j = (int(np.searchsorted(side[1], at)) for side in (left, right))
+        m, n = (int(np.searchsorted(side[1], after)) for side in (left, right))
+        if m - i == n - j and (left[0][i:m] == right[0][j:n]).all():
+            return at, i, j
     return None
 
 
 def count_long_text(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
     """Tokens of one text, encoding at most a few chunks at a time."""
+    special = max((len(x.content) for x in tokenizer.get_added_tokens_decoder().values()), default=0)
     total, begin, end = 0, 0, min(chunk, len(text))
     left, first = _encode(tokenizer, text, begin, end), 0
     while end < len(text):
         width = overlap
         while True:
-            start, stop = max(begin, end - width), min(end + chunk, len(text))
+            start = max(begin, end - width)
+            stop = min(end + (chunk if start > begin else max(chunk, end - begin)), len(text))
             right = _encode(tokenizer, text, start, stop)
             if start == begin:
                 # The new chunk holds the old one whole, so it replaces it; the last splice is where it was.
                 if begin:
                     first = int(np.searchsorted(right[1], left[1][first])) if first < len(left[1]) else first
                 break
-            if spliced := _splice(text, start + 1, end, left, right):
+            if spliced := _splice(text, start + 1, end, left, right, special):
                 _, i, j = spliced
                 if i >= first:
                     total, first = total + i - first, j

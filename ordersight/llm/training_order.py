@@ -19,10 +19,11 @@ from pyspark.sql.types import LongType
 
 from ordersight.llm.saved import saved
 from ordersight.llm.text import mix, slices
-from ordersight.llm.token_ids import encoder
+from ordersight.llm.token_ids import encoder, load_tokenizer
 
 SEQUENCE_TOKENS = 2048
 PER_SHARD = 4096
+RECORDS_PER_BATCH = 256
 FEISTEL_ROUNDS = 4
 
 
@@ -41,24 +42,34 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def id_bytes(tokenizer) -> int:
+    """Bytes that hold any token id."""
+    return 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+
+def stride(tokenizer, length: int = SEQUENCE_TOKENS) -> int:
+    """Bytes from the start of one record in a shard to that of the next."""
+    return 4 + id_bytes(tokenizer) * length + 1
+
+
 def token_sequences(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
     """Each task's documents as one stream of ids, cut into sequences numbered within the task.
 
-    Every document ends with ``end_id``, which also fills a task's last sequence. ``tokens``
-    holds the ids as unsigned little-endian integers of two bytes, or four for large vocabularies.
+    Every document ends with ``end_id``, which also fills a task's last sequence. ``record`` holds
+    the number of tokens used in four bytes, then the ids in two each, or four for large
+    vocabularies, all as unsigned little-endian integers.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, task, place = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        kind = "<u2" if known.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        kind = f"<u{id_bytes(known.tokenizer)}"
         rest = np.zeros(0, dtype=kind)
 
         def rows(ids: np.ndarray, used: int) -> pa.RecordBatch:
-            n = len(ids) // length
+            n, head = len(ids) // length, np.uint32(used).astype("<u4").tobytes()
             return pa.RecordBatch.from_arrays([
                 pa.array(np.full(n, task, dtype=np.int64)), pa.array(np.arange(place, place + n)),
-                pa.array([length] * (n - 1) + [used] * (n > 0), pa.int64()),
-                pa.array([x.tobytes() for x in ids.reshape(n, length)], pa.binary())], ["part", "place", "n_tokens", "tokens"])
+                pa.array([head + x.tobytes() for x in ids.reshape(n, length)], pa.binary())], ["part", "place", "record"])
 
         for batch in batches:
             for part in slices(batch):
@@ -72,13 +83,17 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKE
             yield rows(np.append(rest, np.full(length - len(rest), end_id, dtype=kind)), len(rest))
 
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(
-        cut, "part long, place long, n_tokens long, tokens binary")
+        cut, "part long, place long, record binary")
 
 
 def write_training_order(docs: DataFrame, tokenizer: str, path: str, key: int = 0, length: int = SEQUENCE_TOKENS,
                          per_shard: int = PER_SHARD, end_id: int = 0) -> None:
     """Write the documents' token sequences to the new folder ``path``, in shuffled order.
 
+    The folder ``shard=k`` holds one plain file. Its record i starts at byte i * ``stride`` and is
+    slot k * ``per_shard`` + i, as ``token_sequences`` lays it out, with a line break behind it.
+    A larger ``per_shard`` gives a large corpus fewer files.
+
     Reads ``text``; other columns are ignored. A null or empty text is its end token alone, and
     repeated rows are kept. The sequences are written to the shared folder first, as their
     numbers must not change between counting and writing.
@@ -93,11 +108,31 @@ def write_training_order(docs: DataFrame, tokenizer: str, path: str, key: int =
         return pa.array(permute(starts[np.searchsorted(parts, part.to_numpy())] + place.to_numpy(), total, key))
 
     placed = sequences.withColumn("slot", slot("part", "place")).withColumn("shard", F.floor(F.col("slot") / per_shard))
-    placed.select("shard", "slot", "n_tokens", "tokens").repartitionByRange("shard").sortWithinPartitions("shard", "slot") \
-        .write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    placed.select("shard", "slot", F.col("record").cast("string")).repartitionByRange("shard") \
+        .sortWithinPartitions("shard", "slot").drop("slot").write.partitionBy("shard").text(path)
 
 
-def read_training_order(spark: SparkSession, path: str, first_slot: int = 0, per_shard: int = PER_SHARD) -> DataFrame:
-    """The sequences from ``first_slot`` on; shards before it aren't opened."""
-    rows = spark.read.schema("slot long, n_tokens long, tokens binary, shard long").parquet(path)
-    return rows.filter((F.col("shard") >= first_slot // per_shard) & (F.col("slot") >= first_slot))
+def read_training_order(spark: SparkSession, path: str, tokenizer: str, first_slot: int = 0, length: int = SEQUENCE_TOKENS,
+                        per_shard: int = PER_SHARD) -> DataFrame:
+    """The sequences from ``first_slot`` on: ``slot``, ``n_tokens`` and the ids' bytes in ``tokens``.
+
+    Shards before ``first_slot`` aren't opened. ``length`` and ``per_shard`` are those of the writer.
+    """
+    step = stride(load_tokenizer(tokenizer), length)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
+                data = memoryview(content.as_buffer())
+                first = max(first_slot - shard * per_shard, 0)
+                for at in range(first, len(data) // step, RECORDS_PER_BATCH):
+                    records = [data[i * step:(i + 1) * step - 1] for i in range(at, min(at + RECORDS_PER_BATCH, len(data) // step))]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.arange(at, at + len(records)) + shard * per_shard),
+                        pa.array([int.from_bytes(x[:4], "little") for x in records], pa.int64()),
+                        pa.array([bytes(x[4:]) for x in records], pa.binary())], ["slot", "n_tokens", "tokens"])
+
+    files = spark.read.format("binaryFile").load(path)
+    shard = F.col("shard") if "shard" in files.columns else F.lit(0)  # an empty corpus has no shards
+    return files.select(shard.cast("long").alias("shard"), "content").filter(F.col("shard") >= first_slot // per_shard) \
+        .mapInArrow(cut, "slot long, n_tokens long, tokens binary")

@@ -13,6 +13,7 @@ import hashlib
 import re
 from base64 import b32encode
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -65,13 +66,14 @@ def _record(kind: str, headers: dict, block: bytes) -> bytes:
 def page_records(page: str | None, row: int, url: str | None, payload: bytes, original: str | None, revisit: bool,
                  segment_bytes: int = SEGMENT_BYTES) -> list[bytes]:
     """The records of one page: a revisit, or a response in as many segments as it needs."""
-    name = f"<urn:page:{page or ''}:{row}>"
+    page, original = quote(page or "", safe=""), quote(original or "", safe="")
+    name = f"<urn:page:{page}:{row}>"
     headers = {"WARC-Record-ID": name, "WARC-Target-URI": url and re.sub(r"\s", "%20", url),
                "WARC-Payload-Digest": f"sha1:{digest(payload)}", "Content-Type": "application/http; msgtype=response"}
     status = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if revisit:
         headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        headers["WARC-Refers-To"] = f"<urn:page:{original or ''}>"
+        headers["WARC-Refers-To"] = f"<urn:page:{original}>"
         return [_record("revisit", headers, status + b"Content-Length: %d\r\n\r\n" % len(payload))]
     block = status + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = [block[at:at + segment_bytes] for at in range(0, len(block), segment_bytes)]
@@ -80,7 +82,7 @@ def page_records(page: str | None, row: int, url: str | None, payload: bytes, or
     records = [_record("response", headers | {"WARC-Segment-Number": 1}, parts[0])]
     for i, part in enumerate(parts[1:], 2):
         records.append(_record("continuation", {
-            "WARC-Record-ID": f"<urn:page:{page or ''}:{row}:{i}>", "WARC-Segment-Origin-ID": name,
+            "WARC-Record-ID": f"<urn:page:{page}:{row}:{i}>", "WARC-Segment-Origin-ID": name,
             "WARC-Segment-Number": i, "WARC-Segment-Total-Length": len(block) if i == len(parts) else None}, part))
     return records
 
@@ -90,7 +92,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, segment_byte
 
     Reads ``page_id``, ``url`` and ``html``. Of pages with equal payloads of at least
     ``min_bytes`` bytes, that with the smallest ``page_id`` is a response and the others revisit
-    it; rows that repeat its ``page_id`` are responses too. A null ``html`` is an empty payload.
+    it; rows that repeat its ``page_id`` are responses too. A null ``html`` is an empty payload. An id
+    may hold any characters; an empty one is read back as null.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +130,7 @@ def parse_archive(content: bytes) -> Iterator[dict]:
 
 def _page(name: str | None) -> str | None:
     found = re.match(r"<urn:page:([^:>]*)", name or "")
-    return found[1] or None if found else None
+    return unquote(found[1]) or None if found else None
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:

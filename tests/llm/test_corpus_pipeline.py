@@ -47,6 +47,18 @@ def test_short_items_match_whole_words_only(spark):
     assert {r["doc_id"] for r in decontamination.find_contamination(docs, items).collect()} == {2, 3, 4}
 
 
+def test_a_benchmark_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 40)
+    items = spark.createDataFrame([(i, f"question number {i} of the long test") for i in range(9)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"before, question number {i} of the long test, after", "x") for i in range(12)],
+                                 "doc_id long, text string, _matches string")
+    assert len(decontamination.item_blocks(items)) > 3
+    exact = decontamination.find_contamination(docs, items, 0.0)
+    assert {(r.doc_id, r.item_id) for r in exact.collect()} == {(i, i) for i in range(9)}
+    left = decontamination.drop_contaminated(docs, items, 0.0)
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {9, 10, 11}
+
+
 def test_rare_toxic_texts_are_learnt_from_a_bounded_sample(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "COUNTED_TEXTS", 800)
     rows = [(i, f"you utter zorblax number {i}" if i % 150 == 0 else f"a calm note on topic {i} and {i % 13}") for i in range(6000)]

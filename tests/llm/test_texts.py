@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import random
@@ -68,6 +69,27 @@ def test_overlapping_chunks_count_like_one(tokenizer):
             assert token_counts.count_long_text(plain, text, chunk, 8) == expected
 
 
+def test_long_texts_without_white_space(tokenizer):
+    """Counts equal the tokenizer's, and the characters encoded grow with the text, not its square."""
+    plain, draw = token_ids.load_tokenizer(tokenizer), random.Random(5)
+
+    class Counting:
+        read = 0
+
+        def encode(self, text, **options):
+            self.read += len(text)
+            return plain.encode(text, **options)
+
+        def get_added_tokens_decoder(self):
+            return plain.get_added_tokens_decoder()
+
+    letters = ["日本語の文章", "abcdefghijklmnopqrstuvwxyz", "abAB01+/", "a", "'s'll\"", "0123456789", "é!?ß<|endoftext|>", "ab"]
+    for kind in letters:
+        text, tokens = "".join(draw.choice(kind) for _ in range(20_000)), Counting()
+        assert token_counts.count_long_text(tokens, text, 500, 30) == len(plain.encode(text, add_special_tokens=False).ids), kind
+        assert tokens.read < 12 * len(text), kind
+
+
 def test_token_counts(docs, texts, tokenizer):
     plain = token_ids.load_tokenizer(tokenizer)
     rows = token_counts.token_counts(docs, tokenizer, limit=100, chunk=500).collect()
@@ -99,12 +121,23 @@ def test_training_order_is_a_permutation(spark, docs, tokenizer):
         assert sorted(training_order.permute(np.arange(n), n, 3)) == list(range(n))
     path = run_folder(spark, "order")
     training_order.write_training_order(docs, tokenizer, path, key=1, length=32, per_shard=8)
-    rows = training_order.read_training_order(spark, path, 0, 8).toPandas()
+    rows = training_order.read_training_order(spark, path, tokenizer, 0, 32, 8).toPandas()
     assert sorted(rows.slot) == list(range(len(rows))) and set(map(len, rows.tokens)) == {64}
     plain = token_ids.load_tokenizer(tokenizer)
     tokens = sum(len(plain.encode(r.text or "", add_special_tokens=False).ids) + 1 for r in docs.collect())
     assert rows.n_tokens.sum() == tokens
-    assert training_order.read_training_order(spark, path, 11, 8).count() == len(rows) - 11
+    assert training_order.read_training_order(spark, path, tokenizer, 11, 32, 8).count() == len(rows) - 11
+    # Every record lies at its byte offset, in the place that the permutation gives it.
+    parts = training_order.token_sequences(docs, tokenizer, 32).orderBy("part", "place").collect()
+    step, places = training_order.stride(plain, 32), training_order.permute(np.arange(len(parts)), len(parts), 1)
+    for slot, part in zip(places.tolist(), parts):
+        [shard] = glob.glob(f"{path}/shard={slot // 8}/*.txt")
+        with open(shard, "rb") as file:
+            file.seek(slot % 8 * step)
+            assert file.read(step) == bytes(part.record) + b"\n"
+    ids = np.concatenate([np.frombuffer(part.record, "<u2", offset=4)[:int.from_bytes(part.record[:4], "little")] for part in parts])
+    expected = [[*plain.encode(r.text or "", add_special_tokens=False).ids, 0] for r in docs.collect()]
+    assert Counter(ids.tolist()) == Counter(i for own in expected for i in own)
 
 
 def fingerprint(text: str | None) -> int:
@@ -260,6 +293,15 @@ def test_archives_round_trip(spark):
     assert {bytes(r.payload) for r in read if r.type == "response"} == payloads
 
 
+def test_archived_ids_of_any_characters(spark):
+    pages = spark.createDataFrame([(x, None, "same") for x in ("a:b", "a>b", "a b%", "é\n")], "page_id string, url string, html string")
+    path = run_folder(spark, "archives")
+    web_archive.write_archives(pages, path, segment_bytes=20)
+    read = web_archive.read_archives(spark, path).collect()
+    assert {r.page for r in read} == {"a:b", "a>b", "a b%", "é\n"} and all(r.complete for r in read)
+    assert {r.refers_to for r in read} == {None, "a b%"}
+
+
 def test_secrets_are_found_and_replaced(spark, docs):
     draw = random.Random(9)
     hexes = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
@@ -352,4 +394,4 @@ def test_empty_tables(spark, tokenizer):
     assert web_archive.read_archives(spark, path).count() == 0
     path = run_folder(spark, "order")
     training_order.write_training_order(empty, tokenizer, path)
-    assert training_order.read_training_order(spark, path).count() == 0
+    assert training_order.read_training_order(spark, path, tokenizer).count() == 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from ordersight.functions.columns import parse_iso
 from ordersight.session import run_folder
-from ordersight.sources.tables import Tables, history_schema, read_history_csv
+from ordersight.sources.tables import Tables, distinct_whole_rows, history_schema, read_history_csv
 
 def test_history_csv_round_trip(spark, odd_dir, tmp_path):
     raw = Tables(spark, odd_dir).raw("order_history")
@@ -40,3 +41,11 @@ def test_repeats_count_once(spark, odd_dir):
 def test_run_folders_are_fresh(spark):
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and not os.path.exists(a)
+
+def test_whole_rows_are_dealt_out_once(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("b", 2, None), ("a", 1, "x"), (None, 3, "y")], "order_id string, n int, t string")
+    once = distinct_whole_rows(rows, "order_history")
+    assert sorted(map(tuple, once.collect()), key=str) == sorted([("a", 1, "x"), ("b", 2, None), (None, 3, "y")], key=str)
+    joined = once.join(rows.groupBy("order_id").count().hint("merge"), "order_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2  # one for each side

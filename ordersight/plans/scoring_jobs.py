@@ -18,7 +18,8 @@ from ordersight.functions.columns import confidence_tier
 from ordersight.operators import explain as X
 from ordersight.operators import machine_windows as MW
 from ordersight.operators import models as M
-from ordersight.operators.operations import operator_concurrency
+from ordersight.operators.latest import newest_per_key
+from ordersight.operators.operations import operator_load, with_concurrency
 from ordersight.plans import params
 from ordersight.plans.model_jobs import materialize
 from ordersight.sources import releases
@@ -47,12 +48,27 @@ def load_models(spark: SparkSession, tables_dir: str) -> ScoringModels:
     return ScoringModels(release.version, pipelines, [stored[f] for f in K.MODEL_MATRIX])
 
 
-def serving_rows(tables: Tables, orders: DataFrame) -> DataFrame:
+@dataclass
+class ShopState:
+    """What scoring needs of the large tables: each machine's newest log and each operator's load."""
+
+    machine_logs: DataFrame
+    operator_load: DataFrame
+
+
+def shop_state(tables: Tables) -> ShopState:
+    """The state of the whole tables, stored so that any number of batches can be scored on it."""
+    # An order that has arrived twice counts once.
+    load = operator_load(tables.raw("production_orders").dropDuplicates(["id"]))
+    newest = newest_per_key(tables.raw("machine_utilization_logs"), "machine_id", ["snapshot_at", "id"])
+    return ShopState(materialize(tables.spark, newest, "machine_logs"), materialize(tables.spark, load, "operator_load"))
+
+
+def serving_rows(tables: Tables, orders: DataFrame, state: ShopState | None = None) -> DataFrame:
     """Model inputs of the given orders; masters, machine logs and operator load come from the whole tables."""
-    # An order that has arrived twice must not double its score.
-    load = operator_concurrency(tables.raw("production_orders").dropDuplicates(["id"]))
-    return MW.serving_features(orders, tables.raw("products"), tables.raw("machines"), tables.raw("operators"),
-                               tables.raw("machine_utilization_logs"), load)
+    state = state or shop_state(tables)
+    return MW.serving_features(with_concurrency(orders, state.operator_load), tables.raw("products"), tables.raw("machines"),
+                               tables.raw("operators"), state.machine_logs)
 
 
 def score_orders(models: ScoringModels, serving: DataFrame) -> DataFrame:

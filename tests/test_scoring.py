@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersight.functions import constants as K
+from ordersight.operators.operations import operator_concurrency
 from ordersight.plans import model_jobs as mj
 from ordersight.plans import scoring_jobs as sj
 from ordersight.session import shared_root
@@ -77,6 +78,17 @@ def test_runs_share_one_log_and_repeats_add_nothing(spark, tables, released, sco
     assert log.select("id").distinct().count() == log.count()
 
 
+def test_batches_share_one_summary_of_logs_and_operator_load(spark, tables):
+    t = sj.Tables(spark, tables)
+    orders = t.raw("production_orders").filter("status = 'pending'").limit(5)
+    stored = sj.materialize(spark, orders, "few_orders")
+    rows = sj.serving_rows(t, stored, sj.shop_state(t))
+    assert not [f for f in rows.inputFiles() if "/machine_utilization_logs.parquet" in f or "/production_orders.parquet" in f]
+    whole = {r["id"]: r["concurrent_orders"] for r in operator_concurrency(t.raw("production_orders").dropDuplicates(["id"])).collect()}
+    found = {r[sj.KEY]: r["operator_concurrent_order_count"] for r in rows.collect()}
+    assert found and all(whole[key] == n for key, n in found.items())
+
+
 @pytest.mark.parametrize("files", [1, 64])
 def test_orders_are_released_as_the_batch_scores_them(spark, tables, scores, files):
     out = os.path.join(shared_root(spark), f"release-{uuid.uuid4().hex}")

@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import LongType
 
 from ordersight.llm.saved import saved
 from ordersight.llm.text import mix, slices
 from ordersight.llm.token_ids import encoder, load_tokenizer
+from ordersight.session import shuffles_removed
 
 SEQUENCE_TOKENS = 2048
 PER_SHARD = 4096
+SHARD_GROUPS = 4
 RECORDS_PER_BATCH = 256
 FEISTEL_ROUNDS = 4
 
@@ -96,32 +98,29 @@ def write_training_order(docs: DataFrame, tokenizer: str, path: str, key: int =
 
     Reads ``text``; other columns are ignored. A null or empty text is its end token alone, and
     repeated rows are kept. The sequences are written to the shared folder first, as their
-    numbers must not change between counting and writing. On the way to its shard, each record is
-    packed, which takes a fifth less temporary disk than Spark's own compression of the shuffle.
+    numbers must not change between counting and writing. Shards are written in ``SHARD_GROUPS``
+    groups, one after another, so that only one group's records take temporary disk for their
+    shuffle at a time. The file ``_SUCCESS`` appears with the last group.
     """
     sequences = saved(token_sequences(docs, tokenizer, length, end_id), "token_sequences", "zstd")
     sizes = sequences.groupBy("part").agg(F.count("*").alias("n")).orderBy("part").toPandas()  # a number for each task
     parts, starts = sizes["part"].to_numpy(np.int64), np.cumsum(sizes["n"].to_numpy(np.int64)) - sizes["n"].to_numpy(np.int64)
-    total, size = int(sizes["n"].sum()), stride(load_tokenizer(tokenizer), length) - 1
+    total = int(sizes["n"].sum())
 
     @F.arrow_udf(LongType())
     def slot(part: pa.Array, place: pa.Array) -> pa.Array:
         return pa.array(permute(starts[np.searchsorted(parts, part.to_numpy())] + place.to_numpy(), total, key))
 
-    @F.arrow_udf(BinaryType())
-    def pack(record: pa.Array) -> pa.Array:
-        codec = pa.Codec("zstd", compression_level=2)
-        return pa.array([codec.compress(x.as_buffer(), asbytes=True) for x in record], pa.binary())
-
-    @F.arrow_udf(BinaryType())
-    def unpack(packed: pa.Array) -> pa.Array:
-        codec = pa.Codec("zstd")
-        return pa.array([codec.decompress(x.as_buffer(), size, asbytes=True) for x in packed], pa.binary())
-
-    placed = sequences.select(slot("part", "place").alias("slot"), pack("record").alias("packed")) \
-        .withColumn("shard", F.floor(F.col("slot") / per_shard)).repartitionByRange("shard")
-    placed.select("shard", "slot", unpack("packed").cast("string").alias("record")) \
-        .sortWithinPartitions("shard", "slot").drop("slot").write.partitionBy("shard").text(path)
+    placed = sequences.withColumn("slot", slot("part", "place")).withColumn("shard", F.floor(F.col("slot") / per_shard))
+    shards = max(1, -(-total // per_shard))
+    group = -(-shards // SHARD_GROUPS)
+    with shuffles_removed(docs.sparkSession):
+        for first in range(0, shards, group):
+            placed.filter(F.col("shard").between(first, first + group - 1)) \
+                .select("shard", "slot", F.col("record").cast("string")).repartition("shard") \
+                .sortWithinPartitions("shard", "slot").drop("slot") \
+                .write.mode("append" if first else "error").partitionBy("shard") \
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", first + group >= shards).text(path)
 
 
 def read_training_order(spark: SparkSession, path: str, tokenizer: str, first_slot: int = 0, length: int = SEQUENCE_TOKENS,

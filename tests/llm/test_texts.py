@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordersight.llm import (decontamination, language_model, line_quality, near_duplicates, packing, secret_scan,
@@ -140,6 +142,32 @@ def test_training_order_is_a_permutation(spark, docs, tokenizer):
     assert Counter(ids.tolist()) == Counter(i for own in expected for i in own)
 
 
+def test_only_a_group_of_shards_is_shuffled_at_a_time(spark, docs, tokenizer, monkeypatch):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {x for x in files.split("\n") if x.endswith(".data")}
+
+    def text(self, folder, **options):
+        write(self, folder, **options)
+        written.append((len(glob.glob(f"{folder}/shard=*")), os.path.exists(f"{folder}/_SUCCESS")))
+
+    write, written, before = DataFrameWriter.text, [], shuffled()
+    monkeypatch.setattr(DataFrameWriter, "text", text)
+    path = run_folder(spark, "order")
+    training_order.write_training_order(docs, tokenizer, path, length=32, per_shard=8)
+    shards, groups = written[-1][0], training_order.SHARD_GROUPS
+    group = math.ceil(shards / groups)
+    assert shards > groups and written == [(min(n, shards), n >= shards) for n in range(group, shards + group, group)]
+    # Spark deletes the files in the background. Those of the count of sequences, which are tiny, may stay.
+    size = sum(map(os.path.getsize, glob.glob(f"{path}/shard=*/*.txt")))
+    for _ in range(100):
+        left = sum(os.path.getsize(x) for x in shuffled() - before if os.path.exists(x))
+        if left < size / 20:
+            break
+        time.sleep(0.1)
+    assert left < size / 20
+
+
 def fingerprint(text: str | None) -> int:
     words = split(text, lower=True)
     shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))]

@@ -6,11 +6,13 @@ import re
 
 import pytest
 
+from ordersight.operators.history_windows import trailing_counts
 from ordersight.plans import evaluation_jobs as ej
 from ordersight.plans import history_jobs as hj
 from ordersight.plans import operations_jobs as oj
 from ordersight.plans import profiling_jobs as pj
 from ordersight.plans import transcript_jobs as cj
+from ordersight.sources.tables import Tables, dated_history
 
 
 def plan(df) -> str:
@@ -59,6 +61,12 @@ def test_windows_read_the_history_once(spark, sf001):
         assert not re.search(r"Location: \S* \[[^\]]*order_history", plan(job(spark, sf001)))
 
 
+def test_window_counts_need_no_join(spark, sf001):
+    """Each row finds the totals of earlier days in its own bucket."""
+    history = dated_history(Tables(spark, sf001).history())
+    assert "Join" not in plan(trailing_counts(history, [("machine", ["machine_id"], 90)]))
+
+
 def test_percentiles_run_no_job_while_planned(spark, sf001):
     spark.sparkContext.setJobGroup("planning", "percentiles are planned only")
     try:

@@ -105,6 +105,38 @@ def test_prefix_at_probes_matches_brute_force_across_bucket_widths(spark):
                 assert got[pid] == (sum(hit), max(hit) if hit else None)
 
 
+def test_events_as_their_own_probes_match_brute_force(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice(["hot", "hot", "a", None]), rng.choice([None, *range(-9, 40)]), rng.choice([None, 1, 5]), i)
+            for i in range(200)]
+    ev = spark.createDataFrame(rows, "key string, x long, v long, id long")
+    for width in (1, 7, 1000):
+        for same_x in (False, True):
+            got = {r["id"]: (r["s"], r["m"]) for r in prefix_at_probes(
+                ev, None, ["key"], ["x"], [("s", "v", "sum"), ("m", "v", "max")], same_x, width).collect()}
+            assert len(got) == len(rows)
+            for key, x, _, i in rows:
+                if x is not None:
+                    hit = [v for k, ex, v, _ in rows if k == key and v is not None
+                           and (ex is None or ex < x or same_x and ex == x)]
+                    assert got[i] == (sum(hit), max(hit, default=None))
+
+
+def test_rates_of_odd_rows(spark):
+    """Missing ids and keys give the defaults, missing flags count as on time, repeats of an id share their counts."""
+    def row(order, day, product, delayed):
+        return order, BASE + dt.timedelta(days=day), product, None, None, None, delayed, None, None, None
+    rows = [row("O-1", 0, "P", 1), row("O-2", 0, "P", None), row("O-3", 1, "P", 1), row("O-4", 2, "P", 0),
+            row(None, 3, "P", 0), row("O-5", 3, None, 1), row("O-6", 90, "P", 0), row("O-6", 91, "P", 0)]
+    got = W.rolling_delay_rates(spark.createDataFrame(rows, SCHEMA)).collect()
+    rates = sorted((r["order_id"] or "", r["product_rate"]) for r in got)
+    both = (2 + 1) / (5 + 4)  # day 90 sees days 0 to 3, day 91 sees days 1 to 90
+    assert rates == [("", 0.343), ("O-1", 0.343), ("O-2", 0.343), ("O-3", 0.343), ("O-4", pytest.approx(2 / 3)),
+                     ("O-5", 0.343), ("O-6", pytest.approx(both)), ("O-6", pytest.approx(both))]
+    assert {r["machine_rate"] for r in got} == {0.347} and {r["shift_rate"] for r in got} == {0.358}
+    assert W.rolling_delay_rates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
 def test_global_row_number_equals_single_sort(spark):
     rng = random.Random(5)
     rows = [(rng.randint(0, 30), f"id{i}") for i in range(150)]

rolling_delay_rates: window counts go to their order in one shuffle

Symptom: rolling_delay_rates wrote 192 MB of shuffle for an order history of about 17 MB.
Evidence: About half of that went with the join of earlier totals, which the change to trailing windows in training_snapshot removed. Of the rest, counts were shuffled by order and kind and then again by order, although a row of an order has just one count of each kind.
Fix: The counts of all kinds go to their order at once and are summed there. Summing before the shuffle merged few rows and took memory, so it is left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 356 s, shuffle 1.83 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.10 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 472 -> 235 MB; at 6 GB of input CPU 1866 -> 1050 s, shuffle 10.57 -> 5.12 GB, spill 0.58 -> 0.00 GB, read 0.77 -> 0.56 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1041 -> 436 MB; with hot keys, at 1 GB of input CPU 574 -> 417 s, shuffle 1.83 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.10 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 472 -> 235 MB.

@@ -43,7 +43,7 @@ def _key(cols: list[str]) -> Column:
 
 def trailing_counts(history: DataFrame, kinds: list[tuple[str, list[str], int]],
                     bucket_width: int = MICROS_PER_DAY) -> DataFrame:
-    """Per (order_id, kind): rows, delayed, passed and overrun counts over [t - d, t).
+    """For each order and kind: rows, delayed, passed and overrun counts over [t - d, t).
 
     One projection lists every row under each of its keys. An order enters its
     windows at its start and leaves them d later, so the window of an order
@@ -70,9 +70,9 @@ def trailing_counts(history: DataFrame, kinds: list[tuple[str, list[str], int]],
                            [("n", "one", "sum"), ("d", "delayed", "sum"),
                             ("p", "passed", "sum"), ("o", "overrun", "sum")],
                            events_first=False, bucket_width=bucket_width)
-    return res.filter(F.col("order_id").isNotNull()).groupBy("order_id", "kind").agg(
-        F.sum("n").alias("rows"), F.sum("d").alias("delayed"),
-        F.sum("p").alias("passed"), F.sum("o").alias("overrun"))
+    return res.filter(F.col("order_id").isNotNull()).select(
+        "order_id", "kind", F.col("n").alias("rows"), F.col("d").alias("delayed"),
+        F.col("p").alias("passed"), F.col("o").alias("overrun"))
 
 
 def _rate(num: str, kind: str, default: float) -> Column:
@@ -81,11 +81,16 @@ def _rate(num: str, kind: str, default: float) -> Column:
 
 
 def _wide(history: DataFrame, counts: DataFrame, kinds: list[str]) -> DataFrame:
+    """One row per order with the counts of all kinds; an id that repeats gets the sums of its rows.
+
+    The counts of an order come from different tasks, so summing them before the shuffle would
+    only widen the rows that are sent.
+    """
     aggs = []
     for kind in kinds:
         for m in ("rows", "delayed", "passed", "overrun"):
-            aggs.append(F.max(F.when(F.col("kind") == kind, F.col(m))).alias(f"{kind}_{m}"))
-    wide = counts.groupBy("order_id").agg(*aggs)
+            aggs.append(F.sum(F.when(F.col("kind") == kind, F.col(m))).alias(f"{kind}_{m}"))
+    wide = counts.repartition("order_id").groupBy("order_id").agg(*aggs)
     return history.select("order_id").join(wide, "order_id", "left")
 
 

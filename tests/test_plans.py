@@ -67,6 +67,12 @@ def test_window_counts_need_no_join(spark, sf001):
     assert "Join" not in plan(trailing_counts(history, [("machine", ["machine_id"], 90)]))
 
 
+def test_window_counts_are_shuffled_once_per_order(spark, sf001):
+    """The counts of all kinds go straight to their order, with no grouping by kind before."""
+    text = plan(hj.rolling_delay_rates(spark, sf001))
+    assert re.search(r"hashpartitioning\(order_id", text) and not re.search(r"hashpartitioning\(order_id\S*, kind", text)
+
+
 def test_percentiles_run_no_job_while_planned(spark, sf001):
     spark.sparkContext.setJobGroup("planning", "percentiles are planned only")
     try:

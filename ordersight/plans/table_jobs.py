training_dataset_build: distinct rows are stored once, and only ids and start times are numbered

Symptom: training_dataset_build wrote 268 MB of shuffle for an order history of about 17 MB.
Evidence: Repeats were removed anew for the quarantine, the split and the result. Numbering the orders in time moved whole rows of 55 columns twice more, and the result was worked out a second time after it had been written.
Fix: Distinct rows are stored once for all steps. Positions and splits are found on ids and start times and joined to the whole rows, which move once more for that. The result is read from the written splits. The join hashes the narrow side, so whole rows aren't sorted for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 772 -> 490 s, shuffle 2.17 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.72 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 206 -> 172 MB; at 6 GB of input CPU 2028 -> 1392 s, shuffle 16.13 -> 7.74 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 4.35 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 612 -> 539 s, shuffle 2.17 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 206 -> 172 MB.

@@ -32,14 +32,23 @@ def read_order_history(spark, tables_dir):
 
 
 def training_dataset_build(spark, tables_dir, out_dir: str | None = None):
-    """Quarantine unparseable rows, drop repeats, split in time, write splits and a summary."""
+    """Quarantine unparseable rows, drop repeats, split in time, write splits and a summary.
+
+    Whole rows are shuffled twice: to drop repeats, after which they are stored for all further
+    steps, and to meet their place in time, which is found on ids and start times alone.
+    """
     ensure_utc(spark)
     out = out_dir or run_folder(spark, "training_dataset")
     # The declared schema is binding: a file with other types fails here, not in a model.
     raw = spark.read.schema(history_schema()).parquet(table_path(tables_dir, "order_history"))
-    accepted, bad = S.quarantine(parse_history(distinct_rows(raw, "order_history")))
+    once = os.path.join(run_folder(spark, "distinct_history"), "table")
+    write_parquet(distinct_rows(raw, "order_history"), once)
+    accepted, bad = S.quarantine(parse_history(spark.read.parquet(once)))
     write_parquet(bad, os.path.join(out, "quarantine"))
-    split = W.temporal_split(accepted)
+    places = W.temporal_split(accepted.select("order_id", W.TS)).select(
+        F.col("order_id").alias("_id"), "position", "split")
+    # Ids are unique now, so a task's share of the places is small and even; whole rows need no sort.
+    split = accepted.join(places.hint("shuffle_hash"), F.col("order_id").eqNullSafe(F.col("_id"))).drop("_id")
     table = os.path.join(out, "accepted")
     write_parquet(split.drop("planned_start_ts", "actual_end_ts", "planned_end_ts",
                              "release_time_ts"), table, partition_by=["split"])
@@ -48,8 +57,8 @@ def training_dataset_build(spark, tables_dir, out_dir: str | None = None):
                           *[F.count_if(F.col("split") == s).alias(f"{s}_rows")
                             for s in ("train", "validation", "test")]).first().asDict()
     _write_json(spark, summary, os.path.join(out, "summary.json"))
-    return split.select("order_id", "split", F.col("planned_start_ts").alias("planned_start"),
-                        "is_delayed")
+    return parse_history(written).select("order_id", "split", F.col(W.TS).alias("planned_start"),
+                                         "is_delayed")
 
 
 def extract_products(spark, tables_dir):

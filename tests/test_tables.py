@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordersight.operators import tables as S
 from ordersight.plans import table_jobs as tj
+from ordersight.sources.tables import history_schema
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -133,3 +134,35 @@ def test_training_dataset_is_split_and_written_whole(spark, odd_dir, tmp_path):
     other.write.parquet(str(tmp_path / "order_history.parquet"))
     with pytest.raises(Exception, match="quantity"):
         tj.training_dataset_build(spark, str(tmp_path), str(tmp_path / "refused"))
+
+
+def _history(spark, folder, rows):
+    """A stored order history with these (order_id, planned_start, actual_end, is_delayed); the rest is null."""
+    names = ("order_id", "planned_start", "actual_end", "is_delayed")
+    fields = history_schema()
+    whole = [tuple(dict(zip(names, r)).get(f.name) for f in fields) for r in rows]
+    spark.createDataFrame(whole, fields).write.parquet(f"{folder}/order_history.parquet")
+    return str(folder)
+
+
+def test_training_dataset_of_odd_rows(spark, tmp_path):
+    rows = [(f"O-{i:02}", f"2024-01-{i + 1:02}T08:00:00", "2024-03-01T00:00:00", i % 2) for i in range(8)]
+    rows += [rows[3], (None, "2024-01-20T08:00:00.5", "2024-03-01T00:00:00", None),
+             ("O-90", "2024-01-21T08:00:00", "N/A", 1), ("O-91", None, None, 0)]
+    out = str(tmp_path / "dataset")
+    got = tj.training_dataset_build(spark, _history(spark, tmp_path, rows), out)
+    assert got.dtypes == [("order_id", "string"), ("split", "string"), ("planned_start", "timestamp"), ("is_delayed", "bigint")]
+    assert {(r["order_id"], r["split"], r["is_delayed"]) for r in got.collect()} == {
+        *((f"O-{i:02}", "train" if i < 6 else "validation", i % 2) for i in range(8)), (None, "test", None)}
+    written = spark.read.parquet(f"{out}/accepted")
+    assert written.columns == [*history_schema().names, "position", "split"]
+    assert sorted(r["position"] for r in written.collect()) == list(range(1, 10))
+    bad = {r["order_id"]: r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert bad == {"O-90": "unparseable actual_end", "O-91": "unparseable planned_start, unparseable actual_end"}
+
+
+def test_training_dataset_returns_the_written_rows(spark, tmp_path):
+    """The result is read from the written splits; nothing is numbered or shuffled again."""
+    folder = _history(spark, tmp_path, [("O-1", "2024-01-01T08:00:00", "2024-03-01T00:00:00", 1)])
+    got = tj.training_dataset_build(spark, folder)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString() and got.count() == 1
